@@ -74,7 +74,7 @@ def brand_sentiment_weekly_change(logs: DataFrame) -> DataFrame:
     scored = d.where(F.col("brand").isNotNull() & nan_to_null("sentiment_score").isNotNull())
     day = utc_date("posted_at")
     weekly = (scored.groupBy(norm_key("brand").alias("brand_key"),
-                             F.date_sub(day, F.dayofweek(day) - 2 + F.when(F.dayofweek(day) == 1, 7).otherwise(0))
+                             F.date_sub(day, (F.dayofweek(day) + 5) % 7)
                              .alias("week_start"))
               .agg(F.avg("sentiment_score").alias("avg_sentiment")))
     w = Window.partitionBy("brand_key").orderBy("week_start")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 import math
 import os
 
@@ -35,8 +36,20 @@ def _norm(v):
         return v.isoformat(sep=" ")
     if isinstance(v, dt.date):
         return v.isoformat()
+    if isinstance(v, dict):
+        return tuple(_norm(x) for x in v.values())
+    if isinstance(v, tuple):
+        return tuple(_norm(x) for x in v)
+    if isinstance(v, list):
+        return tuple(_norm(x) for x in v)
     if hasattr(v, "item"):
         return _norm(v.item())
+    if isinstance(v, str) and v[:1] == "{" and v[-1:] == "}":
+        try:
+            parsed = json.loads(v)
+        except ValueError:
+            return v
+        return json.dumps(parsed, sort_keys=True, ensure_ascii=False)
     return v
 
 
@@ -48,6 +61,14 @@ def spark_rows(df):
     return [tuple(_norm(v) for v in r) for r in df.collect()]
 
 
+def _close(a, b, rel):
+    if isinstance(a, float) and isinstance(b, (float, int)):
+        return math.isclose(a, b, rel_tol=rel, abs_tol=1e-12)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y, rel) for x, y in zip(a, b))
+    return a == b
+
+
 def duck_rows(con, sql):
     return [tuple(_norm(v) for v in r) for r in con.execute(sql).fetchall()]
 
@@ -61,7 +82,4 @@ def assert_same_rows(spark_df, con, sql, ordered=False, rel=1e-9):
     for i, (g, w) in enumerate(zip(got, want)):
         assert len(g) == len(w), f"row {i}: width {len(g)} != {len(w)}"
         for j, (a, b) in enumerate(zip(g, w)):
-            if isinstance(a, float) and isinstance(b, (float, int)):
-                assert math.isclose(a, b, rel_tol=rel, abs_tol=1e-12), f"row {i} col {j}: {a} != {b}\n{g}\n{w}"
-            else:
-                assert a == b, f"row {i} col {j}: {a!r} != {b!r}\n{g}\n{w}"
+            assert _close(a, b, rel), f"row {i} col {j}: {a!r} != {b!r}\n{g}\n{w}"
