@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import market
+from ..operators import keywords, market
 from ..sources.sinks import write_parquet
 from .common import inputs, output
 
@@ -90,3 +90,9 @@ def brand_category_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per brand: its products per trend category and each category's share."""
     (perfumes,) = inputs(spark, data_dir, "perfumes")
     return market.brand_category_mix(perfumes)
+
+
+def trend_keyword_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per keyword key: repeated spellings and whether their metrics conflict."""
+    (trends,) = inputs(spark, data_dir, "trend_features")
+    return keywords.trend_keyword_validation(trends)
