@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from ..operators import sentiment
+from ..operators import sentiment, sketches
 from ..operators.common import desc_nulls_last
 from ..sources import schemas
 from ..sources.sinks import load_table, write_csv, write_parquet
@@ -104,3 +104,22 @@ def sentiment_rating_correlation(spark: SparkSession, data_dir: str) -> DataFram
     """Across brands: correlation of mean catalogue rating and mean social sentiment."""
     perfumes, logs = inputs(spark, data_dir, "perfumes", "sentiment_logs")
     return sentiment.sentiment_rating_correlation(perfumes, logs)
+
+
+def mention_heavy_hitters_approx(spark: SparkSession, data_dir: str, support: float = 0.01,
+                                 error: float = 0.005) -> DataFrame:
+    """Brands with at least 1% of posts, counted with bounded-error summaries over the whole log."""
+    (logs,) = inputs(spark, data_dir, "sentiment_logs")
+    return sketches.mention_heavy_hitters(logs, support, error)
+
+
+def brand_reach_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct posting users per brand."""
+    (logs,) = inputs(spark, data_dir, "sentiment_logs")
+    return sketches.brand_reach_approx(logs)
+
+
+def sentiment_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of sentiment per platform."""
+    (logs,) = inputs(spark, data_dir, "sentiment_logs")
+    return sketches.sentiment_quantiles_approx(logs)
