@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..functions.columns import nan_to_null
-from ..operators import catalog
+from ..operators import catalog, clusters, matching
 from ..sources.sinks import load_table, write_json_lines, write_parquet
 from ..sources.tables import read_input
+from ..session import ensure_checkpoint_dir
 from .common import inputs, output, prepare
 
 CATALOG_TABLE = "market.perfumes"
@@ -71,3 +72,16 @@ def brand_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per brand key: canonical spelling, number of spellings and products."""
     (perfumes,) = inputs(spark, data_dir, "perfumes")
     return catalog.brand_name_variants(perfumes)
+
+
+def product_duplicate_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per listing: the cluster of listings describing the same product (links followed transitively)."""
+    perfumes, observations = inputs(spark, data_dir, "perfumes", "rating_observations")
+    ensure_checkpoint_dir(spark)
+    return clusters.product_duplicate_clusters(perfumes, observations)
+
+
+def heading_catalog_match(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per distinct scraped page heading: the catalogue listing it names, by name and brand."""
+    observations, perfumes = inputs(spark, data_dir, "rating_observations", "perfumes")
+    return matching.heading_catalog_match(observations, perfumes)
