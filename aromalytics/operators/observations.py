@@ -46,28 +46,51 @@ def quarantined(observations: DataFrame) -> DataFrame:
     return parse_observations(observations).where(~F.col("is_valid")).select(*RAW_COLUMNS)
 
 
+WINNER_COLUMNS = ["product_id", "observed_at", "rating", "vote_order", "votes"]
+
+
+def winner_order() -> "F.Column":
+    """Ordering of competing observations of one product: time, then rating, then votes."""
+    return F.struct("observed_at", "rating", "vote_order", "votes")
+
+
+def observation_winners(observations: DataFrame) -> DataFrame:
+    """Per product, the winning valid observation with its ordering fields (``WINNER_COLUMNS``)."""
+    valid = (parse_observations(observations).where(F.col("is_valid"))
+             .withColumn("vote_order", F.coalesce("votes", F.lit(-1))))
+    return combine_winners(valid.select(*WINNER_COLUMNS))
+
+
+def combine_winners(candidates: DataFrame) -> DataFrame:
+    """Reduce candidate winners (``WINNER_COLUMNS``) to one per product; order-independent."""
+    return (candidates.groupBy("product_id").agg(F.max(winner_order()).alias("w"))
+            .select("product_id", "w.observed_at", "w.rating", "w.vote_order", "w.votes"))
+
+
 def latest_valid_observation(observations: DataFrame) -> DataFrame:
     """Per product: the valid observation with the latest scrape time (ties: higher rating, then votes).
 
     Gives ``product_id``, ``rating``, ``votes`` (NULL unless above 0) and
     ``observed_at``. Repeated or late-arriving rows cannot change the winner.
     """
-    valid = parse_observations(observations).where(F.col("is_valid"))
-    best = F.max(F.struct("observed_at", "rating", F.coalesce("votes", F.lit(-1)).alias("vote_order"),
-                          "votes")).alias("best")
-    return (valid.groupBy("product_id").agg(best)
-            .select("product_id", F.col("best.rating").alias("rating"),
-                    F.when(F.col("best.votes") > 0, F.col("best.votes")).alias("votes"),
-                    F.col("best.observed_at").alias("observed_at")))
+    return winners_as_updates(observation_winners(observations))
+
+
+def winners_as_updates(winners: DataFrame) -> DataFrame:
+    return winners.select("product_id", "rating", F.when(F.col("votes") > 0, F.col("votes")).alias("votes"),
+                          "observed_at")
 
 
-def refresh_ratings(catalog: DataFrame, observations: DataFrame) -> DataFrame:
+def refresh_ratings(catalog: DataFrame, observations: DataFrame | None = None,
+                    latest: DataFrame | None = None) -> DataFrame:
     """Catalogue rows with rating and votes from their latest valid observation.
 
     Without an observation (or without positive votes) the catalogue value
-    stays; ``observed_at`` is NULL for products never observed.
+    stays; ``observed_at`` is NULL for products never observed. Give either
+    raw ``observations`` or already reduced ``latest`` updates.
     """
-    latest = latest_valid_observation(observations)
+    if latest is None:
+        latest = latest_valid_observation(observations)
     return (catalog.join(latest, "product_id", "left")
             .select("product_id", "brand", "perfume_name",
                     F.coalesce("rating", F.nanvl("rating_value", F.lit(None).cast("double"))).alias("rating_value"),

@@ -7,6 +7,10 @@ from pyspark.sql import types as T
 
 from .schemas import TABLES
 
+# Null marker for reading CSV: a character that never occurs in text, so only
+# unquoted empty fields (the writer's NULL) become NULL.
+NULL_MARKER = "\u0000"
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
@@ -25,10 +29,13 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None)
     """Read CSV with a header; a declared schema when given, else inferred types.
 
     Quotes are escaped by doubling, values keep their outer spaces and quoted
-    fields may span lines, the same dialect ``write_csv`` produces.
+    fields may span lines, the same dialect ``write_csv`` produces. An
+    unquoted empty field reads as NULL and a quoted one (``""``) as the empty
+    string, so both survive a round trip.
     """
     reader = (spark.read.option("header", True).option("escape", '"').option("multiLine", True)
-              .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
+              .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+              .option("nullValue", NULL_MARKER).option("emptyValue", ""))
     if schema is not None:
         reader = reader.schema(schema).option("enforceSchema", False)
     else:
