@@ -2,7 +2,7 @@
 
 Redeliveries are exact copies (same ``log_id``, same ingestion and posting
 time). Deduplication therefore only needs to look at the partitions of the
-target that share a copy's ingestion (or posting) day: each micro-batch
+target that share a copy's ingestion day (or posting month): each micro-batch
 anti-joins against those partitions alone, so the work per batch follows the
 batch, not the size of the table. Writes are idempotent, so a micro-batch
 replayed after a failure adds nothing twice.
@@ -21,18 +21,18 @@ from .common import file_stream, read_if_exists, run_available
 HOUR_SECONDS = 3600
 
 
-def spread_by_day(df: DataFrame, day: str, key: str) -> DataFrame:
-    """Range-partition on (day, key) before a day-partitioned write.
+def spread_by(df: DataFrame, period: str, key: str) -> DataFrame:
+    """Range-partition on (period, key) before a period-partitioned write.
 
-    A quiet day lands in one task and one file; a busy day is split over as
-    many tasks as its size needs, so no day funnels into a single writer.
+    A quiet period lands in one task and one file; a busy one is split over as
+    many tasks as its size needs, so no period funnels into a single writer.
     """
     partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartitionByRange(partitions, day, key)
+    return df.repartitionByRange(partitions, period, key)
 
 
-def _days(df: DataFrame, column: str) -> list:
-    """Distinct day values of one micro-batch (a handful: the days the batch spans)."""
+def _distinct(df: DataFrame, column: str) -> list:
+    """Distinct period values of one micro-batch (the days or months the batch spans)."""
     return [r[0] for r in df.select(column).distinct().collect()]
 
 
@@ -47,14 +47,17 @@ def ingest_sentiment(spark: SparkSession, source: str, table_path: str, checkpoi
     logs = file_stream(spark, source, SENTIMENT_LOGS, max_files_per_trigger)
 
     def append_new(batch: DataFrame, batch_id: int) -> None:
-        rows = dedupe_logs(batch).withColumn("ingest_date", utc_date("ingested_at"))
-        existing = read_if_exists(spark, table_path)
-        if existing is not None:
-            days = _days(rows, "ingest_date")
-            seen = existing.where(F.col("ingest_date").isin(days)).select("ingest_date", "log_id")
-            rows = rows.join(seen, ["ingest_date", "log_id"], "left_anti")
-        (spread_by_day(rows.select(*LOG_COLUMNS, "ingest_date"), "ingest_date", "log_id")
-         .write.mode("append").partitionBy("ingest_date").parquet(table_path))
+        rows = dedupe_logs(batch).withColumn("ingest_date", utc_date("ingested_at")).persist()
+        try:
+            existing = read_if_exists(spark, table_path)
+            if existing is not None:
+                days = _distinct(rows, "ingest_date")
+                seen = existing.where(F.col("ingest_date").isin(days)).select("ingest_date", "log_id")
+                rows = rows.join(seen, ["ingest_date", "log_id"], "left_anti")
+            (spread_by(rows.select(*LOG_COLUMNS, "ingest_date"), "ingest_date", "log_id")
+             .write.mode("append").partitionBy("ingest_date").parquet(table_path))
+        finally:
+            rows.unpersist()
 
     run_available(logs.writeStream.foreachBatch(append_new), checkpoint)
     return spark.read.parquet(table_path).select(*LOG_COLUMNS)
@@ -67,9 +70,10 @@ def daily_high_sentiment(spark: SparkSession, source: str, out_path: str, checkp
     A row counts when its score is above ``above``, its brand is known and it
     arrived before its posting day ended plus ``lateness_hours``; later rows
     are dropped, so a day's figures are final once that moment has passed.
-    Counted rows are kept (partitioned by posting day) so a ``log_id`` counts
-    once across batches and restarts; each batch recomputes only the days it
-    touched and replaces those days in the output.
+    Counted rows are kept, partitioned by posting month, so a ``log_id``
+    counts once across batches and restarts; each batch recomputes only the
+    months it touched and replaces those months in the output (a small
+    table: one row per brand and day).
     """
     counted_path, daily_path = f"{out_path}/counted", f"{out_path}/daily"
     logs = file_stream(spark, source, SENTIMENT_LOGS, max_files_per_trigger)
@@ -81,25 +85,31 @@ def daily_high_sentiment(spark: SparkSession, source: str, out_path: str, checkp
                 .where((nan_to_null("sentiment_score") > above) & F.col("brand").isNotNull()
                        & (F.unix_micros("ingested_at") < closes_at * 1_000_000))
                 .select("log_id", norm_key("brand").alias("brand_key"), "mentions",
-                        utc_date("posted_at").alias("post_date")))
-        days = _days(rows, "post_date")
-        if not days:
-            return
-        counted = read_if_exists(spark, counted_path)
-        if counted is not None:
-            seen = counted.where(F.col("post_date").isin(days)).select("post_date", "log_id")
-            rows = rows.join(seen, ["post_date", "log_id"], "left_anti")
-        spread_by_day(rows, "post_date", "log_id").write.mode("append").partitionBy("post_date").parquet(counted_path)
-        touched = spark.read.parquet(counted_path).where(F.col("post_date").isin(days))
+                        utc_date("posted_at").alias("post_date"))
+                .withColumn("post_month", F.trunc("post_date", "month"))
+                .persist())
+        try:
+            months = _distinct(rows, "post_month")
+            if not months:
+                return
+            counted = read_if_exists(spark, counted_path)
+            if counted is not None:
+                seen = counted.where(F.col("post_month").isin(months)).select("post_month", "log_id")
+                rows = rows.join(seen, ["post_month", "log_id"], "left_anti")
+            (spread_by(rows, "post_month", "log_id").write.mode("append").partitionBy("post_month")
+             .parquet(counted_path))
+        finally:
+            rows.unpersist()
+        touched = spark.read.parquet(counted_path).where(F.col("post_month").isin(months))
         start = F.to_timestamp("post_date")
-        daily = (touched.groupBy("brand_key", "post_date")
+        daily = (touched.groupBy("post_month", "brand_key", "post_date")
                  .agg(F.count(F.lit(1)).alias("post_count"),
                       F.sum(F.coalesce("mentions", F.lit(0))).alias("total_mentions"))
                  .select("brand_key", start.alias("window_start"),
                          (start + F.expr("INTERVAL 1 DAY")).alias("window_end"), "post_count", "total_mentions",
-                         "post_date"))
-        (spread_by_day(daily, "post_date", "brand_key").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("post_date").parquet(daily_path))
+                         "post_month"))
+        (spread_by(daily, "post_month", "brand_key").write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("post_month").parquet(daily_path))
 
     run_available(logs.writeStream.foreachBatch(update), checkpoint)
     result = read_if_exists(spark, daily_path)
