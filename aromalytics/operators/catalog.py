@@ -1,7 +1,7 @@
 """Catalogue lookups, cleaning and profiling.
 
 Lookups ("first product with this name / category") are built as aggregations
-with ``min(struct(product_id, ...))``: Spark combines them partially on each
+with ``min_by(struct(...), product_id)``: Spark combines them partially on each
 partition, so a hot name or category never gathers its raw rows in one task,
 unlike a ``row_number()`` window.
 """
@@ -24,7 +24,7 @@ MAX_PAGE_SIZE = 100
 def _first_by_product_id(df: DataFrame, key: str, columns: list[str]) -> DataFrame:
     """One row per ``key``: the listed columns of the row with the lowest product_id."""
     others = [c for c in columns if c != "product_id"]
-    best = F.min(F.struct("product_id", *others)).alias("best")
+    best = F.min_by(F.struct("product_id", *others), "product_id").alias("best")
     return df.groupBy(key).agg(best).select(key, *[F.col(f"best.{c}").alias(c) for c in ["product_id"] + others])
 
 
@@ -121,9 +121,9 @@ def deduplicate_products(perfumes: DataFrame) -> DataFrame:
                F.to_json(F.array(norm_key("brand"), norm_key("perfume_name"))))
         .otherwise(F.concat(F.lit("#"), F.col("product_id").cast("string"))))
     others = [c for c in CATALOG_COLUMNS if c != "product_id"]
-    best = F.max(F.struct(F.col("rating_count").isNotNull().alias("_has_votes"),
-                          F.col("rating_count").alias("_votes"), (-F.col("product_id")).alias("_neg_id"),
-                          "product_id", *others)).alias("best")
+    rank = F.struct(F.col("rating_count").isNotNull().alias("has_votes"), F.col("rating_count").alias("votes"),
+                    (-F.col("product_id")).alias("neg_id"))
+    best = F.max_by(F.struct("product_id", *others), rank).alias("best")
     kept = grouped.groupBy("group_key").agg(best, F.count(F.lit(1)).alias("duplicate_count"))
     return kept.select(*[F.col(f"best.{c}").alias(c) for c in CATALOG_COLUMNS], "duplicate_count").withColumn(
         "rating_value", normalize_rating("rating_value"))

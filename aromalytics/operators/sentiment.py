@@ -23,14 +23,16 @@ LOG_COLUMNS = ["log_id", "brand", "platform", "sentiment_score", "mentions", "us
 def dedupe_logs(logs: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One row per ``log_id``: the copy with the earliest ``ingested_at``.
 
-    Only ``columns`` (default: all) are carried through the shuffle. Among rows
-    with the same ``log_id`` and ingestion time the choice is deterministic.
+    Only ``columns`` (default: all) are carried through the shuffle on
+    ``log_id``; ``min_by`` combines copies on the map side. Rows of one
+    ``log_id`` that share an ingestion time are copies, so any of them may stand.
     """
-    cols = [c for c in (columns or LOG_COLUMNS) if c not in ("log_id", "ingested_at")]
-    best = F.min(F.struct("ingested_at", *cols)).alias("best")
-    kept = ["log_id"] + [c for c in (columns or LOG_COLUMNS) if c != "log_id"]
-    return (logs.groupBy("log_id").agg(best)
-            .select("log_id", *[F.col(f"best.{c}").alias(c) for c in kept if c != "log_id"]))
+    kept = [c for c in (columns or LOG_COLUMNS) if c != "log_id"]
+    if "ingested_at" not in kept:
+        kept.append("ingested_at")
+    best = F.min_by(F.struct(*kept), "ingested_at").alias("best")
+    out = [c for c in (columns or LOG_COLUMNS) if c != "log_id"]
+    return logs.groupBy("log_id").agg(best).select("log_id", *[F.col(f"best.{c}").alias(c) for c in out])
 
 
 def high_sentiment(logs: DataFrame, above: float = 0.8) -> DataFrame:
