@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+import hashlib
+import json
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import features as feat
 from ..operators import model as mdl
+from ..session import output_root
 from ..sources.sinks import export_report, write_parquet
+from ..sources.tables import table_path
 from .common import inputs, output
 
 
@@ -17,11 +22,43 @@ def _feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return feat.build_features(model_input)
 
 
+# Fitted models of this process, by (SparkContext, model folder).
+_FITTED: dict = {}
+
+
+def input_fingerprint(spark: SparkSession, path: str, *params) -> str:
+    """Hash of the input files (path, size, modification time) and the parameters.
+
+    The file listing comes from the ``binaryFile`` source with its content
+    column pruned, so no data is read; any rewrite of the input changes it.
+    """
+    files = (spark.read.format("binaryFile").load(path)
+             .select("path", "length", F.col("modificationTime").cast("long").alias("mtime"))
+             .orderBy("path").collect())
+    text = json.dumps([[r.path, r.length, r.mtime] for r in files] + [list(map(str, params))])
+    return hashlib.sha1(text.encode()).hexdigest()[:16]
+
+
 def fit_success_model(spark: SparkSession, data_dir: str, trees: int = 100, seed: int = 42,
                       max_depth: int = 8) -> tuple[DataFrame, PipelineModel]:
-    """Feature rows flagged ``in_test`` and the forest fitted on the training rows only."""
+    """Feature rows flagged ``in_test`` and the forest fitted on the training rows only.
+
+    A fitted forest is saved under ``<output root>/models/success/<fingerprint>``
+    and reused while the input files and parameters are unchanged, so the
+    evaluation, importance, scoring and export jobs share one fit.
+    """
     features = _feature_table(spark, data_dir).withColumn("in_test", mdl.in_test_split("product_id", seed))
-    model = mdl.train_success_model(features.where(~F.col("in_test")), trees, seed, max_depth)
+    fingerprint = input_fingerprint(spark, table_path(data_dir, "product_features"), trees, seed, max_depth)
+    model_dir = f"{output_root(spark)}/models/success/{fingerprint}"
+    cache_key = (id(spark.sparkContext), model_dir)
+    if cache_key in _FITTED:
+        return features, _FITTED[cache_key]
+    try:
+        model = PipelineModel.load(model_dir)
+    except Exception:
+        model = mdl.train_success_model(features.where(~F.col("in_test")), trees, seed, max_depth)
+        model.write().overwrite().save(model_dir)
+    _FITTED[cache_key] = model
     return features, model
 
 
