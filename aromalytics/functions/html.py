@@ -143,7 +143,16 @@ def extract_fields(html: str | None) -> tuple[str, str, str, bool, bool]:
     name_el = _find(root, "h1", "itemprop", "name")
     if name_el is None:
         name_el = next((el for el in root.iter() if el.tag == "b" and el.single_string() is not None), None)
-    rating = rating_el.text().strip() if rating_el is not None else MISSING_RATING
-    votes = votes_el.text().strip() if votes_el is not None else MISSING_VOTES
-    name = name_el.text().strip() if name_el is not None else MISSING_NAME
+    name, rating, votes = clean_extracted_fields(
+        *(el.text() if el is not None else None for el in (name_el, rating_el, votes_el)))
     return name, rating, votes, rating_el is not None and rating != "", name_el is not None
+
+
+def clean_extracted_fields(name: str | None, rating: str | None, votes: str | None) -> tuple[str, str, str]:
+    """Outer white space removed; a missing element takes its default ('Unknown', 'N/A', '0').
+
+    An element that exists but holds no text gives '' rather than the default.
+    """
+    return (name.strip() if name is not None else MISSING_NAME,
+            rating.strip() if rating is not None else MISSING_RATING,
+            votes.strip() if votes is not None else MISSING_VOTES)

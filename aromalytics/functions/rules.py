@@ -69,6 +69,19 @@ def flag(c: Column | str, *words: str) -> Column:
     return F.coalesce(_has(col_(c), *words), F.lit(False)).cast("int")
 
 
+def success_label(rating_clean: Column | str, at_least: float = SUCCESS_THRESHOLD) -> Column:
+    """1 when the 0-5 rating is at least ``at_least`` (a market hit), else 0."""
+    return (col_(rating_clean) >= at_least).cast("int")
+
+
+def accord_flags(df, accords: str = "main_accords"):
+    """Add ``is_oud`` (accords mention oud) and ``is_natural`` (green or herbal); NULL accords give 0.
+
+    The name is not consulted and both flags can be 1, unlike the trend category.
+    """
+    return df.withColumn("is_oud", flag(accords, "oud")).withColumn("is_natural", flag(accords, "green", "herbal"))
+
+
 def longevity_score(c: Column | str) -> Column:
     """Score of the lower-cased, untrimmed longevity text; unknown or NULL scores 2."""
     pairs = []

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.columns import nan_to_null, norm_key, normalize_rating, strip_outer
-from .market import classify_trend
+from .market import classify_trend, list_trends
 
 CATALOG_COLUMNS = ["product_id", "brand", "perfume_name", "rating_value", "rating_count", "main_accords",
                    "longevity", "gender", "release_year", "url"]
@@ -95,16 +95,26 @@ def lookup_trend(details: DataFrame, category: str) -> DataFrame:
     return details.where(F.col("trend_category") == F.lower(F.lit(category)))
 
 
+def to_json_records(df: DataFrame, keep: list[str] | None = None, column: str = "record") -> DataFrame:
+    """Each row as one JSON object (explicit nulls for missing values) in ``column``.
+
+    Columns in ``keep`` stay alongside the record, outside it.
+    """
+    keep = keep or []
+    fields = [F.col(c) for c in df.columns if c not in keep]
+    return df.select(*keep, F.to_json(F.struct(*fields), {"ignoreNullFields": "false"}).alias(column))
+
+
 def trend_records(perfumes: DataFrame) -> DataFrame:
     """Trend-view rows as JSON objects with explicit nulls, keyed by product id.
 
     The record keys follow the serving format: brand, perfume_name,
     rating_value, 'Main Accords' and Trend_Category.
     """
-    view = classify_trend(perfumes)
-    record = F.struct(F.col("brand"), F.col("perfume_name"), nan_to_null("rating_value").alias("rating_value"),
-                      F.col("main_accords").alias("Main Accords"), F.col("trend_category").alias("Trend_Category"))
-    return view.select("product_id", F.to_json(record, {"ignoreNullFields": "false"}).alias("record"))
+    view = list_trends(perfumes).select(
+        "product_id", "brand", "perfume_name", "rating_value", F.col("main_accords").alias("Main Accords"),
+        F.col("trend_category").alias("Trend_Category"))
+    return to_json_records(view, keep=["product_id"])
 
 
 def deduplicate_products(perfumes: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.columns import normalize_rating, to_number
-from ..functions.rules import SUCCESS_THRESHOLD, flag, longevity_score
+from ..functions.rules import SUCCESS_THRESHOLD, accord_flags, longevity_score, success_label
 
 FEATURES = ["is_oud", "is_natural", "longevity_score", "universal_influencer_score",
             "overall_purchase_intent_score"]
@@ -15,13 +15,17 @@ SOCIAL_SCORES = ["universal_influencer_score", "overall_purchase_intent_score"]
 FEATURE_TABLE_COLUMNS = ["product_id", "rating_clean", LABEL] + FEATURES
 
 
+def drop_unrated(df: DataFrame, rating: str = "rating_clean") -> DataFrame:
+    """Rows with a usable rating only."""
+    return df.where(F.col(rating).isNotNull())
+
+
 def clean_ratings(model_input: DataFrame) -> DataFrame:
     """Rows whose raw rating reads as a number, with ``rating_clean`` on the 0-5 scale.
 
     'N/A', 'NaN', '', '4,2', '4.2d' and NULL are dropped; values above 5 are halved once.
     """
-    return (model_input.withColumn("rating_clean", normalize_rating(to_number("rating_raw")))
-            .where(F.col("rating_clean").isNotNull()))
+    return drop_unrated(model_input.withColumn("rating_clean", normalize_rating(to_number("rating_raw"))))
 
 
 def impute_mean(df: DataFrame, cols: list[str], means_from: DataFrame | None = None) -> DataFrame:
@@ -43,11 +47,8 @@ def build_features(model_input: DataFrame, threshold: float = SUCCESS_THRESHOLD)
     * ``longevity_score``: 1-4 from the longevity wording, 2 when unknown
     * social scores: NULL replaced by the mean over the kept rows
     """
-    kept = clean_ratings(model_input).select(
-        "product_id", "rating_clean",
-        (F.col("rating_clean") >= threshold).cast("int").alias(LABEL),
-        flag("main_accords", "oud").alias("is_oud"),
-        flag("main_accords", "green", "herbal").alias("is_natural"),
-        longevity_score("longevity").alias("longevity_score"),
-        *SOCIAL_SCORES)
+    kept = (clean_ratings(model_input)
+            .transform(accord_flags)
+            .select("product_id", "rating_clean", success_label("rating_clean", threshold).alias(LABEL),
+                    "is_oud", "is_natural", longevity_score("longevity").alias("longevity_score"), *SOCIAL_SCORES))
     return impute_mean(kept, SOCIAL_SCORES)

@@ -24,13 +24,23 @@ def classify_trend(perfumes: DataFrame) -> DataFrame:
     return perfumes.withColumn("trend_category", trend_category())
 
 
-def trend_view(perfumes: DataFrame) -> DataFrame:
+def list_trends(perfumes: DataFrame) -> DataFrame:
     """The five-column trend view plus product id: one row per catalogue row, NaN ratings as NULL."""
     return (classify_trend(perfumes)
             .withColumn("rating_value", nan_to_null("rating_value"))
             .select(*TREND_VIEW_COLUMNS))
 
 
+def register_trend_view(perfumes: DataFrame, name: str = "v_perfume_market_trends") -> DataFrame:
+    """Create or replace the named trend view over ``perfumes``; return it as a table of the session.
+
+    The view is lazy: queries on it are planned together with its definition,
+    so a category filter is pushed into the classification and the scan.
+    """
+    list_trends(perfumes).createOrReplaceTempView(name)
+    return perfumes.sparkSession.table(name)
+
+
 def _category_keywords(trends: DataFrame) -> DataFrame:
     """Keyword rows keyed by their lower-cased term, NaN metrics as NULL, ready to broadcast."""
     return bounded_broadcast(
@@ -97,7 +107,7 @@ def keyword_products(perfumes: DataFrame, keyword: str = "oud") -> DataFrame:
     return perfumes.where(contains_keyword(keyword, "main_accords", "perfume_name"))
 
 
-def oud_brand_leaders(perfumes: DataFrame, keyword: str = "oud", k: int = 5) -> DataFrame:
+def brand_leaders(perfumes: DataFrame, keyword: str = "oud", k: int = 5) -> DataFrame:
     """Brands with the most keyword products; brands equal ignoring case form one group.
 
     The shown spelling is the smallest exact spelling in the group; the NULL

@@ -51,6 +51,13 @@ def limit_arrow_batches(pages: DataFrame, rows: int = PAGES_PER_BATCH) -> None:
     pages.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(rows))
 
 
+def stamp_observation(pages: DataFrame) -> DataFrame:
+    """Add ``source_url`` (the fetched URL) and ``scraped_at`` (fetch time as UTC 'yyyy-MM-dd HH:mm:ss')."""
+    fetched = F.col("fetched_at") if "fetched_at" in pages.columns else F.current_timestamp()
+    return (pages.withColumn("source_url", F.col("url"))
+            .withColumn("scraped_at", F.date_format(fetched, "yyyy-MM-dd HH:mm:ss")))
+
+
 def extract_ratings(pages: DataFrame) -> DataFrame:
     """One observation per successful page: name, rating, votes, URL and fetch time.
 
@@ -59,8 +66,8 @@ def extract_ratings(pages: DataFrame) -> DataFrame:
     """
     limit_arrow_batches(pages)
     ok = successful_pages(pages).select("page_id", "url", "fetched_at", extract_page_fields("html").alias("f"))
-    return ok.select("page_id", "f.name", "f.current_rating", "f.total_votes", F.col("url").alias("source_url"),
-                     F.date_format("fetched_at", "yyyy-MM-dd HH:mm:ss").alias("scraped_at"))
+    return stamp_observation(ok).select("page_id", "f.name", "f.current_rating", "f.total_votes", "source_url",
+                                        "scraped_at")
 
 
 def page_layout_breakage(pages: DataFrame) -> DataFrame:

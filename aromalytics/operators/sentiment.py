@@ -105,28 +105,44 @@ def monthly_top_brands(logs: DataFrame, k: int = 10) -> DataFrame:
             .select("month", F.col("rank").cast("int"), "brand_key", "total_mentions"))
 
 
-def user_hash(c) -> "F.Column":
-    """Lower-case hex SHA-256 of the decimal text of a user id (NULL stays NULL)."""
-    return F.sha2(F.col(c).cast("string") if isinstance(c, str) else c.cast("string"), 256)
+def user_hash(c, salt: str = "") -> "F.Column":
+    """Lower-case hex SHA-256 of ``salt`` + the decimal text of a user id (NULL stays NULL).
 
+    This is pseudonymisation: anyone holding the ids (and the salt) can
+    recompute the mapping, so hashed tables remain personal data.
+    """
+    text = (F.col(c) if isinstance(c, str) else c).cast("string")
+    return F.sha2(F.concat(F.lit(salt), text) if salt else text, 256)
+
+
+def hash_user_ids(df: DataFrame, col: str = "user_id", salt: str = "", out: str = "user_hash") -> DataFrame:
+    """Replace the id column ``col`` in place by its hash ``out``; the same id hashes alike everywhere."""
+    return df.select(*[user_hash(col, salt).alias(out) if c == col else F.col(c) for c in df.columns])
 
-def pseudonymise_users(users: DataFrame) -> DataFrame:
+
+def pseudonymise_users(users: DataFrame, salt: str = "") -> DataFrame:
     """User table with ids hashed and direct identifiers (handle, email) dropped."""
-    return users.select(user_hash("user_id").alias("user_hash"), "country", "age", "gender", "segment",
-                        "signed_up_at")
+    return hash_user_ids(users, salt=salt).drop("handle", "email")
 
 
-def pseudonymise_logs(logs: DataFrame) -> DataFrame:
+def pseudonymise_logs(logs: DataFrame, salt: str = "") -> DataFrame:
     """Sentiment log with ``user_id`` replaced in place by ``user_hash``."""
-    return logs.select(*[user_hash("user_id").alias("user_hash") if c == "user_id" else F.col(c)
-                         for c in logs.columns])
+    return hash_user_ids(logs, salt=salt)
+
+
+def aggregate_demographics(users: DataFrame, by: list, min_size: int = 1) -> DataFrame:
+    """Counts of users per group of ``by`` (columns or expressions); groups under ``min_size`` vanish.
+
+    Only counts leave the function, never an individual's values.
+    """
+    return (users.groupBy(*by).agg(F.count(F.lit(1)).alias("user_count"))
+            .where(F.col("user_count") >= min_size))
 
 
 def demographic_summary(users: DataFrame, min_size: int = 5) -> DataFrame:
     """User counts by country and age band; groups under ``min_size`` users are suppressed."""
-    return (users.groupBy(country_key("country").alias("country_key"), age_band("age").alias("age_band"))
-            .agg(F.count(F.lit(1)).alias("user_count"))
-            .where(F.col("user_count") >= min_size))
+    return aggregate_demographics(
+        users, [country_key("country").alias("country_key"), age_band("age").alias("age_band")], min_size)
 
 
 def sentiment_by_demographic(logs: DataFrame, users: DataFrame, min_users: int = 5) -> DataFrame:

@@ -18,9 +18,7 @@ def category_market_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def trend_category_view(spark: SparkSession, data_dir: str, view_name: str = "v_perfume_market_trends") -> DataFrame:
     """Publish the trend view (product, brand, name, rating, accords, category) as a named view."""
     (perfumes,) = inputs(spark, data_dir, "perfumes")
-    view = market.trend_view(perfumes)
-    view.createOrReplaceTempView(view_name)
-    return spark.table(view_name)
+    return market.register_trend_view(perfumes, view_name)
 
 
 def category_satisfaction(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,7 +36,7 @@ def category_rating_vs_demand(spark: SparkSession, data_dir: str) -> DataFrame:
 def oud_brand_leaders(spark: SparkSession, data_dir: str, keyword: str = "oud", k: int = 5) -> DataFrame:
     """The brands listing the most keyword (oud) products."""
     (perfumes,) = inputs(spark, data_dir, "perfumes")
-    return market.oud_brand_leaders(perfumes, keyword, k)
+    return market.brand_leaders(perfumes, keyword, k)
 
 
 def top_rated_oud(spark: SparkSession, data_dir: str, keyword: str = "oud", votes_above: int = 50,

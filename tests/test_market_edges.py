@@ -27,7 +27,7 @@ def test_top_rated_vote_boundary_and_mixed_scale(spark):
 def test_brand_leaders_group_case_not_spaces_and_null_last(spark):
     p = perfumes(spark, [(1, "Acme", "oud a"), (2, "ACME", "oud b"), (3, " Acme", "oud c"), (4, None, "oud d"),
                          (5, None, "oud e"), (6, "Zed", "oud f"), (7, "Zed", "oud g"), (8, "Bee", "rose")])
-    got = [tuple(r) for r in market.oud_brand_leaders(p).collect()]
+    got = [tuple(r) for r in market.brand_leaders(p).collect()]
     assert got == [("ACME", 2), ("Zed", 2), (None, 2), (" Acme", 1)]
 
 
