@@ -53,6 +53,10 @@ JOBS = {
     "success_feature_importance": model.success_feature_importance,
     "success_batch_scoring": model.success_batch_scoring,
     "success_analysis_export": model.success_analysis_export,
+    "regional_keyword_demand": market.regional_keyword_demand,
+    "brand_platform_share": social.brand_platform_share,
+    "sentiment_language_mix": social.sentiment_language_mix,
+    "product_rating_trend": scraping.product_rating_trend,
     "page_ingest_stream": streams.page_ingest_stream,
     "sentiment_stream_ingest": streams.sentiment_stream_ingest,
     "sentiment_stream_daily": streams.sentiment_stream_daily,

@@ -215,3 +215,26 @@ def brand_category_mix(perfumes: DataFrame) -> DataFrame:
               .groupBy("brand_key", "trend_category").agg(F.count(F.lit(1)).alias("product_count")))
     brand_total = F.sum("product_count").over(Window.partitionBy("brand_key"))
     return counts.withColumn("share", F.col("product_count") / brand_total)
+
+
+REGIONAL_KEYWORD = r"^(.+?) perfume (.+)$"
+
+
+def regional_keyword_demand(trends: DataFrame) -> DataFrame:
+    """Search demand by region, from keywords shaped '<term> perfume <region>' (e.g. 'fig perfume dubai').
+
+    Keywords are compared trimmed and lower-cased. Per region: keyword rows,
+    distinct keywords, mean demand and mean growth (NaN as missing), and the
+    keyword with the highest demand (ties by keyword).
+    """
+    key = norm_key("keyword_term")
+    regional = (trends.where(key.rlike(REGIONAL_KEYWORD))
+                .select(key.alias("keyword_key"), F.regexp_extract(key, REGIONAL_KEYWORD, 2).alias("region"),
+                        nan_to_null("mean_demand").alias("mean_demand"), nan_to_null("growth_rate").alias("growth_rate")))
+    return (regional.groupBy("region")
+            .agg(F.count(F.lit(1)).alias("keyword_rows"), F.count_distinct("keyword_key").alias("keyword_count"),
+                 F.avg("mean_demand").alias("avg_demand"), F.avg("growth_rate").alias("avg_growth"),
+                 F.min(F.struct(F.when(F.col("mean_demand").isNull(), 1).otherwise(0).alias("missing"),
+                                (-F.col("mean_demand")).alias("neg_demand"), F.col("keyword_key"))).alias("top"))
+            .select("region", "keyword_rows", "keyword_count", "avg_demand", "avg_growth",
+                    F.col("top.keyword_key").alias("top_keyword")))

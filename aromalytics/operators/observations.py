@@ -123,3 +123,25 @@ def stale_products(catalog: DataFrame, observations: DataFrame, max_age_days: in
             .where(F.col("last").isNull() | (age_seconds > max_age_days * SECONDS_PER_DAY))
             .select("product_id", F.col("last").alias("last_observed_at"),
                     F.floor(age_seconds / SECONDS_PER_DAY).cast("bigint").alias("days_since")))
+
+
+def product_rating_trend(observations: DataFrame) -> DataFrame:
+    """Per product: first and latest valid rating on the 0-5 scale, their change and the time between.
+
+    Identical rows count once; ratings above 5 are halved so observations on
+    different scales compare. Ties in time go to the higher rating for the
+    latest and the lower rating for the first observation.
+    """
+    valid = (observations.select(*RAW_COLUMNS).dropDuplicates().transform(parse_observations)
+             .where(F.col("is_valid"))
+             .withColumn("rating05", F.when(F.col("rating") > 5, F.col("rating") / 2).otherwise(F.col("rating"))))
+    per_product = valid.groupBy("product_id").agg(
+        F.count(F.lit(1)).alias("observation_count"),
+        F.min(F.struct("observed_at", "rating05")).alias("first"),
+        F.max(F.struct("observed_at", "rating05")).alias("last"))
+    return per_product.select(
+        "product_id", "observation_count",
+        F.col("first.observed_at").alias("first_observed_at"), F.col("first.rating05").alias("first_rating"),
+        F.col("last.observed_at").alias("last_observed_at"), F.col("last.rating05").alias("last_rating"),
+        (F.col("last.rating05") - F.col("first.rating05")).alias("rating_change"),
+        F.date_diff(F.col("last.observed_at"), F.col("first.observed_at")).alias("days_between"))

@@ -187,3 +187,25 @@ def sentiment_rating_correlation(perfumes: DataFrame, logs: DataFrame) -> DataFr
     return agg.select("brand_count",
                       F.when((F.col("brand_count") >= 2) & (F.col("sx") > 0) & (F.col("sy") > 0),
                              F.col("cov") / (F.col("sx") * F.col("sy"))).alias("correlation"))
+
+
+def brand_platform_share(logs: DataFrame) -> DataFrame:
+    """Per brand key and platform key: distinct posts and mentions, and their shares within the brand.
+
+    The shares are windows over the (brand, platform) aggregate, a few rows per
+    brand, so the brand total never requires the raw rows of a hot brand.
+    """
+    d = dedupe_logs(logs, ["log_id", "brand", "platform", "mentions", "ingested_at"])
+    counts = (d.groupBy(norm_key("brand").alias("brand_key"), norm_key("platform").alias("platform_key"))
+              .agg(F.count(F.lit(1)).alias("post_count"), F.sum("mentions").alias("total_mentions")))
+    brand = Window.partitionBy("brand_key")
+    return (counts.withColumn("post_share", F.col("post_count") / F.sum("post_count").over(brand))
+            .withColumn("mention_share", F.try_divide(F.col("total_mentions").cast("double"),
+                                                      F.sum("total_mentions").over(brand).cast("double"))))
+
+
+def sentiment_language_mix(logs: DataFrame) -> DataFrame:
+    """Per brand key and post language: distinct posts and mean sentiment (NULL and NaN scores left out)."""
+    d = dedupe_logs(logs, ["log_id", "brand", "lang", "sentiment_score", "ingested_at"])
+    return (d.groupBy(norm_key("brand").alias("brand_key"), "lang")
+            .agg(F.count(F.lit(1)).alias("post_count"), F.avg(nan_to_null("sentiment_score")).alias("avg_sentiment")))

@@ -94,3 +94,9 @@ def trend_keyword_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per keyword key: repeated spellings and whether their metrics conflict."""
     (trends,) = inputs(spark, data_dir, "trend_features")
     return keywords.trend_keyword_validation(trends)
+
+
+def regional_keyword_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Search demand and growth per region, from regional keywords ('<term> perfume <region>')."""
+    (trends,) = inputs(spark, data_dir, "trend_features")
+    return market.regional_keyword_demand(trends)

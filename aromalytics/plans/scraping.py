@@ -84,3 +84,9 @@ def stale_products(spark: SparkSession, data_dir: str, max_age_days: int = 30) -
     """Products to scrape next: no valid observation, or the latest is older than ``max_age_days``."""
     perfumes, observations = inputs(spark, data_dir, "perfumes", "rating_observations")
     return obs.stale_products(perfumes, observations, max_age_days)
+
+
+def product_rating_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per product: change between its first and latest valid scraped rating (0-5 scale)."""
+    (observations,) = inputs(spark, data_dir, "rating_observations")
+    return obs.product_rating_trend(observations)

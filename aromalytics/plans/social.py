@@ -123,3 +123,15 @@ def sentiment_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median and 90th percentile of sentiment per platform."""
     (logs,) = inputs(spark, data_dir, "sentiment_logs")
     return sketches.sentiment_quantiles_approx(logs)
+
+
+def brand_platform_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each brand is discussed: posts and mentions per platform and their shares."""
+    (logs,) = inputs(spark, data_dir, "sentiment_logs")
+    return sentiment.brand_platform_share(logs)
+
+
+def sentiment_language_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per brand: posts and mean sentiment by post language."""
+    (logs,) = inputs(spark, data_dir, "sentiment_logs")
+    return sentiment.sentiment_language_mix(logs)
