@@ -40,7 +40,8 @@ def high_sentiment(logs: DataFrame, above: float = 0.8) -> DataFrame:
 
     Copies are not removed: the extract mirrors the table as loaded.
     """
-    return (logs.where(nan_to_null("sentiment_score") > above)
+    score = F.col("sentiment_score")
+    return (logs.where((score > above) & ~F.isnan(score))
             .select("brand", "platform", "mentions", "sentiment_score")
             .orderBy(desc_nulls_last("mentions")))
 

@@ -3,33 +3,28 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
 
 from ..operators import sentiment, sketches
-from ..operators.common import desc_nulls_last
 from ..sources import schemas
 from ..sources.sinks import load_table, write_csv, write_parquet
-from ..sources.tables import read_csv, read_input
+from ..sources.tables import read_input
 from .common import inputs, output, prepare
 
 SENTIMENT_TABLE = "market.sentiment_logs"
-EXTRACT_SCHEMA = T.StructType([
-    T.StructField("brand", T.StringType()), T.StructField("platform", T.StringType()),
-    T.StructField("mentions", T.LongType()), T.StructField("sentiment_score", T.DoubleType()),
-])
 
 
 def high_sentiment_extract(spark: SparkSession, data_dir: str, above: float = 0.8,
                            table: str = SENTIMENT_TABLE, out_dir: str | None = None) -> DataFrame:
     """Load the log into the warehouse table, extract rows scoring above ``above`` as CSV.
 
-    Returns the extract as read back from the CSV, by mentions descending.
+    Returns the extract, by mentions descending, from the warehouse table,
+    whose Parquet scan receives the score filter.
     """
     prepare(spark)
     loaded = load_table(read_input(spark, data_dir, "sentiment_logs"), table)
-    path = output(spark, "high_sentiment_extract", out_dir)
-    write_csv(sentiment.high_sentiment(loaded, above), path)
-    return read_csv(spark, path, EXTRACT_SCHEMA).orderBy(desc_nulls_last("mentions"))
+    extract = sentiment.high_sentiment(loaded, above)
+    write_csv(extract, output(spark, "high_sentiment_extract", out_dir))
+    return extract
 
 
 def sentiment_log_dedupe(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
