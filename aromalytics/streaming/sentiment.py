@@ -82,7 +82,7 @@ def daily_high_sentiment(spark: SparkSession, source: str, out_path: str, checkp
         window_start = F.to_timestamp(utc_date("posted_at"))
         closes_at = F.unix_seconds(window_start) + 24 * HOUR_SECONDS + lateness_hours * HOUR_SECONDS
         rows = (dedupe_logs(batch, ["log_id", "brand", "sentiment_score", "mentions", "posted_at", "ingested_at"])
-                .where((nan_to_null("sentiment_score") > above) & F.col("brand").isNotNull()
+                .where((F.col("sentiment_score") > above) & ~F.isnan("sentiment_score") & F.col("brand").isNotNull()
                        & (F.unix_micros("ingested_at") < closes_at * 1_000_000))
                 .select("log_id", norm_key("brand").alias("brand_key"), "mentions",
                         utc_date("posted_at").alias("post_date"))
