@@ -19,24 +19,25 @@ from pyspark.sql import functions as F
 from ..functions.columns import norm_key, product_id_from_url
 from ..sources.sinks import stable_copy
 
-UNKNOWN_HEADING = "unknown"
+# The scraper's placeholder when a page has no heading; it links nothing.
+UNKNOWN_NAME = "Unknown"
 
 
 def listing_links(perfumes: DataFrame, observations: DataFrame) -> DataFrame:
     """Edges (product_id, link_key) of the listing graph.
 
     * brand/name key: both non-NULL, trimmed and lower-cased
-    * heading key: observation name trimmed and lower-cased (not 'Unknown'),
-      for the listing whose id ends the observation URL
+    * heading key: observation name trimmed and lower-cased (the placeholder
+      'Unknown' excluded), for the listing whose id ends the observation URL
     """
     listings = perfumes.select("product_id", "brand", "perfume_name")
     by_name = (listings.where(F.col("brand").isNotNull() & F.col("perfume_name").isNotNull())
                .select("product_id", F.concat(F.lit("n:"), F.to_json(F.array(norm_key("brand"),
                                                                             norm_key("perfume_name"))))
                        .alias("link_key")))
-    headings = (observations.select(product_id_from_url("source_url").alias("product_id"),
-                                    norm_key("name").alias("heading"))
-                .where(F.col("product_id").isNotNull() & (F.col("heading") != UNKNOWN_HEADING)))
+    headings = (observations.where(F.col("name") != UNKNOWN_NAME)
+                .select(product_id_from_url("source_url").alias("product_id"), norm_key("name").alias("heading"))
+                .where(F.col("product_id").isNotNull()))
     by_heading = (headings.join(listings.select("product_id"), "product_id", "left_semi")
                   .select("product_id", F.concat(F.lit("h:"), F.col("heading")).alias("link_key")))
     return by_name.unionByName(by_heading).distinct()

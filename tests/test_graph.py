@@ -35,7 +35,7 @@ def brute_force_clusters(perfumes, observations):
             link(("n", brand.strip().lower(), name.strip().lower()), pid)
     for name, url in observations:
         m = re.search(r"([0-9]+)\.html", url or "")
-        if m and int(m.group(1)) in parent and name.strip().lower() != "unknown":
+        if m and int(m.group(1)) in parent and name != "Unknown":
             link(("h", name.strip().lower()), int(m.group(1)))
     roots = {p: find(p) for p in parent}
     size = collections.Counter(roots.values())
@@ -62,7 +62,9 @@ def test_clusters_follow_long_chains(spark):
                          (f"Head {i}", "4.0", "1", url.format(i + 1), "2025-01-01 00:00:00")]
     perfumes.append((99, None, "X"))
     p = spark.createDataFrame([r + (None,) * 7 for r in perfumes], schemas.PERFUMES)
-    o = spark.createDataFrame(observations + [("Unknown", "", "", "https://shop.example/p/99.html", "x")],
+    o = spark.createDataFrame(observations + [("Unknown", "", "", "https://shop.example/p/99.html", "x"),
+                                              ("Unknown", "", "", "https://shop.example/p/1.html", "x"),
+                                              (" head 4 ", "", "", "https://shop.example/p/100.html", "x")],
                               schemas.RATING_OBSERVATIONS)
     got = {r.product_id: (r.cluster_id, r.cluster_size) for r in product_duplicate_clusters(p, o).collect()}
     assert got == {**{i: (1, 12) for i in range(1, 13)}, 99: (99, 1)}
