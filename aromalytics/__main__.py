@@ -10,6 +10,7 @@ import argparse
 import sys
 
 from .jobs import JOBS
+from .sources.sinks import write_parquet
 from .session import build_session
 
 
@@ -31,7 +32,7 @@ def main(argv: list[str] | None = None) -> int:
     spark = build_session(master=args.master)
     result = JOBS[args.job](spark, args.data)
     if args.out:
-        result.write.mode("overwrite").parquet(args.out)
+        print(f"written to {write_parquet(result, args.out)}")
     result.show(args.show, truncate=False)
     return 0
 

@@ -6,9 +6,10 @@ bipartite graph of listings and *link keys* (one edge per listing and key),
 never as listing pairs, so a key shared by a third of the catalogue costs as
 many edges as it has listings. Components come from alternating minimum-label
 propagation (key label = min over its listings, listing label = min over its
-keys) until no label changes; each round is two partially aggregated
-group-bys, and labels are checkpointed to shared storage every round so
-lineage stays short and a lost executor recomputes one round at most.
+keys) with pointer jumping, until no label changes; each round is a few
+partially aggregated group-bys and joins, and labels are checkpointed to
+shared storage every round so lineage stays short and a lost executor
+recomputes one round at most.
 """
 
 from __future__ import annotations
@@ -47,8 +48,10 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """(product_id, cluster_id): the smallest product id in each listing's component.
 
     ``nodes`` holds ``product_id``; ``edges`` holds (product_id, link_key).
-    Iterates until a round changes no label, which takes about the
-    component diameter in rounds.
+    Each round propagates the smallest label across link keys and then lets
+    every listing adopt its label's own label (pointer jumping), which halves
+    chain lengths, so long chains need logarithmically many rounds. Labels
+    are always ids of the same component, so the fixed point is the minimum.
     """
     edges = stable_copy(edges)
     labels = stable_copy(nodes.select("product_id", F.col("product_id").alias("label")))
@@ -57,12 +60,15 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
                       .groupBy("link_key").agg(F.min("label").alias("key_label")))
         offered = (edges.join(key_labels, "link_key")
                    .groupBy("product_id").agg(F.min("key_label").alias("offered")))
+        spread = (labels.join(offered, "product_id", "left")
+                  .select("product_id", "label", F.least("label", F.coalesce("offered", "label")).alias("step")))
+        parents = spread.select(F.col("product_id").alias("step"), F.col("step").alias("parent_step"))
         updated = stable_copy(
-            labels.join(offered, "product_id", "left")
-            .select("product_id", F.least("label", F.coalesce("offered", "label")).alias("label"),
-                    (F.col("offered") < F.col("label")).alias("changed")))
-        labels = updated.select("product_id", "label")
-        if updated.where("changed").limit(1).count() == 0:
+            spread.join(parents, "step", "left")
+            .select("product_id", F.least("step", F.coalesce("parent_step", "step")).alias("new_label"),
+                    "label"))
+        labels = updated.select("product_id", F.col("new_label").alias("label"))
+        if updated.where(F.col("new_label") < F.col("label")).limit(1).count() == 0:
             return labels.select("product_id", F.col("label").alias("cluster_id"))
 
 

@@ -48,8 +48,7 @@ def list_trends_json(spark: SparkSession, data_dir: str, out_dir: str | None = N
     (perfumes,) = inputs(spark, data_dir, "perfumes")
     records = catalog.trend_records(perfumes)
     path = output(spark, "trend_records", out_dir)
-    write_parquet(records, f"{path}/by_product")
-    written = spark.read.parquet(f"{path}/by_product")
+    written = spark.read.parquet(write_parquet(records, f"{path}/by_product"))
     write_json_lines(written, f"{path}/json", column="record")
     return written
 
@@ -57,9 +56,8 @@ def list_trends_json(spark: SparkSession, data_dir: str, out_dir: str | None = N
 def catalog_cleanup(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the cleaned catalogue (one 0-5 rating scale, repeated listings merged) and return it."""
     (perfumes,) = inputs(spark, data_dir, "perfumes")
-    path = output(spark, "catalog_clean", out_dir)
-    write_parquet(catalog.deduplicate_products(perfumes), path)
-    return spark.read.parquet(path)
+    folder = write_parquet(catalog.deduplicate_products(perfumes), output(spark, "catalog_clean", out_dir))
+    return spark.read.parquet(folder)
 
 
 def catalog_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -67,9 +67,9 @@ def product_category_trends(spark: SparkSession, data_dir: str) -> DataFrame:
 def keyword_product_matches(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the full table of products whose name is a search keyword; return it as written."""
     perfumes, trends = inputs(spark, data_dir, "perfumes", "trend_features")
-    path = output(spark, "keyword_product_matches", out_dir)
-    write_parquet(market.keyword_product_matches(perfumes, trends), path)
-    return spark.read.parquet(path)
+    folder = write_parquet(market.keyword_product_matches(perfumes, trends),
+                           output(spark, "keyword_product_matches", out_dir))
+    return spark.read.parquet(folder)
 
 
 def success_rate_by_category(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ..operators import features as feat
 from ..operators import model as mdl
 from ..session import output_root
-from ..sources.sinks import export_report, write_parquet
+from ..sources.sinks import export_report, latest_run, new_run_folder, write_parquet
 from ..sources.tables import table_path
 from .common import inputs, output
 
@@ -53,20 +53,25 @@ def fit_success_model(spark: SparkSession, data_dir: str, trees: int = 100, seed
     cache_key = (id(spark.sparkContext), model_dir)
     if cache_key in _FITTED:
         return features, _FITTED[cache_key]
-    try:
-        model = PipelineModel.load(model_dir)
-    except Exception:
+    model = None
+    saved = latest_run(spark, model_dir, "stages/*/metadata/part-*")
+    if saved is not None:
+        try:
+            model = PipelineModel.load(saved)
+        except Exception:
+            model = None
+    if model is None:
         model = mdl.train_success_model(features.where(~F.col("in_test")), trees, seed, max_depth)
-        model.write().overwrite().save(model_dir)
+        model.write().save(new_run_folder(model_dir))
     _FITTED[cache_key] = model
     return features, model
 
 
 def success_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the model's feature table and return it as written."""
-    path = output(spark, "success_features", out_dir)
-    write_parquet(_feature_table(spark, data_dir).select(*feat.FEATURE_TABLE_COLUMNS), path)
-    return spark.read.parquet(path)
+    folder = write_parquet(_feature_table(spark, data_dir).select(*feat.FEATURE_TABLE_COLUMNS),
+                           output(spark, "success_features", out_dir))
+    return spark.read.parquet(folder)
 
 
 def success_model_evaluation(spark: SparkSession, data_dir: str, trees: int = 100, seed: int = 42) -> DataFrame:
@@ -90,9 +95,7 @@ def success_batch_scoring(spark: SparkSession, data_dir: str, trees: int = 100,
     features, model = fit_success_model(spark, data_dir, trees, seed)
     scored = mdl.predict_success(model, features).select(
         "product_id", "is_success", "prediction", "probability", "in_test")
-    path = output(spark, "success_scores", out_dir)
-    write_parquet(scored, path)
-    return spark.read.parquet(path)
+    return spark.read.parquet(write_parquet(scored, output(spark, "success_scores", out_dir)))
 
 
 def success_analysis_export(spark: SparkSession, data_dir: str, trees: int = 100, seed: int = 42,

@@ -24,9 +24,9 @@ def page_rating_extract(spark: SparkSession, data_dir: str, out_dir: str | None
     Returns the observations as read back from the CSV.
     """
     (pages,) = inputs(spark, data_dir, "product_pages")
-    path = output(spark, "page_observations", out_dir)
-    write_csv(pg.extract_ratings(pages).select(*pg.OBSERVATION_COLUMNS), path)
-    return read_csv(spark, path, OBSERVATION_CSV_SCHEMA)
+    folder = write_csv(pg.extract_ratings(pages).select(*pg.OBSERVATION_COLUMNS),
+                       output(spark, "page_observations", out_dir))
+    return read_csv(spark, folder, OBSERVATION_CSV_SCHEMA)
 
 
 def page_layout_breakage(spark: SparkSession, data_dir: str) -> DataFrame:

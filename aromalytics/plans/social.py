@@ -30,9 +30,8 @@ def high_sentiment_extract(spark: SparkSession, data_dir: str, above: float = 0.
 def sentiment_log_dedupe(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the log with redelivered records removed (one row per log_id) and return it."""
     (logs,) = inputs(spark, data_dir, "sentiment_logs")
-    path = output(spark, "sentiment_logs_dedup", out_dir)
-    write_parquet(sentiment.dedupe_logs(logs), path)
-    return spark.read.schema(schemas.SENTIMENT_LOGS).parquet(path)
+    folder = write_parquet(sentiment.dedupe_logs(logs), output(spark, "sentiment_logs_dedup", out_dir))
+    return spark.read.schema(schemas.SENTIMENT_LOGS).parquet(folder)
 
 
 def brand_sentiment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,9 +71,9 @@ def user_pseudonymisation(spark: SparkSession, data_dir: str, out_dir: str | Non
     """
     users, logs = inputs(spark, data_dir, "social_users", "sentiment_logs")
     path = output(spark, "pseudonymised", out_dir)
-    write_parquet(sentiment.pseudonymise_users(users), f"{path}/social_users")
+    users_folder = write_parquet(sentiment.pseudonymise_users(users), f"{path}/social_users")
     write_parquet(sentiment.pseudonymise_logs(logs), f"{path}/sentiment_logs")
-    return spark.read.parquet(f"{path}/social_users")
+    return spark.read.parquet(users_folder)
 
 
 def demographic_summary(spark: SparkSession, data_dir: str, min_size: int = 5) -> DataFrame:

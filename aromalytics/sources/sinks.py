@@ -1,49 +1,87 @@
 """Writers: catalog tables, CSV and JSON-lines extracts, report folders and key merges.
 
-Tables are external Parquet tables under the shared output root, so they
-survive the session and any executor, and a rerun replaces their contents.
+Nothing here deletes data. Every publish writes a new run folder,
+``<target>/run-<UTC time>-<id>``, next to earlier runs, and readers take the
+newest complete one (``latest_run``); a catalog table is re-pointed to its new
+folder, and dropping an external table leaves its files in place. Replacing
+is therefore atomic for readers, a failed run never damages the previous
+output, and pruning old runs is left to retention policy.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import ensure_checkpoint_dir, output_root
 
+RUN_PREFIX = "run-"
+# Written last into a report run folder: the report is complete.
+REPORT_MARKER = "complete"
+
+
+def new_run_folder(target: str) -> str:
+    """A folder name under ``target`` that no earlier run used (time-ordered, then random)."""
+    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    return f"{target.rstrip('/')}/{RUN_PREFIX}{stamp}-{uuid.uuid4().hex[:8]}"
+
+
+def latest_run(spark: SparkSession, target: str, marker: str = "*") -> str | None:
+    """The newest run folder under ``target`` holding ``marker`` (default: any data file), or None.
+
+    Spark moves data files into a run folder only when the write commits, so
+    a folder with data files is complete. Listed with the ``binaryFile``
+    source, content pruned, so only file names are read.
+    """
+    pattern = f"{target.rstrip('/')}/{RUN_PREFIX}*/{marker}"
+    try:
+        found = spark.read.format("binaryFile").load(pattern).select("path").collect()
+    except AnalysisException:
+        return None
+    names = sorted({r.path[r.path.rindex(f"/{RUN_PREFIX}") + 1:].split("/")[0] for r in found}, reverse=True)
+    return f"{target.rstrip('/')}/{names[0]}" if names else None
+
 
 def _quote(name: str) -> str:
     return ".".join(f"`{part}`" for part in name.split("."))
 
 
 def table_location(spark: SparkSession, name: str) -> str:
-    """Folder of a catalog table ``namespace.table`` under the output root."""
+    """Folder holding the run folders of catalog table ``namespace.table`` under the output root."""
     return f"{output_root(spark)}/tables/{name.replace('.', '/')}"
 
 
 def load_table(df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Create the namespace if missing, replace the table's contents with ``df``, return the table.
+    """Create the namespace if missing and replace the table's contents with ``df``; return the table.
 
-    Written as Parquet at a fixed location, so reloading the same input twice
+    The rows are written as Parquet to a new run folder, then the external
+    table is re-created over that folder, so loading the same input twice
     leaves the same table. ``partition_by`` enables partition pruning on reads.
     """
     spark = df.sparkSession
     if "." in name:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(name.rsplit('.', 1)[0])}")
-    writer = df.write.mode("overwrite").format("parquet").option("path", table_location(spark, name))
+    folder = new_run_folder(table_location(spark, name))
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.saveAsTable(name)
-    spark.catalog.refreshTable(name)
+    writer.parquet(folder)
+    spark.sql(f"DROP TABLE IF EXISTS {_quote(name)}")
+    spark.catalog.createTable(name, path=folder, source="parquet")
+    if partition_by:
+        spark.sql(f"MSCK REPAIR TABLE {_quote(name)}")
     return spark.table(name)
 
 
 def stable_copy(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the reliable checkpoint folder and cut its lineage.
 
-    Used before replacing a table the frame was computed from: the checkpoint
-    lives on shared storage, so a lost executor does not lose the data and the
-    overwrite does not read what it deletes.
+    Used by iterative jobs: the checkpoint lives on shared storage, so a lost
+    executor recomputes at most one step, and plans stay short.
     """
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
@@ -55,8 +93,8 @@ def merge_by_key(target: str, updates: DataFrame, key: str, columns: list[str] |
 
     Updated columns take the update's non-NULL values; keys only in the
     updates are inserted when ``insert_unmatched``. ``updates`` must hold one
-    row per key. The merged result is checkpointed, then replaces the table,
-    so reruns with the same updates leave the table unchanged.
+    row per key. The merged rows become the table's new run folder, so reruns
+    with the same updates leave the table unchanged.
     """
     spark = updates.sparkSession
     current = spark.table(target)
@@ -68,45 +106,57 @@ def merge_by_key(target: str, updates: DataFrame, key: str, columns: list[str] |
     merged = current.join(u, key, "full_outer" if insert_unmatched else "left").select(
         key, *[F.coalesce(F.col(f"_u_{c}"), F.col(c)).alias(c) if c in cols else F.col(c)
                for c in current.columns if c != key])
-    merged = merged.select(*current.columns)
-    return load_table(stable_copy(merged), target)
+    return load_table(merged.select(*current.columns), target)
 
 
-def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
-    """Overwrite a CSV folder with a header; quotes doubled, values not trimmed.
+def write_csv(df: DataFrame, target: str, single_file: bool = False) -> str:
+    """Write CSV with a header into a new run folder under ``target``; return that folder.
 
-    Empty strings and NULLs stay distinct on read-back (``""`` versus nothing).
+    Quotes are doubled and values are not trimmed; NULL is written as an empty
+    field and the empty string as ``""``, so both survive ``read_csv``.
     ``single_file`` is for small extracts only: it funnels the rows into one task.
     """
     out = df.coalesce(1) if single_file else df
-    (out.write.mode("overwrite").option("header", True).option("escape", '"').option("quoteAll", False)
+    folder = new_run_folder(target)
+    (out.write.mode("errorifexists").option("header", True).option("escape", '"').option("quoteAll", False)
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-     .option("emptyValue", '""').option("nullValue", "").csv(path))
+     .option("emptyValue", '""').option("nullValue", "").csv(folder))
+    return folder
 
 
-def write_json_lines(df: DataFrame, path: str, column: str | None = None) -> None:
-    """Overwrite a JSON-lines folder; with ``column``, that string column is written verbatim."""
+def write_json_lines(df: DataFrame, target: str, column: str | None = None) -> str:
+    """Write JSON lines into a new run folder; with ``column``, that string column verbatim."""
+    folder = new_run_folder(target)
     if column:
-        df.select(column).write.mode("overwrite").text(path)
+        df.select(column).write.mode("errorifexists").text(folder)
     else:
-        df.write.mode("overwrite").option("ignoreNullFields", False).json(path)
+        df.write.mode("errorifexists").option("ignoreNullFields", False).json(folder)
+    return folder
 
 
-def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    writer = df.write.mode("overwrite")
+def write_parquet(df: DataFrame, target: str, partition_by: list[str] | None = None) -> str:
+    """Write Parquet into a new run folder under ``target``; return that folder."""
+    folder = new_run_folder(target)
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    writer.parquet(folder)
+    return folder
 
 
-def export_report(tables: dict[str, DataFrame], path: str, fmt: str = "parquet") -> dict[str, str]:
-    """Write several named tables as one report folder (one sub-folder per table), overwriting."""
+def export_report(tables: dict[str, DataFrame], target: str, fmt: str = "parquet") -> dict[str, str]:
+    """Write several named tables as one report: a new run folder with one sub-folder per table."""
+    folder = new_run_folder(target)
     written = {}
     for name, df in tables.items():
-        target = f"{path.rstrip('/')}/{name}"
+        path = f"{folder}/{name}"
         if fmt == "csv":
-            write_csv(df, target)
+            (df.write.mode("errorifexists").option("header", True).option("escape", '"')
+             .option("emptyValue", '""').option("nullValue", "").csv(path))
         else:
-            df.write.mode("overwrite").format(fmt).save(target)
-        written[name] = target
+            df.write.mode("errorifexists").format(fmt).save(path)
+        written[name] = path
+    if tables:
+        spark = next(iter(tables.values())).sparkSession
+        spark.createDataFrame([], "x int").write.mode("errorifexists").parquet(f"{folder}/{REPORT_MARKER}")
     return written

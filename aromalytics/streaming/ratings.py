@@ -1,55 +1,35 @@
 """Streaming rating refresh: apply scraped observations to the catalogue as they arrive.
 
-The latest valid observation per product is kept in a product-keyed table,
-hash-bucketed by product id. Each micro-batch reduces its own observations to
-one winner per product, combines them with the stored winners of the buckets
-it touches (an order-independent maximum, so late or repeated observations
-change nothing) and replaces only those buckets. The refreshed catalogue is
-the static catalogue joined to that table.
+Each micro-batch reduces its observations to one winning observation per
+product and appends those winners to a product-keyed store. Reading the
+store reduces it again to one winner per product with an order-independent
+maximum, so late, repeated or replayed batches change nothing and nothing is
+ever rewritten. The refreshed catalogue is the static catalogue joined to
+that reduction.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ..operators.observations import (WINNER_COLUMNS, combine_winners, observation_winners, refresh_ratings,
                                       winners_as_updates)
 from ..sources.schemas import RATING_OBSERVATIONS
-from ..sources.sinks import stable_copy
-from ..session import ensure_checkpoint_dir
 from .common import file_stream, read_if_exists, run_available
 
-BUCKETS = 64
-
-
-def _bucket(buckets: int) -> "F.Column":
-    return F.pmod(F.xxhash64("product_id"), F.lit(buckets)).cast("int")
+WINNERS = "product_id bigint, observed_at timestamp, rating double, vote_order bigint, votes bigint"
 
 
 def refresh_ratings_stream(spark: SparkSession, catalog: DataFrame, source: str, state_path: str,
-                           checkpoint: str, buckets: int = BUCKETS,
-                           max_files_per_trigger: int | None = None) -> DataFrame:
-    """Upsert each batch's winning observations into the product-keyed table; return the refreshed catalogue."""
-    ensure_checkpoint_dir(spark)
+                           checkpoint: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Append each batch's winning observations to ``state_path``; return the refreshed catalogue."""
     observations = file_stream(spark, source, RATING_OBSERVATIONS, max_files_per_trigger)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        winners = observation_winners(batch).withColumn("bucket", _bucket(buckets))
-        touched = [r[0] for r in winners.select("bucket").distinct().collect()]
-        if not touched:
-            return
-        stored = read_if_exists(spark, state_path)
-        candidates = winners.select(*WINNER_COLUMNS)
-        if stored is not None:
-            candidates = candidates.unionByName(stored.where(F.col("bucket").isin(touched)).select(*WINNER_COLUMNS))
-        merged = stable_copy(combine_winners(candidates).withColumn("bucket", _bucket(buckets)))
-        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("bucket").parquet(state_path))
+        observation_winners(batch).select(*WINNER_COLUMNS).write.mode("append").parquet(state_path)
 
     run_available(observations.writeStream.foreachBatch(upsert), checkpoint)
     stored = read_if_exists(spark, state_path)
     if stored is None:
-        stored = spark.createDataFrame([], "product_id bigint, observed_at timestamp, rating double, "
-                                           "vote_order bigint, votes bigint")
-    return refresh_ratings(catalog, latest=winners_as_updates(stored.select(*WINNER_COLUMNS)))
+        stored = spark.createDataFrame([], WINNERS)
+    return refresh_ratings(catalog, latest=winners_as_updates(combine_winners(stored.select(*WINNER_COLUMNS))))

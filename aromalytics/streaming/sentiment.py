@@ -4,8 +4,9 @@ Redeliveries are exact copies (same ``log_id``, same ingestion and posting
 time). Deduplication therefore only needs to look at the partitions of the
 target that share a copy's ingestion day (or posting month): each micro-batch
 anti-joins against those partitions alone, so the work per batch follows the
-batch, not the size of the table. Writes are idempotent, so a micro-batch
-replayed after a failure adds nothing twice.
+batch, not the size of the table. Writes only append rows not yet present, so
+a micro-batch replayed after a failure adds nothing twice, and nothing is
+ever rewritten.
 """
 
 from __future__ import annotations
@@ -70,12 +71,12 @@ def daily_high_sentiment(spark: SparkSession, source: str, out_path: str, checkp
     A row counts when its score is above ``above``, its brand is known and it
     arrived before its posting day ended plus ``lateness_hours``; later rows
     are dropped, so a day's figures are final once that moment has passed.
-    Counted rows are kept, partitioned by posting month, so a ``log_id``
-    counts once across batches and restarts; each batch recomputes only the
-    months it touched and replaces those months in the output (a small
-    table: one row per brand and day).
+    Counted rows are appended to a store partitioned by posting month, after
+    an anti-join against the months the batch touches, so a ``log_id``
+    counts once across batches, replays and restarts. The daily table is the
+    aggregate of that store (one row per brand and day).
     """
-    counted_path, daily_path = f"{out_path}/counted", f"{out_path}/daily"
+    counted_path = f"{out_path}/counted"
     logs = file_stream(spark, source, SENTIMENT_LOGS, max_files_per_trigger)
 
     def update(batch: DataFrame, batch_id: int) -> None:
@@ -100,20 +101,19 @@ def daily_high_sentiment(spark: SparkSession, source: str, out_path: str, checkp
              .parquet(counted_path))
         finally:
             rows.unpersist()
-        touched = spark.read.parquet(counted_path).where(F.col("post_month").isin(months))
-        start = F.to_timestamp("post_date")
-        daily = (touched.groupBy("post_month", "brand_key", "post_date")
-                 .agg(F.count(F.lit(1)).alias("post_count"),
-                      F.sum(F.coalesce("mentions", F.lit(0))).alias("total_mentions"))
-                 .select("brand_key", start.alias("window_start"),
-                         (start + F.expr("INTERVAL 1 DAY")).alias("window_end"), "post_count", "total_mentions",
-                         "post_month"))
-        (spread_by(daily, "post_month", "brand_key").write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("post_month").parquet(daily_path))
 
     run_available(logs.writeStream.foreachBatch(update), checkpoint)
-    result = read_if_exists(spark, daily_path)
-    if result is None:
+    counted = read_if_exists(spark, counted_path)
+    if counted is None:
         return spark.createDataFrame([], "brand_key string, window_start timestamp, window_end timestamp, "
                                          "post_count bigint, total_mentions bigint")
-    return result.select("brand_key", "window_start", "window_end", "post_count", "total_mentions")
+    return daily_counts(counted)
+
+
+def daily_counts(counted: DataFrame) -> DataFrame:
+    """Per brand key and posting day of counted rows: window bounds, posts and mentions (NULL as 0)."""
+    start = F.to_timestamp("post_date")
+    return (counted.groupBy("brand_key", "post_date")
+            .agg(F.count(F.lit(1)).alias("post_count"), F.sum(F.coalesce("mentions", F.lit(0))).alias("total_mentions"))
+            .select("brand_key", start.alias("window_start"), (start + F.expr("INTERVAL 1 DAY")).alias("window_end"),
+                    "post_count", "total_mentions"))

@@ -70,6 +70,22 @@ def test_clusters_follow_long_chains(spark):
     assert got == {**{i: (1, 12) for i in range(1, 13)}, 99: (99, 1)}
 
 
+def test_clusters_on_a_long_chain_take_few_rounds(spark, monkeypatch):
+    from aromalytics.operators import clusters
+
+    n = 300
+    # made-up chain: listing i shares a link key with listing i + 1, numbered against the chain direction
+    nodes = spark.createDataFrame([(i,) for i in range(n)], "product_id bigint")
+    edges = spark.createDataFrame([(n - 1 - i, f"k{i}") for i in range(n - 1)] +
+                                  [(n - 2 - i, f"k{i}") for i in range(n - 1)], "product_id bigint, link_key string")
+    rounds = []
+    real = clusters.stable_copy
+    monkeypatch.setattr(clusters, "stable_copy", lambda df: rounds.append(1) or real(df))
+    got = {r.product_id: r.cluster_id for r in clusters.connected_components(nodes, edges).collect()}
+    assert got == {i: 0 for i in range(n)}
+    assert len(rounds) - 2 <= 3 * (n.bit_length() + 1)
+
+
 def test_heading_match_recovers_url_ids(spark):
     path = data_dir("sf0.01")
     con = duck(path)

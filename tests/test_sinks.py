@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import types as T
 
-from aromalytics.sources.sinks import export_report, load_table, merge_by_key, write_csv
+from aromalytics.sources.sinks import REPORT_MARKER, export_report, latest_run, load_table, merge_by_key, write_csv
 from aromalytics.sources.tables import read_csv
 
 SCHEMA = T.StructType([T.StructField("id", T.LongType()), T.StructField("text", T.StringType()),
@@ -19,10 +19,11 @@ AWKWARD = [(1, 'Maison "Q", Paris', 0.85), (2, "line\nbreak", 1.5), (3, "", None
 def test_csv_round_trip_keeps_every_value(spark, out_dir):
     df = spark.createDataFrame(AWKWARD, SCHEMA)
     path = os.path.join(out_dir, "csv")
-    write_csv(df, path)
-    write_csv(df, path)  # overwrite, not append
-    back = sorted(tuple(r) for r in read_csv(spark, path, SCHEMA).collect())
-    assert back == sorted(AWKWARD)
+    first = write_csv(df, path)
+    second = write_csv(df, path)  # a new run folder; the first stays untouched
+    assert first != second and latest_run(spark, path) == second
+    for folder in (first, second):
+        assert sorted(tuple(r) for r in read_csv(spark, folder, SCHEMA).collect()) == sorted(AWKWARD)
 
 
 def test_load_table_replaces_contents(spark):
@@ -46,5 +47,7 @@ def test_export_report_writes_named_tables(spark, out_dir):
     a = spark.createDataFrame([(1, "x", 1.0)], SCHEMA)
     written = export_report({"first": a, "second": a.limit(0)}, os.path.join(out_dir, "report"))
     assert sorted(written) == ["first", "second"]
+    assert latest_run(spark, os.path.join(out_dir, "report"), REPORT_MARKER + "/*") == os.path.dirname(
+        written["first"])
     assert spark.read.parquet(written["first"]).count() == 1
     assert spark.read.parquet(written["second"]).count() == 0

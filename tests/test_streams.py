@@ -98,7 +98,7 @@ def test_rating_refresh_stream_ignores_order_and_repeats(spark, out_dir):
     # newest first, so older observations arrive later
     src, state, ckpt = (os.path.join(out_dir, x) for x in ("src", "state", "ckpt"))
     write_files(spark, list(reversed(observed)), schemas.RATING_OBSERVATIONS, src, 4)
-    streamed = refresh_ratings_stream(spark, catalog, src + "/*", state, ckpt, buckets=4, max_files_per_trigger=1)
+    streamed = refresh_ratings_stream(spark, catalog, src + "/*", state, ckpt, max_files_per_trigger=1)
     assert sorted(tuple(r) for r in streamed.collect()) == batch
     assert batch[0][3] == 4.6 and batch[0][4] == 12 and batch[1][3] == 3.9 and batch[1][4] == 5
     assert batch[2][3] == 3.0 and batch[2][5] is None
