@@ -2,6 +2,9 @@
 
     python -m aromalytics list
     python -m aromalytics run category_market_summary --data /path/to/tables [--show 20] [--out result_dir]
+
+Imports are absolute, so the file can also be given to spark-submit with the
+package shipped as ``--py-files``.
 """
 
 from __future__ import annotations
@@ -9,9 +12,9 @@ from __future__ import annotations
 import argparse
 import sys
 
-from .jobs import JOBS
-from .sources.sinks import write_parquet
-from .session import build_session
+from aromalytics.jobs import JOBS
+from aromalytics.session import build_session
+from aromalytics.sources.sinks import write_parquet
 
 
 def main(argv: list[str] | None = None) -> int:
