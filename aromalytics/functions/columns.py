@@ -15,9 +15,9 @@ _OUTER_SPACE = r"^\s+|\s+$"
 PLAIN_DECIMAL = r"^[0-9]+(\.[0-9]+)?$"
 # A vote count: plain digits, or digits grouped by commas in threes.
 GROUPED_DIGITS = r"^([0-9]+|[0-9]{1,3}(,[0-9]{3})+)$"
-# A general number as text: optional sign, digits with optional fraction or a bare
-# fraction, optional exponent, optional outer white space.
-NUMBER = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+# A general number as text: optional sign, digits with an optional fraction ('.' and
+# digits) or a bare fraction, optional exponent, optional outer white space.
+NUMBER = r"^\s*[+-]?([0-9]+(\.[0-9]+)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 
 
 def col_(c: Column | str) -> Column:

@@ -154,7 +154,7 @@ def catalog_quality_report(perfumes: DataFrame) -> DataFrame:
             text = c
         elif isinstance(field.dataType, (T.DoubleType, T.FloatType)):
             missing = c.isNull() | F.isnan(c)
-            text = c.cast("string")
+            text = F.when(c == 0, F.lit(0.0)).otherwise(c).cast("string")  # -0.0 and 0.0 are one value
         else:
             missing = c.isNull()
             text = c.cast("string")

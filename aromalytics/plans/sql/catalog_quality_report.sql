@@ -6,7 +6,7 @@ WITH cells AS (
   UNION ALL
   SELECT 'perfume_name' AS column_name, CASE WHEN perfume_name IS NULL OR regexp_replace(perfume_name, '^\s+|\s+$', '', 'g') = '' THEN NULL ELSE perfume_name END AS value FROM perfumes
   UNION ALL
-  SELECT 'rating_value' AS column_name, CASE WHEN rating_value IS NULL OR isnan(rating_value) THEN NULL ELSE CAST(rating_value AS VARCHAR) END AS value FROM perfumes
+  SELECT 'rating_value' AS column_name, CASE WHEN rating_value IS NULL OR isnan(rating_value) THEN NULL WHEN rating_value = 0 THEN '0.0' ELSE CAST(rating_value AS VARCHAR) END AS value FROM perfumes
   UNION ALL
   SELECT 'rating_count' AS column_name, CAST(rating_count AS VARCHAR) AS value FROM perfumes
   UNION ALL

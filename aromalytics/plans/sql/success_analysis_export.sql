@@ -2,7 +2,7 @@
 WITH k AS (
   SELECT *, CAST(regexp_replace(rating_raw, '^\s+|\s+$', '', 'g') AS DOUBLE) AS r
   FROM product_features
-  WHERE regexp_matches(rating_raw, '^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$')),
+  WHERE regexp_matches(rating_raw, '^\s*[+-]?([0-9]+(\.[0-9]+)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$')),
 c AS (SELECT *, CASE WHEN r > 5 THEN r / 2 ELSE r END AS rating_clean FROM k)
 SELECT product_id, rating_clean, CAST(rating_clean >= 4.2 AS INTEGER) AS is_success,
        CAST(coalesce(contains(lower(main_accords), 'oud'), false) AS INTEGER) AS is_oud,

@@ -101,3 +101,14 @@ def test_trend_records_are_json_with_explicit_nulls(spark):
     record = json.loads(catalog.trend_records(p).collect()[0].record)
     assert record == {"brand": 'Ma "Q", é', "perfume_name": None, "rating_value": None,
                       "Main Accords": "oud, amber", "Trend_Category": "oud perfume"}
+
+
+def test_quality_report_missing_and_distinct(spark):
+    p = perfumes(spark, [(1, " ", "A", 0.0), (2, "x", "a", -0.0), (3, None, "A", float("nan")), (4, "X", "\t", None)])
+    got = {r.column_name: (r.row_count, r.missing_count, r.distinct_count)
+           for r in catalog.catalog_quality_report(p).collect()}
+    assert got["rating_value"] == (4, 2, 1)
+    assert got["brand"] == (4, 2, 2)
+    assert got["perfume_name"] == (4, 1, 2)
+    assert got["product_id"] == (4, 0, 4)
+    assert got["url"] == (4, 4, 0)

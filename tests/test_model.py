@@ -29,7 +29,7 @@ def test_evaluation_beats_majority(spark, sf01):
     row = JOBS["success_model_evaluation"](spark, sf01).collect()[0]
     kept = duck(sf01).execute(
         "SELECT count(*) FROM product_features WHERE regexp_matches(rating_raw, "
-        "'^\\s*[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?\\s*$')").fetchall()[0][0]
+        "'^\\s*[+-]?([0-9]+(\\.[0-9]+)?|\\.[0-9]+)([eE][+-]?[0-9]+)?\\s*$')").fetchall()[0][0]
     assert row.train_count + row.test_count == kept
     assert row.test_count >= 500
     assert row.accuracy >= row.majority_share + 0.03

@@ -29,7 +29,7 @@ def py_grouped(s):
 
 
 def py_number(s):
-    if s is None or not re.fullmatch(r"\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*", s):
+    if s is None or not re.fullmatch(r"\s*[+-]?([0-9]+(\.[0-9]+)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*", s):
         return None
     return float(s.strip())
 

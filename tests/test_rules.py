@@ -37,7 +37,7 @@ RATING_CASES = [
     ("4.2", 4.2, 1), ("4.19", 4.19, 0), ("5", 5.0, 1), ("5.2", 2.6, 0), ("8.4", 4.2, 1), ("12", 6.0, 1),
     ("-1", -1.0, 0), (" 4.1 ", 4.1, 0), ("1e1", 5.0, 1), (".5", 0.5, 0),
     ("N/A", None, None), ("NaN", None, None), ("4,2", None, None), ("4.2d", None, None), ("", None, None),
-    ("inf", None, None), (None, None, None),
+    ("inf", None, None), ("4.", None, None), ("+4.5e-1", 0.45, 0), (None, None, None),
 ]
 
 
