@@ -7,20 +7,27 @@ from pyspark.sql import DataFrame, SparkSession
 from ..functions.columns import nan_to_null
 from ..operators import catalog, clusters, matching
 from ..sources.sinks import load_table, write_json_lines, write_parquet
-from ..sources.tables import read_input
+from ..sources import schemas
+from ..sources.tables import read_csv, read_input
 from ..session import ensure_checkpoint_dir
 from .common import inputs, output, prepare
 
 CATALOG_TABLE = "market.perfumes"
 
 
-def catalog_ingest(spark: SparkSession, data_dir: str, table: str = CATALOG_TABLE) -> DataFrame:
+def catalog_ingest(spark: SparkSession, data_dir: str, table: str = CATALOG_TABLE,
+                   csv_path: str | None = None) -> DataFrame:
     """Load the catalogue file (declared schema) into the catalogue table, replacing its contents.
 
-    NaN ratings are stored as NULL; text is kept exactly as delivered.
+    Reads ``perfumes.parquet`` from ``data_dir``, or the CSV file or folder
+    ``csv_path`` when given (header row, quoted fields, same columns). NaN
+    ratings are stored as NULL; text is kept exactly as delivered.
     """
     prepare(spark)
-    perfumes = read_input(spark, data_dir, "perfumes")
+    if csv_path:
+        perfumes = read_csv(spark, csv_path, schemas.PERFUMES)
+    else:
+        perfumes = read_input(spark, data_dir, "perfumes")
     return load_table(perfumes.withColumn("rating_value", nan_to_null("rating_value")), table)
 
 

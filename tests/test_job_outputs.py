@@ -88,3 +88,13 @@ def test_rating_refresh_rerun_leaves_table_unchanged(spark):
     first = rows(JOBS["rating_refresh"](spark, path))
     assert rows(JOBS["rating_refresh"](spark, path, reload_catalog=False)) == first
     assert rows(JOBS["rating_refresh"](spark, path)) == first
+
+
+def test_catalog_ingest_from_csv_equals_parquet(spark, out_dir):
+    from aromalytics.sources.sinks import write_csv
+    from aromalytics.sources.tables import read_input
+
+    path = data_dir("odd")
+    csv_folder = write_csv(read_input(spark, path, "perfumes"), os.path.join(out_dir, "catalogue_csv"))
+    from_csv = rows(JOBS["catalog_ingest"](spark, path, table="market.perfumes_csv", csv_path=csv_folder))
+    assert from_csv == rows(JOBS["catalog_ingest"](spark, path, table="market.perfumes_parquet"))
