@@ -71,36 +71,41 @@ def daily_high_sentiment(spark: SparkSession, source: str, out_path: str, checkp
     A row counts when its score is above ``above``, its brand is known and it
     arrived before its posting day ended plus ``lateness_hours``; later rows
     are dropped, so a day's figures are final once that moment has passed.
-    Counted rows are appended to a store partitioned by posting month, after
-    an anti-join against the months the batch touches, so a ``log_id``
-    counts once across batches, replays and restarts. The daily table is the
-    aggregate of that store (one row per brand and day).
+
+    * ``counted``: rows that count, appended after an anti-join against the
+      posting months the batch touches, so a ``log_id`` counts once across
+      batches, replays and restarts.
+    * ``progress``: the latest arrival time of each batch.
+    * ``closed``: each day's rows, appended once, in the batch whose arrivals
+      pass the day's close time.
+
+    Returns the daily table over everything counted so far, closed or not.
     """
-    counted_path = f"{out_path}/counted"
+    counted_path, progress_path, closed_path = (f"{out_path}/{name}" for name in ("counted", "progress", "closed"))
     logs = file_stream(spark, source, SENTIMENT_LOGS, max_files_per_trigger)
+    close_after = 24 * HOUR_SECONDS + lateness_hours * HOUR_SECONDS
 
     def update(batch: DataFrame, batch_id: int) -> None:
         window_start = F.to_timestamp(utc_date("posted_at"))
-        closes_at = F.unix_seconds(window_start) + 24 * HOUR_SECONDS + lateness_hours * HOUR_SECONDS
         rows = (dedupe_logs(batch, ["log_id", "brand", "sentiment_score", "mentions", "posted_at", "ingested_at"])
                 .where((F.col("sentiment_score") > above) & ~F.isnan("sentiment_score") & F.col("brand").isNotNull()
-                       & (F.unix_micros("ingested_at") < closes_at * 1_000_000))
+                       & (F.unix_micros("ingested_at") < (F.unix_seconds(window_start) + close_after) * 1_000_000))
                 .select("log_id", norm_key("brand").alias("brand_key"), "mentions",
                         utc_date("posted_at").alias("post_date"))
                 .withColumn("post_month", F.trunc("post_date", "month"))
                 .persist())
         try:
             months = _distinct(rows, "post_month")
-            if not months:
-                return
             counted = read_if_exists(spark, counted_path)
-            if counted is not None:
-                seen = counted.where(F.col("post_month").isin(months)).select("post_month", "log_id")
-                rows = rows.join(seen, ["post_month", "log_id"], "left_anti")
-            (spread_by(rows, "post_month", "log_id").write.mode("append").partitionBy("post_month")
-             .parquet(counted_path))
+            if months:
+                if counted is not None:
+                    seen = counted.where(F.col("post_month").isin(months)).select("post_month", "log_id")
+                    rows = rows.join(seen, ["post_month", "log_id"], "left_anti")
+                (spread_by(rows, "post_month", "log_id").write.mode("append").partitionBy("post_month")
+                 .parquet(counted_path))
         finally:
             rows.unpersist()
+        emit_closed_days(spark, batch, batch_id, counted_path, progress_path, closed_path, close_after)
 
     run_available(logs.writeStream.foreachBatch(update), checkpoint)
     counted = read_if_exists(spark, counted_path)
@@ -110,6 +115,42 @@ def daily_high_sentiment(spark: SparkSession, source: str, out_path: str, checkp
     return daily_counts(counted)
 
 
+def emit_closed_days(spark: SparkSession, batch: DataFrame, batch_id: int, counted_path: str, progress_path: str,
+                     closed_path: str, close_after: int) -> None:
+    """Append the daily rows of days that closed with this batch (close time passed by its arrivals).
+
+    Days close in arrival order: a day closes when some arrival is at or past
+    its end plus the allowed lateness, so files are expected in arrival order
+    (the daily table returned by the stream is right in any order). Each day
+    is appended once: the batch skips days already in ``closed``, so a
+    replayed batch emits nothing twice.
+    """
+    progress = read_if_exists(spark, progress_path)
+    before = None
+    if progress is not None:
+        before = progress.where(F.col("batch_id") < batch_id).agg(F.max("arrived_until")).first()[0]
+    arrived = batch.agg(F.max("ingested_at").alias("arrived_until")).withColumn("batch_id", F.lit(batch_id))
+    until = arrived.first()["arrived_until"]
+    if until is None:
+        return
+    arrived.write.mode("append").parquet(progress_path)
+    counted = read_if_exists(spark, counted_path)
+    if counted is None:
+        return
+    close_time = F.unix_seconds(F.to_timestamp("post_date")) + close_after
+    window = close_time <= F.unix_seconds(F.lit(until))
+    if before is not None:
+        window = window & (close_time > F.unix_seconds(F.lit(before)))
+    first_month = F.trunc(F.to_date(F.lit(before) if before is not None else F.lit("1970-01-01")), "month")
+    newly = counted.where((F.col("post_month") >= F.add_months(first_month, -1)) & window)
+    closed_rows = daily_counts(newly)
+    emitted = read_if_exists(spark, closed_path)
+    if emitted is not None:
+        closed_rows = closed_rows.join(emitted.select("brand_key", "window_start"), ["brand_key", "window_start"],
+                                       "left_anti")
+    closed_rows.write.mode("append").parquet(closed_path)
+
+
 def daily_counts(counted: DataFrame) -> DataFrame:
     """Per brand key and posting day of counted rows: window bounds, posts and mentions (NULL as 0)."""
     start = F.to_timestamp("post_date")

@@ -60,7 +60,7 @@ def test_sentiment_ingest_dedupes_across_batches_and_restarts(spark, out_dir):
 
 def test_daily_stream_equals_batch_rule(spark, out_dir):
     rows = log_rows()
-    stream_rows = rows + rows[:12]
+    stream_rows = sorted(rows + rows[:12], key=lambda r: r[7])  # files arrive in arrival order
     src, sink, ckpt = (os.path.join(out_dir, x) for x in ("src", "sink", "ckpt"))
     write_files(spark, stream_rows, schemas.SENTIMENT_LOGS, src, 4)
     got = daily_high_sentiment(spark, src + "/*", sink, ckpt, max_files_per_trigger=1)
@@ -79,6 +79,13 @@ def test_daily_stream_equals_batch_rule(spark, out_dir):
     assert actual == expected
     again = daily_high_sentiment(spark, src + "/*", sink, ckpt)
     assert {(r.brand_key, r.window_start): (r.post_count, r.total_mentions) for r in again.collect()} == expected
+    closed = [(r.brand_key, r.window_start, r.post_count, r.total_mentions)
+              for r in spark.read.parquet(os.path.join(sink, "closed")).collect()]
+    assert len(closed) == len({c[:2] for c in closed})
+    last_arrival = max(r[7] for r in stream_rows).replace(tzinfo=None)
+    closable = {k for k in expected if k[1] + dt.timedelta(hours=72) <= last_arrival}
+    assert closable and {c[:2] for c in closed} == closable
+    assert all(expected[c[:2]] == c[2:] for c in closed)
 
 
 def test_rating_refresh_stream_ignores_order_and_repeats(spark, out_dir):
