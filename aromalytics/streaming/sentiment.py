@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.columns import nan_to_null, norm_key, utc_date
+from ..functions.columns import norm_key, utc_date
 from ..operators.sentiment import LOG_COLUMNS, dedupe_logs
 from ..sources.schemas import SENTIMENT_LOGS
 from .common import file_stream, read_if_exists, run_available
