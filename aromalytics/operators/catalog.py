@@ -28,13 +28,18 @@ def _first_by_product_id(df: DataFrame, key: str, columns: list[str]) -> DataFra
     return df.groupBy(key).agg(best).select(key, *[F.col(f"best.{c}").alias(c) for c in ["product_id"] + others])
 
 
-def list_products(perfumes: DataFrame, brand: str | None = None) -> DataFrame:
+def list_products(perfumes: DataFrame, brand: str | None = None, fold_accents: bool = False) -> DataFrame:
     """Products with brand, name and rating; one brand only when ``brand`` is non-empty.
 
-    The brand comparison ignores case only (no trimming).
+    The brand comparison ignores case only (no trimming); with
+    ``fold_accents`` it also ignores accents ('Hermès' equals 'hermes') through
+    the UNICODE_CI_AI collation, at the cost of a string comparison that
+    cannot be pushed into the scan.
     """
     rows = perfumes
-    if brand:
+    if brand and fold_accents:
+        rows = rows.where(F.collate(F.col("brand"), "UNICODE_CI_AI") == F.collate(F.lit(brand), "UNICODE_CI_AI"))
+    elif brand:
         rows = rows.where(F.lower("brand") == F.lower(F.lit(brand)))
     return rows.select("product_id", "brand", "perfume_name", nan_to_null("rating_value").alias("rating_value"))
 
@@ -52,6 +57,19 @@ def paginate(df: DataFrame, page: int = 1, limit: int = 10, order_by: str = "pro
     return df.orderBy(order_by).offset((page - 1) * limit).limit(limit)
 
 
+def paginate_after(df: DataFrame, after: int | None, limit: int = 10, key: str = "product_id") -> DataFrame:
+    """The ``limit`` rows following key ``after`` (keyset paging), in key order.
+
+    For deep pages and bulk export: the ``key > after`` filter reaches the
+    Parquet scan, and each partition keeps only ``limit`` rows, however deep
+    the page. Pass the last key of one page to get the next; None starts.
+    """
+    if not isinstance(limit, int) or limit < 1:
+        raise ValueError(f"limit must be a positive integer, got {limit!r}")
+    rows = df if after is None else df.where(F.col(key) > F.lit(after))
+    return rows.orderBy(key).limit(limit)
+
+
 def page_envelope(rows: DataFrame, page: int, limit: int, order_key: str = "product_id") -> DataFrame:
     """Exactly one row: page, limit, count of rows on the page and the rows in order.
 

@@ -112,3 +112,22 @@ def test_quality_report_missing_and_distinct(spark):
     assert got["perfume_name"] == (4, 1, 2)
     assert got["product_id"] == (4, 0, 4)
     assert got["url"] == (4, 4, 0)
+
+
+def test_brand_filter_can_fold_accents(spark):
+    p = perfumes(spark, [(1, "Hermès", "a"), (2, "HERMES", "b"), (3, "Hermes ", "c"), (4, "hermès", "d")])
+    plain = [r.product_id for r in catalog.list_products(p, "hermès").collect()]
+    folded = [r.product_id for r in catalog.list_products(p, "hermes", fold_accents=True).collect()]
+    assert sorted(plain) == [1, 4] and sorted(folded) == [1, 2, 4]
+
+
+def test_keyset_paging_walks_everything_once(spark):
+    p = perfumes(spark, [(i * 3, "A", f"n{i}") for i in range(1, 41)]).repartition(6)
+    seen, after = [], None
+    while True:
+        page = [r.product_id for r in catalog.paginate_after(p, after, 7).collect()]
+        if not page:
+            break
+        seen += page
+        after = page[-1]
+    assert seen == [i * 3 for i in range(1, 41)]
