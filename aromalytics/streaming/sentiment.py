@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..functions.columns import norm_key, utc_date
 from ..operators.sentiment import LOG_COLUMNS, dedupe_logs
@@ -61,7 +62,8 @@ def ingest_sentiment(spark: SparkSession, source: str, table_path: str, checkpoi
             rows.unpersist()
 
     run_available(logs.writeStream.foreachBatch(append_new), checkpoint)
-    return spark.read.parquet(table_path).select(*LOG_COLUMNS)
+    stored = T.StructType(list(SENTIMENT_LOGS.fields) + [T.StructField("ingest_date", T.DateType())])
+    return spark.read.schema(stored).parquet(table_path).select(*LOG_COLUMNS)
 
 
 def daily_high_sentiment(spark: SparkSession, source: str, out_path: str, checkpoint: str, above: float = 0.8,
