@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..session import ensure_checkpoint_dir
 from .features import FEATURES, LABEL
 
 TEST_BOUND = "33333333"  # md5 prefixes below this hex string (about 20%) form the test split
@@ -35,12 +36,15 @@ def train_success_model(train: DataFrame, trees: int = 100, seed: int = 42, max_
     """Fit the vector assembler and a random forest of ``trees`` trees on the training rows.
 
     Depth is bounded (``max_depth``) so tree size, and the model broadcast to
-    executors at scoring time, does not grow with the data.
+    executors at scoring time, does not grow with the data. Each row's tree
+    position is cached between levels (``cacheNodeIds``) and, with the
+    reliable checkpoint folder set, checkpointed every 10 levels.
     """
+    ensure_checkpoint_dir(train.sparkSession)
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features", handleInvalid="keep")
     forest = RandomForestClassifier(labelCol=LABEL, featuresCol="features", numTrees=trees, seed=seed,
                                     maxDepth=max_depth, minInstancesPerNode=min_instances_per_node,
-                                    featureSubsetStrategy="sqrt")
+                                    featureSubsetStrategy="sqrt", cacheNodeIds=True, checkpointInterval=10)
     return Pipeline(stages=[assembler, forest]).fit(train.withColumn(LABEL, F.col(LABEL).cast("double")))
 
 
