@@ -21,6 +21,21 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Data
     return df
 
 
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the cluster when its scan yields fewer partitions than cores.
+
+    For per-row Python work on a small file with one row group, which would
+    otherwise run in a single task. Inputs that are already wide, and
+    streams, are returned unchanged, so large inputs are never reshuffled.
+    """
+    if df.isStreaming:
+        return df
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism)
+    return df
+
+
 def desc_nulls_last(c):
     return F.col(c).desc_nulls_last() if isinstance(c, str) else c.desc_nulls_last()
 

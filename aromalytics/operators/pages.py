@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from ..functions.columns import url_key, utc_date
 from ..functions import html as _html
 from ..functions.html import extract_fields
+from .common import spread_small_input
 
 # Ship the extractor with the UDF so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(_html)
@@ -65,7 +66,8 @@ def extract_ratings(pages: DataFrame) -> DataFrame:
     ``scraped_at`` is the UTC fetch time as 'yyyy-MM-dd HH:mm:ss'.
     """
     limit_arrow_batches(pages)
-    ok = successful_pages(pages).select("page_id", "url", "fetched_at", extract_page_fields("html").alias("f"))
+    ok = (spread_small_input(successful_pages(pages))
+          .select("page_id", "url", "fetched_at", extract_page_fields("html").alias("f")))
     return stamp_observation(ok).select("page_id", "f.name", "f.current_rating", "f.total_votes", "source_url",
                                         "scraped_at")
 
@@ -73,8 +75,8 @@ def extract_ratings(pages: DataFrame) -> DataFrame:
 def page_layout_breakage(pages: DataFrame) -> DataFrame:
     """Per UTC fetch day: successful pages and how many lack a rating or a name."""
     limit_arrow_batches(pages)
-    flags = successful_pages(pages).select(utc_date("fetched_at").alias("fetch_date"),
-                                           extract_page_fields("html").alias("f"))
+    flags = spread_small_input(successful_pages(pages)).select(utc_date("fetched_at").alias("fetch_date"),
+                                                               extract_page_fields("html").alias("f"))
     return (flags.groupBy("fetch_date")
             .agg(F.count(F.lit(1)).alias("page_count"),
                  F.count(F.when(~F.col("f.has_rating"), 1)).alias("no_rating_count"),
