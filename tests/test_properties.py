@@ -33,3 +33,22 @@ def test_cleanup_rerun_gives_same_table(spark, out_dir):
     path = data_dir("odd")
     first = rows(JOBS["catalog_cleanup"](spark, path, out_dir=out_dir))
     assert rows(JOBS["catalog_cleanup"](spark, path, out_dir=out_dir)) == first
+
+
+def test_hot_copy_group_and_hot_brand(spark):
+    import datetime as dt
+
+    from aromalytics.sources import schemas
+
+    base = dt.datetime(2025, 5, 1, tzinfo=dt.timezone.utc)
+    # made-up log: one record redelivered 3000 times, one brand on most records
+    hot = (1, "Hot", "X", 0.9, 5, 7, base, base, "p", "en")
+    rows = [hot] * 3000 + [(i, "Hot" if i % 3 else f"b{i % 50}", "Y", 0.5, 1, i, base, base, "p", "en")
+                           for i in range(2, 6002)]
+    logs = spark.createDataFrame(rows, schemas.SENTIMENT_LOGS).repartition(8)
+    deduped = sentiment.dedupe_logs(logs)
+    assert deduped.count() == 6001
+    summary = {(r.brand_key, r.platform_key): (r.post_count, r.total_mentions)
+               for r in sentiment.brand_sentiment_summary(logs).collect()}
+    hot_posts = sum(1 for i in range(2, 6002) if i % 3)
+    assert summary[("hot", "y")] == (hot_posts, hot_posts) and summary[("hot", "x")] == (1, 5)
