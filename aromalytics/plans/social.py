@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import sentiment, sketches
+from ..operators.common import spread_small_input
 from ..sources import schemas
 from ..sources.sinks import load_table, write_csv, write_parquet
 from ..sources.tables import read_input
@@ -21,7 +22,7 @@ def high_sentiment_extract(spark: SparkSession, data_dir: str, above: float = 0.
     whose Parquet scan receives the score filter.
     """
     prepare(spark)
-    loaded = load_table(read_input(spark, data_dir, "sentiment_logs"), table)
+    loaded = load_table(spread_small_input(read_input(spark, data_dir, "sentiment_logs")), table)
     extract = sentiment.high_sentiment(loaded, above)
     write_csv(extract, output(spark, "high_sentiment_extract", out_dir))
     return extract
@@ -72,7 +73,7 @@ def user_pseudonymisation(spark: SparkSession, data_dir: str, out_dir: str | Non
     users, logs = inputs(spark, data_dir, "social_users", "sentiment_logs")
     path = output(spark, "pseudonymised", out_dir)
     users_folder = write_parquet(sentiment.pseudonymise_users(users), f"{path}/social_users")
-    write_parquet(sentiment.pseudonymise_logs(logs), f"{path}/sentiment_logs")
+    write_parquet(sentiment.pseudonymise_logs(spread_small_input(logs)), f"{path}/sentiment_logs")
     return spark.read.parquet(users_folder)
 
 
