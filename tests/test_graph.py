@@ -115,3 +115,14 @@ def test_heading_match_recovers_url_ids(spark):
         checked += 1
         correct += any(same_listing(row.product_id, i) for i in ids)
     assert checked > 100 and correct / checked >= 0.95
+
+
+def test_clusters_with_a_hot_key(spark):
+    # made-up catalogue: a third of the listings repeat one brand and name
+    rows = [(i, " Acme" if i % 2 else "ACME ", "Rose") for i in range(1, 3001)]
+    rows += [(i, f"Brand {i}", f"Name {i}") for i in range(3001, 9001)]
+    p = spark.createDataFrame([r + (None,) * 7 for r in rows], schemas.PERFUMES).repartition(8)
+    o = spark.createDataFrame([], schemas.RATING_OBSERVATIONS)
+    got = {r.product_id: (r.cluster_id, r.cluster_size) for r in product_duplicate_clusters(p, o).collect()}
+    assert all(got[i] == (1, 3000) for i in range(1, 3001))
+    assert all(got[i] == (i, 1) for i in range(3001, 9001))
