@@ -59,8 +59,11 @@ def load_table(df: DataFrame, name: str, partition_by: list[str] | None = None)
     """Create the namespace if missing and replace the table's contents with ``df``; return the table.
 
     The rows are written as Parquet to a new run folder, then the external
-    table is re-created over that folder, so loading the same input twice
-    leaves the same table. ``partition_by`` enables partition pruning on reads.
+    table is pointed at that folder: in one metadata change (``SET
+    LOCATION``) when the schema is unchanged, so readers see the old or the
+    new contents and never a missing table; re-created when it changed.
+    Loading the same input twice leaves the same table. ``partition_by``
+    enables partition pruning on reads.
     """
     spark = df.sparkSession
     if "." in name:
@@ -70,10 +73,15 @@ def load_table(df: DataFrame, name: str, partition_by: list[str] | None = None)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(folder)
-    spark.sql(f"DROP TABLE IF EXISTS {_quote(name)}")
-    spark.catalog.createTable(name, path=folder, source="parquet")
-    if partition_by:
-        spark.sql(f"MSCK REPAIR TABLE {_quote(name)}")
+    if spark.catalog.tableExists(name) and spark.table(name).schema == spark.read.parquet(folder).schema \
+            and not partition_by:
+        spark.sql(f"ALTER TABLE {_quote(name)} SET LOCATION '{folder}'")
+        spark.catalog.refreshTable(name)
+    else:
+        spark.sql(f"DROP TABLE IF EXISTS {_quote(name)}")
+        spark.catalog.createTable(name, path=folder, source="parquet")
+        if partition_by:
+            spark.sql(f"MSCK REPAIR TABLE {_quote(name)}")
     return spark.table(name)
 
 

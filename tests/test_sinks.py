@@ -51,3 +51,11 @@ def test_export_report_writes_named_tables(spark, out_dir):
         written["first"])
     assert spark.read.parquet(written["first"]).count() == 1
     assert spark.read.parquet(written["second"]).count() == 0
+
+
+def test_load_table_switches_to_new_rows(spark):
+    first = load_table(spark.createDataFrame(AWKWARD[:3], SCHEMA), "test_ns.switch")
+    assert first.count() == 3
+    second = load_table(spark.createDataFrame(AWKWARD[3:], SCHEMA), "test_ns.switch")
+    assert sorted(tuple(r) for r in second.collect()) == sorted(AWKWARD[3:])
+    assert sorted(tuple(r) for r in spark.table("test_ns.switch").collect()) == sorted(AWKWARD[3:])
