@@ -39,16 +39,21 @@ def impute_mean(df: DataFrame, cols: list[str], means_from: DataFrame | None = N
                        for c in df.columns])
 
 
-def build_features(model_input: DataFrame, threshold: float = SUCCESS_THRESHOLD) -> DataFrame:
+def build_features(model_input: DataFrame, threshold: float = SUCCESS_THRESHOLD,
+                   impute_from=None) -> DataFrame:
     """The feature table: product id, clean rating, label and the five features in model order.
 
     * ``is_success``: clean rating at least ``threshold``
     * ``is_oud`` / ``is_natural``: accords mention oud / green or herbal (NULL gives 0)
     * ``longevity_score``: 1-4 from the longevity wording, 2 when unknown
-    * social scores: NULL replaced by the mean over the kept rows
+    * social scores: NULL replaced by the mean over the kept rows, or over the
+      kept rows for which ``impute_from`` (a Column, e.g. "not in the test
+      split") holds, so that held-out rows do not inform the training means
     """
     kept = (clean_ratings(model_input)
             .transform(accord_flags)
             .select("product_id", "rating_clean", success_label("rating_clean", threshold).alias(LABEL),
                     "is_oud", "is_natural", longevity_score("longevity").alias("longevity_score"), *SOCIAL_SCORES))
-    return impute_mean(kept, SOCIAL_SCORES)
+    if impute_from is None:
+        return impute_mean(kept, SOCIAL_SCORES)
+    return impute_mean(kept, SOCIAL_SCORES, means_from=kept.where(impute_from))

@@ -88,3 +88,15 @@ def test_text_parsers(spark):
 def test_normalize_rating(spark):
     df = spark.createDataFrame([(5.0,), (5.2,), (12.0,), (float("nan"),), (None,), (0.0,)], "r double")
     assert [r[0] for r in df.select(normalize_rating("r")).collect()] == [5.0, 2.6, 6.0, None, None, 0.0]
+
+
+def test_imputation_means_can_come_from_training_rows(spark):
+    df = spark.createDataFrame(
+        [(1, "4.5", 0.25), (2, "3.0", 0.75), (3, "4.0", None)],
+        "product_id bigint, rating_raw string, universal_influencer_score double").withColumn(
+        "overall_purchase_intent_score", F.lit(0.5)).withColumn("main_accords", F.lit("x")).withColumn(
+        "longevity", F.lit("weak"))
+    leaky = {r.product_id: r.universal_influencer_score for r in features.build_features(df).collect()}
+    train_only = {r.product_id: r.universal_influencer_score
+                  for r in features.build_features(df, impute_from=F.col("product_id") != 2).collect()}
+    assert leaky[3] == pytest.approx(0.5) and train_only[3] == pytest.approx(0.25)
