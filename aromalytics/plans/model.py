@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import json
 
+from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -61,7 +62,12 @@ def fit_success_model(spark: SparkSession, data_dir: str, trees: int = 100, seed
         except Exception:
             model = None
     if model is None:
-        model = mdl.train_success_model(features.where(~F.col("in_test")), trees, seed, max_depth)
+        # the forest reads its input several times; keep the training rows for the fit
+        train = features.where(~F.col("in_test")).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            model = mdl.train_success_model(train, trees, seed, max_depth)
+        finally:
+            train.unpersist()
         model.write().save(new_run_folder(model_dir))
     _FITTED[cache_key] = model
     return features, model
