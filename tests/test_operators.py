@@ -91,3 +91,16 @@ def test_read_table_from_catalog_and_sql(spark):
     spark.createDataFrame([(1, "a"), (2, "b")], "id bigint, v string").createOrReplaceTempView("t_read")
     assert read_table(spark, "t_read").count() == 2
     assert read_table(spark, "SELECT v FROM t_read WHERE id = :id", args={"id": 2}).collect()[0].v == "b"
+
+
+def test_spread_small_input_only_touches_narrow_batch_inputs(spark, tmp_path):
+    from aromalytics.operators.common import spread_small_input
+
+    narrow = spark.range(100).coalesce(1)
+    wide = spark.range(100).repartition(spark.sparkContext.defaultParallelism * 2)
+    assert spread_small_input(narrow).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    assert spread_small_input(wide) is wide
+    path = str(tmp_path / "src")
+    spark.range(5).write.parquet(path)
+    stream = spark.readStream.schema("id bigint").parquet(path)
+    assert spread_small_input(stream) is stream
