@@ -56,6 +56,7 @@ JOBS = {
     "regional_keyword_demand": market.regional_keyword_demand,
     "brand_platform_share": social.brand_platform_share,
     "sentiment_language_mix": social.sentiment_language_mix,
+    "category_sentiment_summary": social.category_sentiment_summary,
     "product_rating_trend": scraping.product_rating_trend,
     "page_ingest_stream": streams.page_ingest_stream,
     "sentiment_stream_ingest": streams.sentiment_stream_ingest,

@@ -210,3 +210,28 @@ def sentiment_language_mix(logs: DataFrame) -> DataFrame:
     d = dedupe_logs(logs, ["log_id", "brand", "lang", "sentiment_score", "ingested_at"])
     return (d.groupBy(norm_key("brand").alias("brand_key"), "lang")
             .agg(F.count(F.lit(1)).alias("post_count"), F.avg(nan_to_null("sentiment_score")).alias("avg_sentiment")))
+
+
+def category_sentiment_summary(perfumes: DataFrame, logs: DataFrame) -> DataFrame:
+    """Per trend category: social sentiment of the brands behind its products.
+
+    Each brand key's mean sentiment (distinct records, NULL and NaN scores
+    left out) is weighted by the number of its catalogue products in the
+    category. Brands are matched trimmed and lower-cased; brands without a
+    scored post do not count. Both sides are reduced to brand level before
+    the join, so no post meets a product row.
+    """
+    from .market import classify_trend
+
+    products = (classify_trend(perfumes).where(F.col("brand").isNotNull())
+                .groupBy(norm_key("brand").alias("brand_key"), "trend_category")
+                .agg(F.count(F.lit(1)).alias("products")))
+    score = nan_to_null("sentiment_score")
+    brands = (dedupe_logs(logs, ["log_id", "brand", "sentiment_score", "ingested_at"])
+              .where(F.col("brand").isNotNull() & score.isNotNull())
+              .groupBy(norm_key("brand").alias("brand_key"))
+              .agg(F.avg(score).alias("brand_sentiment")))
+    return (products.join(brands, "brand_key")
+            .groupBy("trend_category")
+            .agg(F.count(F.lit(1)).alias("brand_count"), F.sum("products").alias("product_count"),
+                 (F.sum(F.col("products") * F.col("brand_sentiment")) / F.sum("products")).alias("avg_sentiment")))

@@ -130,3 +130,9 @@ def sentiment_language_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per brand: posts and mean sentiment by post language."""
     (logs,) = inputs(spark, data_dir, "sentiment_logs")
     return sentiment.sentiment_language_mix(logs)
+
+
+def category_sentiment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per trend category: product-weighted social sentiment of the brands behind its products."""
+    perfumes, logs = inputs(spark, data_dir, "perfumes", "sentiment_logs")
+    return sentiment.category_sentiment_summary(perfumes, logs)
