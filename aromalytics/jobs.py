@@ -54,6 +54,7 @@ JOBS = {
     "success_batch_scoring": model.success_batch_scoring,
     "success_analysis_export": model.success_analysis_export,
     "regional_keyword_demand": market.regional_keyword_demand,
+    "keyword_category_coverage": market.keyword_category_coverage,
     "brand_platform_share": social.brand_platform_share,
     "sentiment_language_mix": social.sentiment_language_mix,
     "category_sentiment_summary": social.category_sentiment_summary,

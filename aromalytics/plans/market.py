@@ -100,3 +100,9 @@ def regional_keyword_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Search demand and growth per region, from regional keywords ('<term> perfume <region>')."""
     (trends,) = inputs(spark, data_dir, "trend_features")
     return market.regional_keyword_demand(trends)
+
+
+def keyword_category_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per search keyword: demand and how many catalogue products mention it (demand without supply)."""
+    perfumes, trends = inputs(spark, data_dir, "perfumes", "trend_features")
+    return keywords.keyword_category_coverage(perfumes, trends)

@@ -104,3 +104,15 @@ def test_spread_small_input_only_touches_narrow_batch_inputs(spark, tmp_path):
     spark.range(5).write.parquet(path)
     stream = spark.readStream.schema("id bigint").parquet(path)
     assert spread_small_input(stream) is stream
+
+
+def test_keyword_coverage_counts_substring_mentions(spark):
+    from aromalytics.operators.keywords import keyword_category_coverage
+
+    p = spark.createDataFrame([(1, "Cloud Rose", "oud, rose"), (2, None, "Rose"), (3, "Amber", None), (4, "x", "y")],
+                              "product_id bigint, perfume_name string, main_accords string")
+    t = spark.createDataFrame([("oud", 0.5), (" OUD ", float("nan")), ("rose", 0.2), ("cloud rose", 0.9),
+                               ("saffron", 0.7), ("   ", 0.1)], "keyword_term string, mean_demand double")
+    got = {r.keyword_key: tuple(r)[1:] for r in keyword_category_coverage(p, t).collect()}
+    assert got == {"oud": (2, 0.5, 1, 1, 1), "rose": (1, 0.2, 2, 1, 2), "cloud rose": (1, 0.9, 1, 1, 0),
+                   "saffron": (1, 0.7, 0, 0, 0)}

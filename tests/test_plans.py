@@ -1,4 +1,5 @@
-"""Physical plan shape of every job: Python runs only where HTML or a summary sketch needs it,
+"""Physical plan shape of every job: Python runs only where HTML, a summary sketch or
+multi-keyword matching needs it,
 windows are always partitioned, and scans read only the columns a job uses."""
 
 from __future__ import annotations
@@ -13,7 +14,8 @@ from aromalytics.jobs import JOBS
 from conftest import data_dir
 
 PYTHON_NODES = ("ArrowEvalPython", "BatchEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonMapInArrow")
-PYTHON_ALLOWED = {"page_rating_extract", "page_layout_breakage", "mention_heavy_hitters_approx"}
+PYTHON_ALLOWED = {"page_rating_extract", "page_layout_breakage", "mention_heavy_hitters_approx",
+                  "keyword_category_coverage"}
 
 
 def plan_text(df) -> str:
