@@ -48,7 +48,10 @@ def _match_keywords(keys_broadcast):
                     out_keys.append(key)
                     in_name.append(key in found_name)
                     in_accords.append(key in found_accords)
-            yield pd.DataFrame({"keyword_key": out_keys, "in_name": in_name, "in_accords": in_accords})
+            if out_keys:
+                yield pd.DataFrame({"keyword_key": pd.Series(out_keys, dtype=object),
+                                    "in_name": pd.Series(in_name, dtype=bool),
+                                    "in_accords": pd.Series(in_accords, dtype=bool)})
 
     return match
 
