@@ -148,26 +148,31 @@ def train_scorer(features: list[np.ndarray], labels: np.ndarray, epochs: int = 3
     """Weights of a logistic scorer by feature, trained by follow-the-regularised-leader.
 
     The L1 term leaves only features with steady evidence, so that rare words of long
-    texts don't add up to noise. The intercept has key -1.
+    texts don't add up to noise; features of fewer than three documents are left out from
+    the start. The intercept has key -1.
     """
-    z, n = np.zeros(HASH_BUCKETS + 1), np.zeros(HASH_BUCKETS + 1)
+    if not features:
+        return {-1: -1.0}
+    kinds, counts = np.unique(np.concatenate(features), return_counts=True)
+    kinds = kinds[counts >= 3]
+    last = len(kinds)
+    rows = [np.append(np.searchsorted(kinds, f[np.isin(f, kinds, assume_unique=True)]), last) for f in features]
+    z, n = np.zeros(last + 1), np.zeros(last + 1)
 
-    def weights(at):
-        size = np.maximum(np.abs(z[at]) - l1, 0)
-        return -np.sign(z[at]) * size / ((1 + np.sqrt(n[at])) / 0.2 + 0.1)
+    def weights(z, root):
+        return -np.sign(z) * np.maximum(np.abs(z) - l1, 0) / ((1 + root) / 0.2 + 0.1)
 
     order = np.random.default_rng(7)
     for _ in range(epochs):
-        for i in order.permutation(len(features)):
-            at = np.append(features[i], HASH_BUCKETS)
-            w = weights(at)
-            error = 1 / (1 + math.exp(-max(-30.0, min(30.0, w.sum())))) - labels[i]
-            grown = n[at] + error * error
-            z[at] += error - (np.sqrt(grown) - np.sqrt(n[at])) / 0.2 * w
-            n[at] = grown
-    every = np.arange(HASH_BUCKETS + 1)
-    w = weights(every)
-    return {(-1 if i == HASH_BUCKETS else i): float(w[i]) for i in np.flatnonzero(w).tolist()}
+        for i in order.permutation(len(rows)).tolist():
+            at = rows[i]
+            seen, root = n[at], np.sqrt(n[at])
+            w = weights(z[at], root)
+            error = 1 / (1 + math.exp(-max(-30.0, min(30.0, float(w.sum()))))) - labels[i]
+            n[at] = seen + error * error
+            z[at] += error - (np.sqrt(n[at]) - root) / 0.2 * w
+    w = weights(z, np.sqrt(n))
+    return {(-1 if i == last else int(kinds[i])): float(w[i]) for i in np.flatnonzero(w).tolist()}
 
 
 def fit_quality(documents: DataFrame, labels: DataFrame | None = None,

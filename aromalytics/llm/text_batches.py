@@ -37,7 +37,7 @@ def map_texts(documents: DataFrame, make: Callable[[], Callable[[str], tuple]],
     ``make`` is called once a task and returns the function of one text (a NULL text
     is passed as the empty string). No shuffle takes place.
     """
-    source = documents.select(*keep, F.coalesce(F.col("text"), F.lit("")).alias("text"))
+    source = documents.select(*keep, F.coalesce(F.col("text"), F.lit("")).alias("whole_text"))
     schema = T.StructType([*source.schema.fields[:-1], *added.fields])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
