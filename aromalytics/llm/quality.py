@@ -38,26 +38,37 @@ LABELLED_DOCUMENTS = 10_000
 TELLING_WORDS = 2_000
 
 
-def measures(words: list[str]) -> dict[str, float]:
-    """Shares between 0 and 1 that describe the words of a text."""
-    n = max(len(words), 1)
-    kinds = Counter(words)
-    marks = sum(c for w, c in kinds.items() if len(w) > 2 and not w[-1].isalnum() and w[-1] == w[-2])
-    return {
-        "distinct": len(kinds) / n,
-        "commonest": max(kinds.values(), default=0) / n,
-        "repeated": sum(map(str.__eq__, words, words[1:])) / n,
-        "marked": marks / n,
-        "capitals": sum(c for w, c in kinds.items() if len(w) > 1 and w.isupper()) / n,
-        "bare": sum(c for w, c in kinds.items() if not any(map(str.isalnum, w))) / n,
-        "noisy": sum(c for w, c in kinds.items() if NOISE.search(w)) / n,
-        "shouted": sum(c for w, c in kinds.items() if w.endswith("!")) / n,
-    }
-
-
-def abuse(words: list[str], lexicon: frozenset[str]) -> int:
-    """Distinct words of a text that are in ``lexicon``."""
-    return len({w.strip(EDGE_MARKS).lower() for w in words} & lexicon)
+# What a single word can show, each with the bit that stands for it.
+SIGNS = {
+    "marked": lambda w: len(w) > 2 and not w[-1].isalnum() and w[-1] == w[-2],
+    "capitals": lambda w: len(w) > 1 and w.isupper(),
+    "bare": lambda w: not any(map(str.isalnum, w)),
+    "noisy": lambda w: NOISE.search(w) is not None,
+    "shouted": lambda w: w.endswith("!"),
+}
+ABUSIVE = 1 << len(SIGNS)
+
+
+class TextReader:
+    """Measures texts word by word; what a word shows is worked out once."""
+
+    def __init__(self, lexicon: frozenset[str] = INSULTS):
+        self.signs = BoundedMemo(lambda w: sum(bool(shows(w)) << i for i, shows in enumerate(SIGNS.values()))
+                                 + ABUSIVE * (w.strip(EDGE_MARKS).lower() in lexicon), 200_000)
+
+    def read(self, text: str) -> tuple[set[str], int, dict[str, float], int]:
+        """Distinct words, number of words, shares between 0 and 1 that describe them, and distinct abusive words."""
+        words = text.split()
+        n, kinds = max(len(words), 1), Counter(words)
+        signs = Counter(map(self.signs.__getitem__, words))
+        m = {name: sum(c for bits, c in signs.items() if bits >> i & 1) / n for i, name in enumerate(SIGNS)}
+        m["distinct"] = len(kinds) / n
+        m["commonest"] = max(kinds.values(), default=0) / n
+        m["repeated"] = sum(map(str.__eq__, words, words[1:])) / n
+        abusive = 0
+        if any(bits & ABUSIVE for bits in signs):
+            abusive = len({w.strip(EDGE_MARKS).lower() for w in kinds if self.signs[w] & ABUSIVE})
+        return set(kinds), len(words), m, abusive
 
 
 # Each labeller sees the number of words, their measures and the abusive words found.
@@ -76,10 +87,9 @@ LABELLERS = {
 }
 
 
-def votes(words: list[str], m: dict[str, float], lexicon: frozenset[str]) -> int:
+def votes(n: int, m: dict[str, float], abusive: int) -> int:
     """The labellers' votes as bits."""
-    bad = abuse(words, lexicon)
-    return sum(bool(says(len(words), m, bad)) << i for i, says in enumerate(LABELLERS.values()))
+    return sum(bool(says(n, m, abusive)) << i for i, says in enumerate(LABELLERS.values()))
 
 
 def telling_words(documents: DataFrame, labels: DataFrame, labelled_documents: int = LABELLED_DOCUMENTS) -> frozenset[str]:
@@ -136,12 +146,11 @@ def word_features(word: str) -> tuple[int, ...]:
                  for x in (f"word {letters.lower()}", f"marks {marks[:12]}"))
 
 
-def text_features(words: list[str], m: dict[str, float], known: dict[str, tuple[int, ...]]) -> list[int]:
+def text_features(words: set[str], m: dict[str, float], known: dict[str, tuple[int, ...]]) -> set[int]:
     """Distinct hashed features of a text: those of its words, and its measures by size."""
-    found = {f for w in set(words) for f in known[w]}
-    found.update(zlib.crc32(f"{name} {sum(value > e for e in EDGES)}".encode()) % HASH_BUCKETS
-                 for name, value in m.items())
-    return sorted(found)
+    found = {zlib.crc32(f"{name} {sum(value > e for e in EDGES)}".encode()) % HASH_BUCKETS for name, value in m.items()}
+    found.update(*map(known.__getitem__, words))
+    return found
 
 
 def train_scorer(features: list[np.ndarray], labels: np.ndarray, epochs: int = 3, l1: float = 2.0) -> dict[int, float]:
@@ -186,10 +195,8 @@ def fit_quality(documents: DataFrame, labels: DataFrame | None = None,
     lexicon = INSULTS | (telling_words(documents, labels) if labels is not None else frozenset())
 
     def count_votes():
-        def of_text(text):
-            words = text.split()
-            return (votes(words, measures(words), lexicon),)
-        return of_text
+        reader = TextReader(lexicon)
+        return lambda text: (votes(*reader.read(text)[1:]),)
 
     pattern = T.StructType().add("votes", T.IntegerType())
     counts = {r["votes"]: r["count"] for r in map_texts(documents, count_votes, pattern).groupBy("votes").count().collect()}
@@ -198,12 +205,11 @@ def fit_quality(documents: DataFrame, labels: DataFrame | None = None,
     sample = documents.where(F.pmod(F.xxhash64(F.lit("quality"), "doc_id"), F.lit(1 << 20)) < int(share * (1 << 20)))
 
     def features():
-        known = BoundedMemo(word_features, 100_000)
+        reader, known = TextReader(lexicon), BoundedMemo(word_features, 100_000)
 
         def of_text(text):
-            words = text.split()
-            m = measures(words)
-            return votes(words, m, lexicon), np.array(text_features(words, m, known), dtype="<i4").tobytes()
+            words, n, m, abusive = reader.read(text)
+            return votes(n, m, abusive), np.array(sorted(text_features(words, m, known)), dtype="<i4").tobytes()
         return of_text
 
     rows = (map_texts(sample, features, T.StructType().add("votes", T.IntegerType()).add("features", T.BinaryType()))
@@ -218,12 +224,12 @@ def score_quality(documents: DataFrame, weights: dict[int, float], keep: tuple[s
     A NULL or empty text is scored as a text without words. Repeated rows score alike.
     """
     def make():
-        known = BoundedMemo(word_features, 100_000)
-        weight, start = weights.get, weights.get(-1, 0.0)
+        reader, known = TextReader(), BoundedMemo(word_features, 200_000)
+        weighted, start = weights.keys() - {-1}, weights.get(-1, 0.0)
 
         def of_text(text):
-            words = text.split()
-            total = start + sum(weight(f, 0.0) for f in text_features(words, measures(words), known))
+            words, _, m, _ = reader.read(text)
+            total = start + sum(map(weights.__getitem__, sorted(text_features(words, m, known) & weighted)))
             return (1 / (1 + math.exp(-max(-30.0, min(30.0, total)))),)
         return of_text
 
