@@ -53,8 +53,14 @@ class TextReader:
     """Measures texts word by word; what a word shows is worked out once."""
 
     def __init__(self, lexicon: frozenset[str] = INSULTS):
-        self.signs = BoundedMemo(lambda w: sum(bool(shows(w)) << i for i, shows in enumerate(SIGNS.values()))
-                                 + ABUSIVE * (w.strip(EDGE_MARKS).lower() in lexicon), 200_000)
+        self.lexicon = lexicon
+        self.signs = BoundedMemo(self.signs_of, 200_000)
+
+    def signs_of(self, word: str) -> int:
+        abusive = ABUSIVE * (word.strip(EDGE_MARKS).lower() in self.lexicon)
+        if word.islower() and word.isalpha():  # plain words show nothing else
+            return abusive
+        return sum(bool(shows(word)) << i for i, shows in enumerate(SIGNS.values())) + abusive
 
     def read(self, text: str) -> tuple[set[str], int, dict[str, float], int]:
         """Distinct words, number of words, shares between 0 and 1 that describe them, and distinct abusive words."""
@@ -140,8 +146,9 @@ def posteriors(counts: dict[int, int], labellers: int = len(LABELLERS), rounds:
 
 def word_features(word: str) -> tuple[int, ...]:
     """Hashed features of one word: its letters, and the marks around them."""
-    letters = "".join(LETTERS.findall(word))
-    marks = LETTERS.sub("A" if len(letters) > 1 and letters.isupper() else "a", word)
+    letters = word if word.isalpha() else "".join(LETTERS.findall(word))
+    shape = "A" if len(letters) > 1 and letters.isupper() else "a"
+    marks = shape if letters is word else LETTERS.sub(shape, word)
     return tuple(zlib.crc32(x.encode("utf-8", "surrogatepass")) % HASH_BUCKETS
                  for x in (f"word {letters.lower()}", f"marks {marks[:12]}"))
 
