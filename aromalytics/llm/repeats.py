@@ -22,9 +22,12 @@ from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .tables import shared_copy
+
 LENGTH = 50
 GRAM = 20
 #: Bytes that a string of LENGTH around an anchor can reach beyond it, on either side.
@@ -72,6 +75,12 @@ def anchors(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return at, h[at]
 
 
+def packed(values: np.ndarray) -> bytes:
+    """Compressed bytes of an array, those of equal weight side by side."""
+    plain = values if values.ndim == 2 else values.view(np.uint8).reshape(len(values), -1).T
+    return zstandard.compress(np.ascontiguousarray(plain).tobytes(), 1)
+
+
 def dealt(hashes: np.ndarray, columns: list[np.ndarray], deals: int) -> Iterator[pa.RecordBatch]:
     """One row for each deal that has anchors: its number and its part of every column, as bytes."""
     deal = (hashes >> np.uint64(20)) % np.uint64(deals)
@@ -81,13 +90,15 @@ def dealt(hashes: np.ndarray, columns: list[np.ndarray], deals: int) -> Iterator
     parts = [c[order] for c in columns]
     yield pa.RecordBatch.from_arrays(
         [pa.array(numbers.astype(np.int32))]
-        + [pa.array([p[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary()) for p in parts],
+        + [pa.array([packed(p[a:b]) for a, b in zip(cuts, cuts[1:])], pa.binary()) for p in parts],
         names=["deal", *(f"c{i}" for i in range(len(parts)))])
 
 
 def gathered(table: pa.Table, column: str, kind: str) -> np.ndarray:
-    """A column of byte strings as one array."""
-    return np.frombuffer(b"".join(table.column(column).to_pylist()), kind)
+    """A column of packed numbers as one array."""
+    size = np.dtype(kind).itemsize
+    parts = (np.frombuffer(zstandard.decompress(x), np.uint8).reshape(size, -1).T for x in table.column(column).to_pylist())
+    return np.concatenate([np.ascontiguousarray(p).view(kind).ravel() for p in parts])
 
 
 def as_bytes(text: str | None) -> np.ndarray:
@@ -176,6 +187,22 @@ def prefix_intervals(common: list[int], least: int) -> Iterator[tuple[int, int,
             stack.append((depth, first))
 
 
+def recurring(rows: np.ndarray, least: int) -> np.ndarray:
+    """(offset, row) table of the strings of ``least`` bytes whose hash occurs more than once."""
+    n, width = rows.shape
+    powers, inverse = np.ones(width, np.uint64), np.ones(width, np.uint64)
+    powers[1:], inverse[1:] = M1, np.uint64(pow(int(M1), -1, 1 << 64))
+    powers, inverse = np.cumprod(powers), np.cumprod(inverse)
+    sums = np.zeros((width + 1, n), np.uint64)
+    np.cumsum(rows.T * powers[:, None], axis=0, out=sums[1:])
+    hashes = ((sums[least:] - sums[:width - least + 1]) * inverse[:width - least + 1, None]).ravel()
+    order = np.argsort(hashes)
+    same = hashes[order[1:]] == hashes[order[:-1]]
+    out = np.zeros(len(hashes), bool)
+    out[order[1:][same]] = out[order[:-1][same]] = True
+    return out.reshape(-1, n)
+
+
 def maximal_repeats(rows: np.ndarray, least: int = LENGTH) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """(repeat, row, offset, length) of every occurrence of every maximal repeat among ``rows``.
 
@@ -184,13 +211,11 @@ def maximal_repeats(rows: np.ndarray, least: int = LENGTH) -> tuple[np.ndarray,
     byte after them. Strings that occur in one row only once are no repeats.
     """
     n, width = rows.shape
-    offsets = width - least + 1
-    suffixes = np.zeros((offsets, n, width), np.uint8)
-    for o in range(offsets):
-        suffixes[o, :, :width - o] = rows[:, o:]
-    row, offset = np.tile(np.arange(n), offsets), np.repeat(np.arange(offsets), n)
-    full = (rows[row, offset] > 0) & (rows[row, offset + least - 1] > 0)
-    suffixes, row, offset = suffixes.reshape(-1, width)[full], row[full], offset[full]
+    # suffixes whose first bytes occur once only are in no interval and are not sorted
+    offset, row = np.nonzero(recurring(rows, least) & (rows[:, :width - least + 1] > 0).T & (rows[:, least - 1:] > 0).T)
+    padded = np.zeros((n, 2 * width - least), np.uint8)
+    padded[:, :width] = rows
+    suffixes = np.lib.stride_tricks.sliding_window_view(padded, width, axis=1)[row, offset]
     order = np.argsort(np.ascontiguousarray(suffixes).view(f"S{width}").ravel())
     suffixes, row, offset = suffixes[order], row[order], offset[order]
     same = (suffixes[1:] == suffixes[:-1]) & (suffixes[1:] > 0)
@@ -210,7 +235,7 @@ def maximal_repeats(rows: np.ndarray, least: int = LENGTH) -> tuple[np.ndarray,
 def later_copies(table: pa.Table) -> pa.Table:
     """(doc_id, start, end) of repeated bytes in one deal whose repeat also has a smaller document."""
     docs, at = gathered(table, "c0", "<i8"), gathered(table, "c1", "<i4").astype(np.int64)
-    around = gathered(table, "c2", "u1").reshape(-1, WIDTH)
+    around = np.frombuffer(b"".join(map(zstandard.decompress, table.column("c2").to_pylist())), np.uint8).reshape(-1, WIDTH)
     # equal surroundings are one row of the suffix array, owned by their smallest document
     _, one, kind = np.unique(np.ascontiguousarray(around).view(f"V{WIDTH}").ravel(), return_index=True, return_inverse=True)
     rows = around[one]
@@ -266,6 +291,18 @@ def repeated_spans(documents: DataFrame) -> DataFrame:
             .groupBy("deal").applyInArrow(later_copies, "doc_id bigint, start int, end int"))
 
 
+def whole_copies(documents: DataFrame) -> DataFrame:
+    """doc_id of documents whose whole text, of LENGTH bytes or more, stands in a smaller doc_id.
+
+    They go entirely, whatever else repeats, and need no search.
+    """
+    digests = documents.where(F.octet_length("text") >= LENGTH).select("doc_id", F.sha2("text", 256).alias("digest"))
+    # written before it is joined, so that Spark can split a text with very many copies
+    first = shared_copy(digests.groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("n"))
+                        .where("n > 1").select("digest", "first"), "copied-texts")
+    return shared_copy(digests.join(first, "digest").where("doc_id > first").select("doc_id"), "copies")
+
+
 def remove_repeats(documents: DataFrame) -> DataFrame:
     """Per document: doc_id, n_bytes, n_removed, n_spans and kept_sha256, without repeated passages.
 
@@ -273,8 +310,9 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     removed, all of them judged on the input. A NULL text counts as empty; an empty table
     gives no rows; other columns are ignored. Documents must have distinct ids.
     """
-    texts = documents.select("doc_id", "text")
-    spans = repeated_spans(documents).groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    copies = whole_copies(documents)
+    texts = documents.select("doc_id", "text").join(copies, "doc_id", "left_anti")
+    spans = repeated_spans(texts).groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -293,5 +331,10 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
                 [batch.column(0), *(pa.array(c, pa.int64()) for c in columns[:3]), pa.array(columns[3], pa.string())],
                 names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"])
 
-    return (texts.join(spans, "doc_id", "left").select("doc_id", "text", "spans")
-            .mapInArrow(run, "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string"))
+    cut = (texts.join(spans, "doc_id", "left").select("doc_id", "text", "spans")
+           .mapInArrow(run, "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string"))
+    size = F.octet_length("text").cast("bigint")
+    gone = documents.select("doc_id", "text").join(copies, "doc_id", "left_semi").select(
+        "doc_id", size.alias("n_bytes"), size.alias("n_removed"), F.lit(1).cast("bigint").alias("n_spans"),
+        F.lit(sha256(b"").hexdigest()).alias("kept_sha256"))
+    return cut.unionAll(gone)
