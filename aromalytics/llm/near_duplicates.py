@@ -9,7 +9,10 @@ are compared on their full sets.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,8 +25,12 @@ from .text_batches import BoundedMemo, map_texts
 WORDS = 5
 # At a similarity of 0.75 a pair misses all bands with probability (1 - 0.75^4)^40, about 2e-7.
 BANDS, ROWS = 40, 4
-SHIFTS = (np.arange(BANDS * ROWS, dtype=np.uint32) * np.uint32(0x9E3779B1))[:, None]
+# Long signatures tell close pairs from nearly close ones: five standard deviations below 0.75 is 0.68.
+LONG, SHORT = 1024, 256
+SHIFTS = (np.arange(LONG, dtype=np.uint32) * np.uint32(0x9E3779B1))[:, None]
 CHUNK = 2048
+# Documents of a bucket that are compared with one another at a time.
+BLOCK = 1024
 LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xFF51AFD7ED558CCD],
                dtype=np.uint64)
@@ -51,14 +58,14 @@ def shingle_set(text: str, word_hash: dict[bytes, int]) -> np.ndarray:
     return np.unique(mixed)
 
 
-def signature(shingles: np.ndarray) -> np.ndarray:
-    """Circulant MinHash signature: BANDS * ROWS coordinates of 32 bits."""
+def signature(shingles: np.ndarray, length: int = BANDS * ROWS) -> np.ndarray:
+    """Circulant MinHash signature: ``length`` coordinates of 32 bits."""
     places = (shingles >> np.uint64(32)).astype(np.uint32)
     places ^= places >> np.uint32(16)
     places *= np.uint32(0x7FEB352D)
-    least = np.full(len(SHIFTS), 0xFFFFFFFF, np.uint32)
+    least = np.full(length, 0xFFFFFFFF, np.uint32)
     for at in range(0, len(places), CHUNK):
-        ranks = places[at:at + CHUNK] + SHIFTS
+        ranks = places[at:at + CHUNK] + SHIFTS[:length]
         ranks *= np.uint32(0x846CA68B)
         ranks ^= ranks >> np.uint32(15)
         ranks *= np.uint32(0xC2B2AE35)
@@ -104,6 +111,46 @@ def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .where(100 * F.col("shared") >= percent * (F.col("total") - F.col("shared"))).select("a", "b"))
 
 
+def long_signatures(sets: DataFrame) -> DataFrame:
+    """(doc_id, signature): 8 bits of each of LONG coordinates."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            long = [(signature(s.values.to_numpy().view(np.uint64), LONG) >> np.uint32(24)).astype(np.uint8).tobytes()
+                    for s in batch.column(1)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(long, pa.binary())], names=["doc_id", "signature"])
+
+    return sets.select("doc_id", "shingles").mapInArrow(run, "doc_id bigint, signature binary")
+
+
+def close_pairs(percent: int):
+    """Pairs (a, b) of one deal whose components differ and whose long signatures nearly reach ``percent``."""
+    share = percent / 100
+    floor = lambda n: n * share - 5 * (n * share * (1 - share)) ** 0.5
+
+    def run(table: pa.Table) -> pa.Table:
+        bucket, low, high, own, ids, component, size = (
+            table.column(c).to_numpy() for c in ("band", "low", "high", "own", "doc_id", "component", "n_shingles"))
+        signatures = np.frombuffer(b"".join(table.column("signature").to_pylist()), np.uint8).reshape(-1, LONG)
+        order = np.lexsort((high, low, bucket))
+        key = np.stack([bucket, low, high])[:, order]
+        starts = np.flatnonzero(np.append(True, (key[:, 1:] != key[:, :-1]).any(0)))
+        found = []
+        for rows in np.split(order, starts[1:]):
+            first, second = rows[own[rows] == low[rows]], rows[own[rows] == high[rows]]
+            for a in first.tolist():
+                b = second[(component[second] != component[a])
+                           & (np.maximum(size[second], size[a]) * share <= np.minimum(size[second], size[a]))]
+                if low[a] == high[a]:
+                    b = b[ids[b] > ids[a]]
+                for width in (SHORT, LONG):
+                    b = b[(signatures[b, :width] == signatures[a, :width]).sum(1) >= floor(width)]
+                found.append((np.full(len(b), ids[a]), ids[b]))
+        a, b = (np.concatenate(c) for c in zip(*found)) if found else (np.empty(0, np.int64),) * 2
+        return pa.table({"a": np.minimum(a, b), "b": np.maximum(a, b)})
+
+    return run
+
+
 def components(links: DataFrame) -> DataFrame:
     """(doc_id, component): the smallest document id that each linked document reaches."""
     ends = links.select(F.col("a").alias("product_id"), F.col("a").alias("link_key")).unionAll(
@@ -118,8 +165,8 @@ def near_duplicates(documents: DataFrame, percent: int = 75) -> DataFrame:
     Documents are linked if 100 * intersection >= ``percent`` * union of their shingle sets.
     Equal sets are one node from the start. In every bucket each document is first compared
     with the bucket's smallest id only, which joins groups of copies of any size by as many
-    comparisons as they have members. Buckets that then still hold several components are
-    searched for every remaining pair between them, so that no link of a bucket is lost.
+    comparisons as they have members. In buckets that then still hold several components, long
+    signatures pick the pairs between them that may be links, so that none of a bucket is lost.
     A NULL or empty text has no shingles and no links; an empty table gives no rows; other
     columns are ignored.
     """
@@ -140,13 +187,18 @@ def near_duplicates(documents: DataFrame, percent: int = 75) -> DataFrame:
     labelled = shared_copy(shared.join(components(links), "doc_id", "left")
                            .select("band", "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component")),
                            "labelled-members")
-    mixed = shared_copy(labelled.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-                        .where("low < high").select("band"), "mixed-buckets")
+    blocks = F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks")
+    mixed = shared_copy(labelled.groupBy("band").agg(F.min("component").alias("least"), F.max("component").alias("most"), blocks)
+                        .where("least < most").select("band", "blocks"), "mixed-buckets")
     left = shared_copy(labelled.join(mixed, "band"), "mixed-members")
-    a, b = left.alias("a"), left.alias("b")
-    sizes = F.greatest("a.n_shingles", "b.n_shingles") * percent <= F.least("a.n_shingles", "b.n_shingles") * 100
-    rest = (a.join(b, (F.col("a.band") == F.col("b.band")) & (F.col("a.component") < F.col("b.component")) & sizes)
-            .select(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b")).distinct())
+    long = shared_copy(long_signatures(sets.join(left.select("doc_id").distinct(), "doc_id", "left_semi")), "signatures")
+    # every block of a bucket meets every other one, so that no bucket is too large for a task
+    deals = 8 * int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rest = (left.withColumn("own", F.pmod(F.xxhash64("doc_id"), "blocks").cast("int"))
+            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+            .withColumn("low", F.least("own", "other")).withColumn("high", F.greatest("own", "other"))
+            .withColumn("deal", F.pmod(F.xxhash64("band", "low", "high"), F.lit(deals)).cast("int"))
+            .join(long, "doc_id").groupBy("deal").applyInArrow(close_pairs(percent), "a bigint, b bigint").distinct())
     links = links.unionAll(verified(rest, sets, percent))
 
     final = nodes.select("set_id", "doc_id").join(components(shared_copy(links, "all-links")), "doc_id", "left").select(
