@@ -9,8 +9,6 @@ are compared on their full sets.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -111,15 +109,13 @@ def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .where(100 * F.col("shared") >= percent * (F.col("total") - F.col("shared"))).select("a", "b"))
 
 
-def long_signatures(sets: DataFrame) -> DataFrame:
+def long_signatures(documents: DataFrame) -> DataFrame:
     """(doc_id, signature): 8 bits of each of LONG coordinates."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            long = [(signature(s.values.to_numpy().view(np.uint64), LONG) >> np.uint32(24)).astype(np.uint8).tobytes()
-                    for s in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(long, pa.binary())], names=["doc_id", "signature"])
+    def make():
+        word_hash = BoundedMemo(xxhash.xxh3_64_intdigest)
+        return lambda text: ((signature(shingle_set(text, word_hash), LONG) >> np.uint32(24)).astype(np.uint8).tobytes(),)
 
-    return sets.select("doc_id", "shingles").mapInArrow(run, "doc_id bigint, signature binary")
+    return map_texts(documents, make, T.StructType().add("signature", T.BinaryType()))
 
 
 def close_pairs(percent: int):
@@ -191,7 +187,8 @@ def near_duplicates(documents: DataFrame, percent: int = 75) -> DataFrame:
     mixed = shared_copy(labelled.groupBy("band").agg(F.min("component").alias("least"), F.max("component").alias("most"), blocks)
                         .where("least < most").select("band", "blocks"), "mixed-buckets")
     left = shared_copy(labelled.join(mixed, "band"), "mixed-members")
-    long = shared_copy(long_signatures(sets.join(left.select("doc_id").distinct(), "doc_id", "left_semi")), "signatures")
+    long = shared_copy(long_signatures(documents.select("doc_id", "text").join(
+        shared_copy(left.select("doc_id").distinct(), "unsettled"), "doc_id")), "signatures")
     # every block of a bucket meets every other one, so that no bucket is too large for a task
     deals = 8 * int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     rest = (left.withColumn("own", F.pmod(F.xxhash64("doc_id"), "blocks").cast("int"))
