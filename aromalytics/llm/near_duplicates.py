@@ -23,12 +23,10 @@ from .text_batches import BoundedMemo, map_texts
 WORDS = 5
 # At a similarity of 0.75 a pair misses all bands with probability (1 - 0.75^4)^40, about 2e-7.
 BANDS, ROWS = 40, 4
-# Long signatures tell close pairs from nearly close ones: five standard deviations below 0.75 is 0.68.
-LONG, SHORT = 1024, 256
-SHIFTS = (np.arange(LONG, dtype=np.uint32) * np.uint32(0x9E3779B1))[:, None]
+SHIFTS = (np.arange(BANDS * ROWS, dtype=np.uint32) * np.uint32(0x9E3779B1))[:, None]
 CHUNK = 2048
 # Documents of a bucket that are compared with one another at a time.
-BLOCK = 1024
+BLOCK = 512
 LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xFF51AFD7ED558CCD],
                dtype=np.uint64)
@@ -56,14 +54,14 @@ def shingle_set(text: str, word_hash: dict[bytes, int]) -> np.ndarray:
     return np.unique(mixed)
 
 
-def signature(shingles: np.ndarray, length: int = BANDS * ROWS) -> np.ndarray:
-    """Circulant MinHash signature: ``length`` coordinates of 32 bits."""
+def signature(shingles: np.ndarray) -> np.ndarray:
+    """Circulant MinHash signature: BANDS * ROWS coordinates of 32 bits."""
     places = (shingles >> np.uint64(32)).astype(np.uint32)
     places ^= places >> np.uint32(16)
     places *= np.uint32(0x7FEB352D)
-    least = np.full(length, 0xFFFFFFFF, np.uint32)
+    least = np.full(len(SHIFTS), 0xFFFFFFFF, np.uint32)
     for at in range(0, len(places), CHUNK):
-        ranks = places[at:at + CHUNK] + SHIFTS[:length]
+        ranks = places[at:at + CHUNK] + SHIFTS
         ranks *= np.uint32(0x846CA68B)
         ranks ^= ranks >> np.uint32(15)
         ranks *= np.uint32(0xC2B2AE35)
@@ -109,40 +107,52 @@ def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .where(100 * F.col("shared") >= percent * (F.col("total") - F.col("shared"))).select("a", "b"))
 
 
-def long_signatures(documents: DataFrame) -> DataFrame:
-    """(doc_id, signature): 8 bits of each of LONG coordinates."""
+def short_sets(documents: DataFrame) -> DataFrame:
+    """(doc_id, hashes): the shingle set of every document by 32-bit hashes, as bytes."""
     def make():
         word_hash = BoundedMemo(xxhash.xxh3_64_intdigest)
-        return lambda text: ((signature(shingle_set(text, word_hash), LONG) >> np.uint32(24)).astype(np.uint8).tobytes(),)
-
-    return map_texts(documents, make, T.StructType().add("signature", T.BinaryType()))
-
-
-def close_pairs(percent: int):
-    """Pairs (a, b) of one deal whose components differ and whose long signatures nearly reach ``percent``."""
-    share = percent / 100
-    floor = lambda n: n * share - 5 * (n * share * (1 - share)) ** 0.5
-
+        return lambda text: (np.unique((shingle_set(text, word_hash) >> np.uint64(32)).astype("<u4")).tobytes(),)
+
+    return map_texts(documents, make, T.StructType().add("hashes", T.BinaryType()))
+
+
+def shared_counts(sets: list[np.ndarray]) -> np.ndarray:
+    """How many members every two of ``sets`` share, as products of 0-1 matrices of bounded width."""
+    row = np.repeat(np.arange(len(sets)), [len(x) for x in sets])
+    _, column, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    useful = times[column] > 1
+    row, column = row[useful], (np.cumsum(times > 1) - 1)[column[useful]]
+    order = np.argsort(column, kind="stable")
+    row, column = row[order], column[order]
+    shared = np.zeros((len(sets), len(sets)), np.float32)
+    for start in range(0, int(column[-1]) + 1 if len(column) else 0, CHUNK):
+        part = slice(*np.searchsorted(column, (start, start + CHUNK)))
+        ones = np.zeros((len(sets), CHUNK), np.float32)
+        ones[row[part], column[part] - start] = 1
+        shared += ones @ ones.T
+    return shared
+
+
+def linked_pairs(percent: int):
+    """Pairs (a, b) of one deal that lie in different components and reach ``percent``."""
     def run(table: pa.Table) -> pa.Table:
-        bucket, low, high, own, ids, component, size = (
-            table.column(c).to_numpy() for c in ("band", "low", "high", "own", "doc_id", "component", "n_shingles"))
-        signatures = np.frombuffer(b"".join(table.column("signature").to_pylist()), np.uint8).reshape(-1, LONG)
+        bucket, low, high, own, ids, component = (
+            table.column(c).to_numpy() for c in ("band", "low", "high", "own", "doc_id", "component"))
+        hashes = [np.frombuffer(x.as_py(), "<u4") for x in table.column("hashes")]
         order = np.lexsort((high, low, bucket))
         key = np.stack([bucket, low, high])[:, order]
         starts = np.flatnonzero(np.append(True, (key[:, 1:] != key[:, :-1]).any(0)))
-        found = []
+        found = [np.empty((2, 0), np.int64)]
         for rows in np.split(order, starts[1:]):
-            first, second = rows[own[rows] == low[rows]], rows[own[rows] == high[rows]]
-            for a in first.tolist():
-                b = second[(component[second] != component[a])
-                           & (np.maximum(size[second], size[a]) * share <= np.minimum(size[second], size[a]))]
-                if low[a] == high[a]:
-                    b = b[ids[b] > ids[a]]
-                for width in (SHORT, LONG):
-                    b = b[(signatures[b, :width] == signatures[a, :width]).sum(1) >= floor(width)]
-                found.append((np.full(len(b), ids[a]), ids[b]))
-        a, b = (np.concatenate(c) for c in zip(*found)) if found else (np.empty(0, np.int64),) * 2
-        return pa.table({"a": np.minimum(a, b), "b": np.maximum(a, b)})
+            sets = [hashes[i] for i in rows.tolist()]
+            size, shared = np.array([len(x) for x in sets]), shared_counts(sets)
+            linked = 100 * shared >= percent * (size[:, None] + size - shared)
+            linked &= (component[rows][:, None] != component[rows]) & (ids[rows][:, None] < ids[rows])
+            # two blocks of a bucket are compared with each other only, each one with itself elsewhere
+            linked &= (low[rows[0]] == high[rows[0]]) | (own[rows][:, None] != own[rows])
+            found.append(ids[rows[np.array(np.nonzero(linked))]])
+        a, b = np.concatenate(found, axis=1)
+        return pa.table({"a": a, "b": b})
 
     return run
 
@@ -161,8 +171,8 @@ def near_duplicates(documents: DataFrame, percent: int = 75) -> DataFrame:
     Documents are linked if 100 * intersection >= ``percent`` * union of their shingle sets.
     Equal sets are one node from the start. In every bucket each document is first compared
     with the bucket's smallest id only, which joins groups of copies of any size by as many
-    comparisons as they have members. In buckets that then still hold several components, long
-    signatures pick the pairs between them that may be links, so that none of a bucket is lost.
+    comparisons as they have members. Buckets that then still hold several components are
+    searched for links between them by whole blocks, so that no link of a bucket is lost.
     A NULL or empty text has no shingles and no links; an empty table gives no rows; other
     columns are ignored.
     """
@@ -187,15 +197,15 @@ def near_duplicates(documents: DataFrame, percent: int = 75) -> DataFrame:
     mixed = shared_copy(labelled.groupBy("band").agg(F.min("component").alias("least"), F.max("component").alias("most"), blocks)
                         .where("least < most").select("band", "blocks"), "mixed-buckets")
     left = shared_copy(labelled.join(mixed, "band"), "mixed-members")
-    long = shared_copy(long_signatures(documents.select("doc_id", "text").join(
-        shared_copy(left.select("doc_id").distinct(), "unsettled"), "doc_id")), "signatures")
+    short = shared_copy(short_sets(documents.select("doc_id", "text").join(
+        shared_copy(left.select("doc_id").distinct(), "unsettled"), "doc_id")), "short-sets")
     # every block of a bucket meets every other one, so that no bucket is too large for a task
     deals = 8 * int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     rest = (left.withColumn("own", F.pmod(F.xxhash64("doc_id"), "blocks").cast("int"))
             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
             .withColumn("low", F.least("own", "other")).withColumn("high", F.greatest("own", "other"))
             .withColumn("deal", F.pmod(F.xxhash64("band", "low", "high"), F.lit(deals)).cast("int"))
-            .join(long, "doc_id").groupBy("deal").applyInArrow(close_pairs(percent), "a bigint, b bigint").distinct())
+            .join(short, "doc_id").groupBy("deal").applyInArrow(linked_pairs(percent), "a bigint, b bigint").distinct())
     links = links.unionAll(verified(rest, sets, percent))
 
     final = nodes.select("set_id", "doc_id").join(components(shared_copy(links, "all-links")), "doc_id", "left").select(
