@@ -58,15 +58,16 @@ def match_spans(text: Column, pattern: str, kind: int, value_group: int = 0, min
 def labelled_samples(documents: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS) -> DataFrame:
     """Training rows (value, is_random): words of sampled documents against hash-made random strings.
 
-    The sample is the ``sample_documents`` documents with the smallest hash of their id,
-    the same for the same table however it is partitioned.
+    The sample is about ``sample_documents`` documents, chosen by a hash of their id: the same
+    ones however the table is partitioned.
     """
+    share = min(1.0, sample_documents / max(documents.count(), 1))
     sample = (documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-              .orderBy(F.xxhash64("doc_id"), "doc_id", "text").limit(sample_documents))
+              .where(F.pmod(F.xxhash64(F.lit("secrets"), "doc_id"), F.lit(1 << 20)) < math.ceil(share * (1 << 20))))
     words = F.regexp_extract_all("text", F.lit("[A-Za-z]{3,}"), 0)
     identifiers = F.concat(words, F.transform(F.slice(words, 1, 200), lambda w: F.concat(w, F.lit("_"), F.lower(w))))
-    noise = F.sha2(F.concat_ws(":", F.lit("noise"), "doc_id"), 512)
-    randoms = F.array(F.regexp_replace(F.base64(F.unhex(noise)), r"\s", ""), noise)
+    noise = F.transform(F.sequence(F.lit(1), F.lit(16)), lambda i: F.sha2(F.concat_ws(":", i.cast("string"), "doc_id"), 512))
+    randoms = F.transform(noise, lambda n: F.regexp_replace(F.base64(F.unhex(n)), r"\s", ""))
     return (sample.select(F.explode(identifiers).alias("value"), F.lit(False).alias("is_random"))
             .unionByName(sample.select(F.explode(randoms).alias("value"), F.lit(True).alias("is_random"))))
 
