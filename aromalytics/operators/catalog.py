@@ -180,12 +180,13 @@ def catalog_quality_report(perfumes: DataFrame) -> DataFrame:
                               F.when(~missing, text).alias("value")))
     long = perfumes.select(F.explode(F.array(*cells)).alias("cell")).select("cell.*")
     per_value = long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
-    return (per_value.groupBy("column_name")
-            .agg(F.sum("n").alias("row_count"),
-                 F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).alias("missing_count"),
-                 F.count("value").alias("distinct_count"))
-            .select("column_name", F.col("row_count").cast("bigint"), F.col("missing_count").cast("bigint"),
-                    "distinct_count"))
+    counted = (per_value.groupBy("column_name")
+               .agg(F.sum("n").alias("row_count"), F.sum(F.when(F.col("value").isNull(), F.col("n"))).alias("missing_count"),
+                    F.count("value").alias("distinct_count")))
+    # every column has its row, also when the table is empty
+    names = perfumes.sparkSession.range(1).select(F.explode(F.array(*map(F.lit, perfumes.columns))).alias("column_name"))
+    return names.join(counted, "column_name", "left").select(
+        "column_name", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("row_count", "missing_count", "distinct_count")])
 
 
 def brand_name_variants(perfumes: DataFrame) -> DataFrame:

@@ -56,8 +56,9 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     edges = stable_copy(edges)
     labels = stable_copy(nodes.select("product_id", F.col("product_id").alias("label")))
     while True:
-        key_labels = (edges.join(labels, "product_id")
-                      .groupBy("link_key").agg(F.min("label").alias("key_label")))
+        # written out before it is joined, so that Spark can split a key with very many listings
+        key_labels = stable_copy(edges.join(labels, "product_id")
+                                 .groupBy("link_key").agg(F.min("label").alias("key_label")))
         offered = (edges.join(key_labels, "link_key")
                    .groupBy("product_id").agg(F.min("key_label").alias("offered")))
         spread = (labels.join(offered, "product_id", "left")

@@ -2,39 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension we are willing to copy to every executor.
-BROADCAST_MAX_ROWS = 200_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast ``df`` only when it is proven to hold at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows per partition. Beyond the
-    bound the frame is returned as is and the planner falls back to a shuffled
-    (sort-merge) join, with adaptive execution free to switch later.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over the cluster when its scan yields fewer partitions than cores.
-
-    For per-row Python work on a small file with one row group, which would
-    otherwise run in a single task. Inputs that are already wide, and
-    streams, are returned unchanged, so large inputs are never reshuffled.
-    """
-    if df.isStreaming:
-        return df
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < parallelism:
-        return df.repartition(parallelism)
-    return df
-
 
 def desc_nulls_last(c):
     return F.col(c).desc_nulls_last() if isinstance(c, str) else c.desc_nulls_last()

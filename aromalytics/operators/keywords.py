@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import sys
+from functools import reduce
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
@@ -38,6 +39,8 @@ def _match_keywords(keys_broadcast):
         automaton = ahocorasick.Automaton()
         for key in keys_broadcast.value:
             automaton.add_word(key, key)
+        if not len(automaton):
+            return
         automaton.make_automaton()
         for pdf in batches:
             out_keys, in_name, in_accords = [], [], []
@@ -56,13 +59,13 @@ def _match_keywords(keys_broadcast):
     return match
 
 
-def keyword_category_coverage(perfumes: DataFrame, trends: DataFrame, max_keywords: int = 200_000) -> DataFrame:
+def keyword_category_coverage(perfumes: DataFrame, trends: DataFrame, shard_keywords: int = 200_000) -> DataFrame:
     """Per search keyword: its demand and how many catalogue products mention it.
 
     A product mentions a keyword when its lower-cased name or accords contain
-    the keyword (trimmed, lower-cased) as a substring. The keyword list is
-    size-checked and broadcast; each partition scans its products once with an
-    Aho-Corasick automaton, so the work grows with the text, not with
+    the keyword (trimmed, lower-cased) as a substring. The keywords are dealt by hash
+    into shards of about ``shard_keywords``, whatever their number; for each shard every
+    partition scans its products once with an Aho-Corasick automaton, so the work grows with the text, not with
     keywords x products, and only actual matches leave the task. Keywords
     that no product mentions (demand without supply) report 0.
     """
@@ -71,13 +74,14 @@ def keyword_category_coverage(perfumes: DataFrame, trends: DataFrame, max_keywor
             .where(F.col("keyword_key").isNotNull() & (F.col("keyword_key") != "")))
     per_key = keys.groupBy("keyword_key").agg(F.count(F.lit(1)).alias("keyword_rows"),
                                               F.avg("mean_demand").alias("avg_demand"))
-    distinct = per_key.select("keyword_key").limit(max_keywords + 1).collect()
-    if len(distinct) > max_keywords:
-        raise ValueError(f"more than {max_keywords} distinct keywords; raise max_keywords to match them all")
-    spark = perfumes.sparkSession
-    keys_broadcast = spark.sparkContext.broadcast([r.keyword_key for r in distinct])
+    context = perfumes.sparkSession.sparkContext
     texts = perfumes.select(F.lower("perfume_name").alias("name_text"), F.lower("main_accords").alias("accord_text"))
-    matches = texts.mapInPandas(_match_keywords(keys_broadcast), COVERAGE)
+    shards = -(-max(per_key.count(), 1) // shard_keywords)
+    found = []
+    for shard in range(shards):
+        keywords = per_key.where(F.pmod(F.xxhash64("keyword_key"), F.lit(shards)) == shard).select("keyword_key").collect()
+        found.append(texts.mapInPandas(_match_keywords(context.broadcast([r.keyword_key for r in keywords])), COVERAGE))
+    matches = reduce(DataFrame.unionAll, found)
     counts = matches.groupBy("keyword_key").agg(
         F.count(F.lit(1)).alias("product_count"),
         F.count(F.when(F.col("in_name"), 1)).alias("name_match_count"),

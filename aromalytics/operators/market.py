@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import nan_to_null, normalize_rating, norm_key, rounded_mean
-from ..functions.rules import SUCCESS_THRESHOLD, contains_keyword, trend_category
-from .common import asc_nulls_last, bounded_broadcast, desc_nulls_last
+from ..functions.rules import TREND_CATEGORIES, SUCCESS_THRESHOLD, contains_keyword, trend_category
+from .common import asc_nulls_last, desc_nulls_last
 
 TREND_VIEW_COLUMNS = ["product_id", "brand", "perfume_name", "rating_value", "main_accords", "trend_category"]
 
@@ -42,11 +42,15 @@ def register_trend_view(perfumes: DataFrame, name: str = "v_perfume_market_trend
 
 
 def _category_keywords(trends: DataFrame) -> DataFrame:
-    """Keyword rows keyed by their lower-cased term, NaN metrics as NULL, ready to broadcast."""
-    return bounded_broadcast(
-        trends.select(F.lower("keyword_term").alias("trend_category"), "keyword_term",
-                      nan_to_null("mean_demand").alias("mean_demand"),
-                      nan_to_null("growth_rate").alias("growth_rate")))
+    """Keyword rows that name a trend category, keyed by their lower-cased term, NaN metrics as NULL.
+
+    Only these rows can meet a product, so that the joined side stays tiny however
+    many keywords there are.
+    """
+    return (trends.select(F.lower("keyword_term").alias("trend_category"), "keyword_term",
+                          nan_to_null("mean_demand").alias("mean_demand"),
+                          nan_to_null("growth_rate").alias("growth_rate"))
+            .where(F.col("trend_category").isin(*TREND_CATEGORIES)))
 
 
 def attach_category_trends(classified: DataFrame, trends: DataFrame) -> DataFrame:
@@ -63,12 +67,14 @@ def category_market_summary(perfumes: DataFrame, trends: DataFrame) -> DataFrame
     Grouping includes the metrics, so a keyword listed twice with different
     metrics gives two rows and one listed twice with equal metrics doubles the count.
     """
-    joined = attach_category_trends(
-        classify_trend(perfumes).select("trend_category", "perfume_name",
-                                        nan_to_null("rating_value").alias("rating_value")), trends)
-    return (joined.groupBy("trend_category", "mean_demand", "growth_rate")
-            .agg(F.count("perfume_name").alias("product_count"),
-                 rounded_mean("rating_value").alias("avg_product_rating"))
+    # four rows of products meet the keywords; equal keyword rows multiply the counts
+    products = (classify_trend(perfumes).groupBy("trend_category")
+                .agg(F.count("perfume_name").alias("products"),
+                     rounded_mean(nan_to_null("rating_value")).alias("avg_product_rating")))
+    keywords = (_category_keywords(trends).groupBy("trend_category", "mean_demand", "growth_rate")
+                .agg(F.count(F.lit(1)).alias("keyword_rows")))
+    return (products.join(keywords, "trend_category")
+            .withColumn("product_count", F.col("products") * F.col("keyword_rows"))
             .select("trend_category", "product_count", "avg_product_rating",
                     F.col("mean_demand").alias("market_search_volume"),
                     F.col("growth_rate").alias("market_growth_trend"))
@@ -87,12 +93,11 @@ def category_satisfaction(perfumes: DataFrame) -> DataFrame:
 
 def category_rating_vs_demand(perfumes: DataFrame, trends: DataFrame) -> DataFrame:
     """Per category over its keyword-joined rows: rounded mean rating and mean search volume."""
-    joined = attach_category_trends(
-        classify_trend(perfumes).select("trend_category", nan_to_null("rating_value").alias("rating_value")),
-        trends)
-    return (joined.groupBy("trend_category")
-            .agg(rounded_mean("rating_value").alias("avg_product_rating"),
-                 rounded_mean("mean_demand").alias("avg_search_volume"))
+    # every product of a category meets the same keyword rows, so that both means can be taken first
+    products = (classify_trend(perfumes).groupBy("trend_category")
+                .agg(rounded_mean(nan_to_null("rating_value")).alias("avg_product_rating")))
+    keywords = _category_keywords(trends).groupBy("trend_category").agg(rounded_mean("mean_demand").alias("avg_search_volume"))
+    return (products.join(keywords, "trend_category")
             .orderBy(desc_nulls_last("avg_search_volume"), "trend_category"))
 
 
@@ -142,11 +147,10 @@ def top_growth_keywords(trends: DataFrame, k: int = 5) -> DataFrame:
 
 def _name_keyword_pairs(perfumes: DataFrame, trends: DataFrame) -> DataFrame:
     """Every (product, keyword row) pair whose name equals the keyword ignoring case only."""
-    keywords = bounded_broadcast(
-        trends.where(F.col("keyword_term").isNotNull())
-        .select(F.lower("keyword_term").alias("name_key"), "keyword_term",
-                nan_to_null("mean_demand").alias("mean_demand"),
-                nan_to_null("growth_rate").alias("growth_rate")))
+    keywords = (trends.where(F.col("keyword_term").isNotNull())
+                .select(F.lower("keyword_term").alias("name_key"), "keyword_term",
+                        nan_to_null("mean_demand").alias("mean_demand"),
+                        nan_to_null("growth_rate").alias("growth_rate")))
     products = perfumes.where(F.col("perfume_name").isNotNull()).select(
         "product_id", "brand", "perfume_name", nan_to_null("rating_value").alias("rating_value"),
         F.lower("perfume_name").alias("name_key"))
@@ -196,10 +200,12 @@ def rating_votes_correlation(perfumes: DataFrame) -> DataFrame:
     x, y = F.when(pair, votes), F.when(pair, rating)
     agg = (classify_trend(perfumes).groupBy("trend_category")
            .agg(F.count(F.when(pair, 1)).alias("pair_count"),
-                F.covar_samp(x, y).alias("cov"), F.stddev_samp(x).alias("sx"), F.stddev_samp(y).alias("sy")))
+                F.covar_samp(x, y).alias("cov"), F.stddev_samp(x).alias("sx"), F.stddev_samp(y).alias("sy"),
+                # exact, while rounding can leave a constant column a tiny deviation
+                ((F.max(x) > F.min(x)) & (F.max(y) > F.min(y))).alias("varied")))
     return agg.select(
         "trend_category", "pair_count",
-        F.when((F.col("pair_count") >= 2) & (F.col("sx") > 0) & (F.col("sy") > 0),
+        F.when((F.col("pair_count") >= 2) & F.col("varied"),
                F.col("cov") / (F.col("sx") * F.col("sy"))).alias("correlation")
     ).orderBy("trend_category")
 

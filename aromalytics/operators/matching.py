@@ -64,14 +64,13 @@ def _heading_probes(headings: DataFrame) -> DataFrame:
     """Per heading, the keys it can match under each rule (whole key, word prefixes, word suffixes)."""
     words = F.split(F.col("heading_key"), " ")
     n = F.size(words)
-    prefixes = F.transform(F.sequence(F.lit(1), F.greatest(n - 1, F.lit(1))),
+    prefixes = F.transform(F.sequence(F.lit(1), n),
                            lambda i: F.array_join(F.slice(words, 1, i), " "))
     suffixes = F.transform(F.sequence(F.lit(2), F.greatest(n, F.lit(2))),
                            lambda i: F.array_join(F.slice(words, i, n - i + 1), " "))
     probes = F.concat(
         F.array(F.struct(F.lit("name_brand").alias("rule"), F.col("heading_key").alias("key"))),
-        F.transform(F.filter(prefixes, lambda p: p != F.col("heading_key")),
-                    lambda p: F.struct(F.lit("name_only").alias("rule"), p.alias("key"))),
+        F.transform(prefixes, lambda p: F.struct(F.lit("name_only").alias("rule"), p.alias("key"))),
         F.transform(F.filter(suffixes, lambda s: s != F.col("heading_key")),
                     lambda s: F.struct(F.lit("brand_only").alias("rule"), s.alias("key"))))
     return headings.select("heading_key", "audience", F.explode(probes).alias("p")).select(

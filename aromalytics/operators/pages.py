@@ -18,7 +18,6 @@ from pyspark.sql import types as T
 from ..functions.columns import url_key, utc_date
 from ..functions import html as _html
 from ..functions.html import extract_fields
-from .common import spread_small_input
 
 # Ship the extractor with the UDF so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(_html)
@@ -32,8 +31,6 @@ EXTRACTED = T.StructType([
     T.StructField("has_name", T.BooleanType()),
 ])
 OBSERVATION_COLUMNS = ["page_id", "name", "current_rating", "total_votes", "source_url", "scraped_at"]
-# Pages can be hundreds of KB; small Arrow batches keep a task's memory bounded.
-PAGES_PER_BATCH = 256
 
 
 @F.pandas_udf(EXTRACTED)
@@ -48,8 +45,9 @@ def successful_pages(pages: DataFrame) -> DataFrame:
     return pages.where(F.col("status_code") == 200)
 
 
-def limit_arrow_batches(pages: DataFrame, rows: int = PAGES_PER_BATCH) -> None:
-    pages.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(rows))
+def spread(df: DataFrame, partitions: int | None) -> DataFrame:
+    """``df`` dealt over ``partitions`` for costly work on rows; as it is by default."""
+    return df if partitions is None else df.repartition(partitions)
 
 
 def stamp_observation(pages: DataFrame) -> DataFrame:
@@ -59,23 +57,21 @@ def stamp_observation(pages: DataFrame) -> DataFrame:
             .withColumn("scraped_at", F.date_format(fetched, "yyyy-MM-dd HH:mm:ss")))
 
 
-def extract_ratings(pages: DataFrame) -> DataFrame:
+def extract_ratings(pages: DataFrame, partitions: int | None = None) -> DataFrame:
     """One observation per successful page: name, rating, votes, URL and fetch time.
 
     Values stay text exactly as on the page ('23,259' stays '23,259');
     ``scraped_at`` is the UTC fetch time as 'yyyy-MM-dd HH:mm:ss'.
     """
-    limit_arrow_batches(pages)
-    ok = (spread_small_input(successful_pages(pages))
+    ok = (spread(successful_pages(pages), partitions)
           .select("page_id", "url", "fetched_at", extract_page_fields("html").alias("f")))
     return stamp_observation(ok).select("page_id", "f.name", "f.current_rating", "f.total_votes", "source_url",
                                         "scraped_at")
 
 
-def page_layout_breakage(pages: DataFrame) -> DataFrame:
+def page_layout_breakage(pages: DataFrame, partitions: int | None = None) -> DataFrame:
     """Per UTC fetch day: successful pages and how many lack a rating or a name."""
-    limit_arrow_batches(pages)
-    flags = spread_small_input(successful_pages(pages)).select(utc_date("fetched_at").alias("fetch_date"),
+    flags = spread(successful_pages(pages), partitions).select(utc_date("fetched_at").alias("fetch_date"),
                                                                extract_page_fields("html").alias("f"))
     return (flags.groupBy("fetch_date")
             .agg(F.count(F.lit(1)).alias("page_count"),

@@ -184,9 +184,11 @@ def sentiment_rating_correlation(perfumes: DataFrame, logs: DataFrame) -> DataFr
         F.col("avg_rating").isNotNull() & F.col("avg_sentiment").isNotNull())
     agg = both.agg(F.count(F.lit(1)).alias("brand_count"),
                    F.covar_samp("avg_rating", "avg_sentiment").alias("cov"),
-                   F.stddev_samp("avg_rating").alias("sx"), F.stddev_samp("avg_sentiment").alias("sy"))
+                   F.stddev_samp("avg_rating").alias("sx"), F.stddev_samp("avg_sentiment").alias("sy"),
+                   # means of equal values may differ in their last digits
+                   *[(F.max(F.round(c, 12)) > F.min(F.round(c, 12))).alias(f"{c}_varies") for c in ("avg_rating", "avg_sentiment")])
     return agg.select("brand_count",
-                      F.when((F.col("brand_count") >= 2) & (F.col("sx") > 0) & (F.col("sy") > 0),
+                      F.when((F.col("brand_count") >= 2) & F.col("avg_rating_varies") & F.col("avg_sentiment_varies"),
                              F.col("cov") / (F.col("sx") * F.col("sy"))).alias("correlation"))
 
 

@@ -1,9 +1,7 @@
 """Bounded-error summaries of the social log for fast dashboards.
 
-* heavy hitters: Misra-Gries summaries built per partition and merged by a
-  grouped sum; memory per task is O(counters + batch), independent of the
-  number of distinct brands, and the merged estimate undercounts a key by at
-  most N / (counters + 1).
+* heavy hitters: frequent-items sketches (``approx_top_k``), merged by Spark; memory
+  per task does not depend on the number of distinct brands.
 * reach: HyperLogLog++ (``approx_count_distinct``) per brand.
 * quantiles: Greenwald-Khanna (``percentile_approx``) per platform.
 """
@@ -11,73 +9,27 @@
 from __future__ import annotations
 
 import math
-import sys
 
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ..functions.columns import nan_to_null, norm_key
 from .sentiment import dedupe_logs
 
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-SUMMARY = T.StructType([
-    T.StructField("is_total", T.BooleanType()),
-    T.StructField("is_null", T.BooleanType()),
-    T.StructField("key", T.StringType()),
-    T.StructField("count", T.LongType()),
-])
-
-
-def _shrink(counters: dict, k: int) -> dict:
-    """Misra-Gries reduction: subtract the (k+1)-th largest count, keep positive counters."""
-    if len(counters) <= k:
-        return counters
-    cut = sorted(counters.values(), reverse=True)[k]
-    return {key: c - cut for key, c in counters.items() if c > cut}
-
-
-def misra_gries_partition(column: str, k: int):
-    """mapInPandas function: a Misra-Gries summary (at most ``k`` counters) of one partition."""
-
-    def summarise(batches):
-        counters: dict = {}
-        total = 0
-        for pdf in batches:
-            values = pdf[column]
-            total += len(values)
-            nulls = int(values.isna().sum())
-            if nulls:
-                counters[(True, None)] = counters.get((True, None), 0) + nulls
-            for key, c in values.dropna().value_counts().items():
-                counters[(False, key)] = counters.get((False, key), 0) + int(c)
-            counters = _shrink(counters, k)
-        rows = [(False, is_null, key, c) for (is_null, key), c in counters.items()]
-        rows.append((True, False, None, total))
-        yield pd.DataFrame(rows, columns=["is_total", "is_null", "key", "count"])
-
-    return summarise
-
-
 def heavy_hitters(values: DataFrame, column: str, support: float = 0.01, error: float = 0.005) -> DataFrame:
     """Keys of ``column`` holding at least ``support`` of all rows, with estimated counts.
 
     Guarantees, with N the number of rows: every key with at least support*N
     rows is reported, no key with under (support - error)*N is, and each
-    estimate is within error*N of the exact count. The summary uses
-    ``ceil(2 / error)`` counters per partition so merged estimates are
-    within error*N/2, and keys are reported from (support - error/2)*N.
+    estimate is within error*N of the exact count. Rows and keys are counted in one
+    aggregate; NULL is a key like any other.
     """
-    k = math.ceil(2 / error)
-    summaries = values.select(F.col(column)).mapInPandas(misra_gries_partition(column, k), SUMMARY)
-    n_rows = summaries.where("is_total").select(F.sum("count")).scalar()
-    merged = (summaries.where(~F.col("is_total"))
-              .groupBy("is_null", "key").agg(F.sum("count").alias("estimate")))
-    return (merged.where(F.col("estimate") >= (support - error / 2) * n_rows)
-            .select(F.col("key").alias(column), F.col("estimate").cast("bigint").alias("post_estimate")))
+    # the summary's error is at most 3.5 * N / tracked; half of what is allowed decides what is reported
+    tracked = 1 << math.ceil(math.log2(7 / error))
+    most = math.ceil(1 / (support - error))
+    found = values.agg(F.count(F.lit(1)).alias("n"), F.call_function("approx_top_k", F.col(column), F.lit(most), F.lit(tracked)).alias("top"))
+    return (found.select("n", F.explode("top").alias("t")).where(F.col("t.count") >= (support - error / 2) * F.col("n"))
+            .select(F.col("t.item").alias(column), F.col("t.count").alias("post_estimate")))
 
 
 def mention_heavy_hitters(logs: DataFrame, support: float = 0.01, error: float = 0.005) -> DataFrame:

@@ -15,6 +15,7 @@ from ..operators import model as mdl
 from ..session import output_root
 from ..sources.sinks import export_report, latest_run, new_run_folder, write_parquet
 from ..sources.tables import table_path
+from ..functions.rules import SUCCESS_THRESHOLD
 from .common import inputs, output
 
 
@@ -23,6 +24,8 @@ def _feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return feat.build_features(model_input)
 
 
+# Raise when training itself changes, so that models of older code are not reused.
+FIT_VERSION = 2
 # Fitted models of this process, by (SparkContext, model folder).
 _FITTED: dict = {}
 
@@ -34,28 +37,30 @@ def input_fingerprint(spark: SparkSession, path: str, *params) -> str:
     column pruned, so no data is read; any rewrite of the input changes it.
     """
     files = (spark.read.format("binaryFile").load(path)
-             .select("path", "length", F.col("modificationTime").cast("long").alias("mtime"))
-             .orderBy("path").collect())
-    text = json.dumps([[r.path, r.length, r.mtime] for r in files] + [list(map(str, params))])
+             .select(F.xxhash64("path", "length", "modificationTime").alias("h"), "length")
+             .agg(F.count("h"), F.bit_xor("h"), F.sum("length")).first())
+    text = json.dumps([*files, *map(str, params)])
     return hashlib.sha1(text.encode()).hexdigest()[:16]
 
 
 def fit_success_model(spark: SparkSession, data_dir: str, trees: int = 100, seed: int = 42,
-                      max_depth: int = 8) -> tuple[DataFrame, PipelineModel]:
+                      max_depth: int = 8, retrain: bool = False) -> tuple[DataFrame, PipelineModel]:
     """Feature rows flagged ``in_test`` and the forest fitted on the training rows only.
 
     A fitted forest is saved under ``<output root>/models/success/<fingerprint>``
-    and reused while the input files and parameters are unchanged, so the
-    evaluation, importance, scoring and export jobs share one fit.
+    and reused by the importance, scoring and export jobs while the input files, the
+    parameters and the definitions of label and features are unchanged. ``retrain``
+    fits anew in any case.
     """
     features = _feature_table(spark, data_dir).withColumn("in_test", mdl.in_test_split("product_id", seed))
-    fingerprint = input_fingerprint(spark, table_path(data_dir, "product_features"), trees, seed, max_depth)
+    fingerprint = input_fingerprint(spark, table_path(data_dir, "product_features"), trees, seed, max_depth,
+                                    SUCCESS_THRESHOLD, feat.FEATURE_TABLE_COLUMNS, FIT_VERSION)
     model_dir = f"{output_root(spark)}/models/success/{fingerprint}"
     cache_key = (id(spark.sparkContext), model_dir)
-    if cache_key in _FITTED:
+    if cache_key in _FITTED and not retrain:
         return features, _FITTED[cache_key]
     model = None
-    saved = latest_run(spark, model_dir, "stages/*/metadata/part-*")
+    saved = None if retrain else latest_run(spark, model_dir, "stages/*/metadata/part-*")
     if saved is not None:
         try:
             model = PipelineModel.load(saved)
@@ -82,7 +87,7 @@ def success_features(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 def success_model_evaluation(spark: SparkSession, data_dir: str, trees: int = 100, seed: int = 42) -> DataFrame:
     """Train on the fixed 80/20 split; one row with split sizes, majority share and accuracy."""
-    features, model = fit_success_model(spark, data_dir, trees, seed)
+    features, model = fit_success_model(spark, data_dir, trees, seed, retrain=True)
     scored = mdl.predict_success(model, features.where(F.col("in_test")))
     train_count = features.where(~F.col("in_test")).select(F.count(F.lit(1))).scalar()
     return mdl.model_accuracy(scored).select(train_count.alias("train_count"), "test_count", "majority_share",

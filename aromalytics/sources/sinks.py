@@ -39,11 +39,11 @@ def latest_run(spark: SparkSession, target: str, marker: str = "*") -> str | Non
     """
     pattern = f"{target.rstrip('/')}/{RUN_PREFIX}*/{marker}"
     try:
-        found = spark.read.format("binaryFile").load(pattern).select("path").collect()
+        name = F.regexp_extract("path", f"/({RUN_PREFIX}[^/]+)/", 1)
+        newest = spark.read.format("binaryFile").load(pattern).agg(F.max(name)).first()[0]
     except AnalysisException:
         return None
-    names = sorted({r.path[r.path.rindex(f"/{RUN_PREFIX}") + 1:].split("/")[0] for r in found}, reverse=True)
-    return f"{target.rstrip('/')}/{names[0]}" if names else None
+    return f"{target.rstrip('/')}/{newest}" if newest else None
 
 
 def _quote(name: str) -> str:

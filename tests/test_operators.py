@@ -93,19 +93,6 @@ def test_read_table_from_catalog_and_sql(spark):
     assert read_table(spark, "SELECT v FROM t_read WHERE id = :id", args={"id": 2}).collect()[0].v == "b"
 
 
-def test_spread_small_input_only_touches_narrow_batch_inputs(spark, tmp_path):
-    from aromalytics.operators.common import spread_small_input
-
-    narrow = spark.range(100).coalesce(1)
-    wide = spark.range(100).repartition(spark.sparkContext.defaultParallelism * 2)
-    assert spread_small_input(narrow).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
-    assert spread_small_input(wide) is wide
-    path = str(tmp_path / "src")
-    spark.range(5).write.parquet(path)
-    stream = spark.readStream.schema("id bigint").parquet(path)
-    assert spread_small_input(stream) is stream
-
-
 def test_keyword_coverage_counts_substring_mentions(spark):
     from aromalytics.operators.keywords import keyword_category_coverage
 
@@ -116,3 +103,33 @@ def test_keyword_coverage_counts_substring_mentions(spark):
     got = {r.keyword_key: tuple(r)[1:] for r in keyword_category_coverage(p, t).collect()}
     assert got == {"oud": (2, 0.5, 1, 1, 1), "rose": (1, 0.2, 2, 1, 2), "cloud rose": (1, 0.9, 1, 1, 0),
                    "saffron": (1, 0.7, 0, 0, 0)}
+    assert {r.keyword_key: tuple(r)[1:] for r in keyword_category_coverage(p, t, shard_keywords=1).collect()} == got
+
+
+def test_correlations_of_constant_columns_are_null(spark):
+    from aromalytics.operators.market import rating_votes_correlation
+    from aromalytics.operators.sentiment import sentiment_rating_correlation
+
+    p = spark.range(499).selectExpr("id AS product_id", "concat('brand', id % 7) AS brand", "'x' AS perfume_name", "3.7D AS rating_value",
+                                    "id AS rating_count", "'rose' AS main_accords", "'weak' AS longevity").repartition(3)
+    assert [tuple(r) for r in rating_votes_correlation(p).collect()] == [("perfume", 499, None)]
+    logs = spark.range(70).selectExpr("id AS log_id", "concat('brand', id % 7) AS brand", "id / 100D AS sentiment_score",
+                                      "timestamp'2025-01-01' AS ingested_at")
+    assert [tuple(r) for r in sentiment_rating_correlation(p, logs).collect()] == [(7, None)]
+
+
+def test_headings_match_unbranded_listings_by_their_exact_name(spark):
+    from aromalytics.operators.matching import heading_catalog_match
+
+    p = spark.createDataFrame([(5, None, "Khamrah", None), (6, "Lattafa", "Asad", None)],
+                              "product_id bigint, brand string, perfume_name string, gender string")
+    o = spark.createDataFrame([("Khamrah for women",), ("Khamrah",), ("Asad Lattafa",)], "name string")
+    assert sorted((r.heading_key, r.product_id) for r in heading_catalog_match(o, p).collect()) == [
+        ("asad lattafa", 6), ("khamrah", 5), ("khamrah", 5)]
+
+
+def test_quality_report_has_a_row_for_every_column_of_an_empty_table(spark):
+    from aromalytics.operators.catalog import catalog_quality_report
+
+    rows = catalog_quality_report(spark.createDataFrame([], "a string, b double")).collect()
+    assert sorted(tuple(r) for r in rows) == [("a", 0, 0, 0), ("b", 0, 0, 0)]

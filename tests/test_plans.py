@@ -1,4 +1,4 @@
-"""Physical plan shape of every job: Python runs only where HTML, a summary sketch or
+"""Physical plan shape of every job: Python runs only where HTML, or
 multi-keyword matching needs it,
 windows are always partitioned, and scans read only the columns a job uses."""
 
@@ -14,7 +14,7 @@ from aromalytics.jobs import JOBS
 from conftest import data_dir
 
 PYTHON_NODES = ("ArrowEvalPython", "BatchEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonMapInArrow")
-PYTHON_ALLOWED = {"page_rating_extract", "page_layout_breakage", "mention_heavy_hitters_approx",
+PYTHON_ALLOWED = {"page_rating_extract", "page_layout_breakage",
                   "keyword_category_coverage"}
 
 
