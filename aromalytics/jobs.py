@@ -6,7 +6,7 @@ Every job is a function of ``(spark, data_dir)`` returning a DataFrame; see
 
 from __future__ import annotations
 
-from .plans import catalog, market, model, scraping, social, streams
+from .plans import catalog, demand, market, model, scraping, social, streams
 
 JOBS = {
     "category_market_summary": market.category_market_summary,
@@ -71,4 +71,10 @@ JOBS = {
     "rating_refresh": scraping.rating_refresh,
     "product_rating_history": scraping.product_rating_history,
     "stale_products": scraping.stale_products,
+    "regional_demand_growth": demand.regional_demand_growth,
+    "trend_features_build": demand.trend_features_build,
+    "price_elasticity": demand.price_elasticity,
+    "competitor_price_position": demand.competitor_price_position,
+    "category_shift_by_year": demand.category_shift_by_year,
+    "observation_scale_drift": demand.observation_scale_drift,
 }

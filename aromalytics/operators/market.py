@@ -244,3 +244,22 @@ def regional_keyword_demand(trends: DataFrame) -> DataFrame:
                                 (-F.col("mean_demand")).alias("neg_demand"), F.col("keyword_key"))).alias("top"))
             .select("region", "keyword_rows", "keyword_count", "avg_demand", "avg_growth",
                     F.col("top.keyword_key").alias("top_keyword")))
+
+
+def category_shift_by_year(perfumes: DataFrame) -> DataFrame:
+    """Per release year and trend category: products, their share of the year, and its change on the year before.
+
+    A category absent from the year before had a share of 0 there; without any product in
+    that year the change is NULL.
+    """
+    counts = (classify_trend(perfumes).where(F.col("release_year").isNotNull())
+              .groupBy("release_year", "trend_category").agg(F.count(F.lit(1)).alias("product_count")))
+    totals = counts.groupBy("release_year").agg(F.sum("product_count").alias("total"))
+    before = Window.partitionBy("trend_category").orderBy("release_year").rangeBetween(-1, -1)
+    share = F.col("product_count") / F.col("total")
+    return (counts.withColumn("count_before", F.coalesce(F.max("product_count").over(before), F.lit(0)))
+            .join(totals, "release_year")
+            .join(totals.select((F.col("release_year") + 1).alias("release_year"), F.col("total").alias("total_before")),
+                  "release_year", "left")
+            .select("release_year", "trend_category", "product_count", share.alias("share"),
+                    (share - F.col("count_before") / F.col("total_before")).alias("share_change")))

@@ -8,7 +8,7 @@ partition and give the same answer whatever the arrival order or repetition.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import grouped_count, parse_utc_seconds, plain_decimal, product_id_from_url, utc_date
@@ -145,3 +145,19 @@ def product_rating_trend(observations: DataFrame) -> DataFrame:
         F.col("last.observed_at").alias("last_observed_at"), F.col("last.rating05").alias("last_rating"),
         (F.col("last.rating05") - F.col("first.rating05")).alias("rating_change"),
         F.date_diff(F.col("last.observed_at"), F.col("first.observed_at")).alias("days_between"))
+
+
+def observation_scale_drift(observations: DataFrame) -> DataFrame:
+    """Per product and month: valid ratings on the 0-5 and the 0-10 scale, and changes between them.
+
+    An observation changes the scale if the product's one before it, in whatever month, is on
+    the other. Repeated rows count once.
+    """
+    valid = (parse_observations(observations.select(*RAW_COLUMNS).distinct()).where(F.col("is_valid"))
+             .select("product_id", "observed_at", "rating", (F.col("rating") > 5).alias("ten")))
+    series = Window.partitionBy("product_id").orderBy("observed_at", "rating")
+    changed = F.coalesce(F.lag("ten").over(series) != F.col("ten"), F.lit(False))
+    return (valid.withColumn("changed", changed)
+            .groupBy("product_id", F.trunc(utc_date("observed_at"), "month").alias("month"))
+            .agg(F.count_if(~F.col("ten")).alias("five_scale_count"), F.count_if("ten").alias("ten_scale_count"),
+                 F.count_if("changed").alias("scale_changes")))

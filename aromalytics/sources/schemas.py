@@ -37,6 +37,14 @@ PRODUCT_FEATURES = _struct(
     ("longevity", S), ("universal_influencer_score", D), ("overall_purchase_intent_score", D),
 )
 
+SEARCH_INTEREST = _struct(
+    ("interest_id", L), ("keyword_term", S), ("region", S), ("week_start", TS), ("interest", I), ("pulled_at", TS),
+)
+
+PRODUCT_SALES = _struct(
+    ("sale_id", L), ("product_id", L), ("week_start", TS), ("price", D), ("units_sold", L), ("reported_at", TS),
+)
+
 TABLES = {
     "perfumes": PERFUMES,
     "trend_features": TREND_FEATURES,
@@ -45,4 +53,6 @@ TABLES = {
     "product_pages": PRODUCT_PAGES,
     "rating_observations": RATING_OBSERVATIONS,
     "product_features": PRODUCT_FEATURES,
+    "search_interest": SEARCH_INTEREST,
+    "product_sales": PRODUCT_SALES,
 }

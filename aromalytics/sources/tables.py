@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -47,15 +49,16 @@ def read_table(spark: SparkSession, name: str, jdbc: dict | None = None, args: d
     """Read a catalog table, a SQL query or a database table into a DataFrame.
 
     * ``name`` alone: a table or view of the session catalog.
-    * ``name`` starting with SELECT: a query, with ``args`` bound as parameters.
+    * ``name`` starting with the word SELECT or WITH: a query, with ``args`` bound as parameters.
     * ``jdbc``: options for the JDBC source (``url``, ``user``, ...); give
       ``partitionColumn``/``lowerBound``/``upperBound``/``numPartitions`` so the
       read is split over many tasks instead of one connection.
     """
+    is_query = re.match(r"\s*(select|with)\s", name, re.IGNORECASE) is not None
     if jdbc is not None:
         options = dict(jdbc)
-        options.setdefault("dbtable", name)
+        options.setdefault("query" if is_query else "dbtable", name)
         return spark.read.format("jdbc").options(**options).load()
-    if name.lstrip()[:6].upper() == "SELECT":
+    if is_query:
         return spark.sql(name, args=args or {})
     return spark.table(name)

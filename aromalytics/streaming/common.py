@@ -37,5 +37,7 @@ def read_if_exists(spark: SparkSession, path: str, schema: T.StructType | None =
         df = reader.parquet(path)
         df.schema  # resolves the path
         return df
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
         return None
