@@ -39,7 +39,7 @@ def latest_run(spark: SparkSession, target: str, marker: str = "*") -> str | Non
     """
     pattern = f"{target.rstrip('/')}/{RUN_PREFIX}*/{marker}"
     try:
-        name = F.regexp_extract("path", f"/({RUN_PREFIX}[^/]+)/", 1)
+        name = F.regexp_extract("path", f".*/({RUN_PREFIX}[^/]+)/", 1)
         newest = spark.read.format("binaryFile").load(pattern).agg(F.max(name)).first()[0]
     except AnalysisException:
         return None
