@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..functions.columns import nan_to_null
 from ..operators import observations as obs
 from ..operators import pages as pg
 from ..sources import schemas
-from ..sources.sinks import merge_by_key, write_csv, write_parquet
+from ..sources.sinks import load_table, write_csv, write_parquet
 from ..sources.tables import read_csv
-from .catalog import CATALOG_TABLE, catalog_ingest
+from .catalog import CATALOG_TABLE
 from .common import inputs, output
 
 OBSERVATION_CSV_SCHEMA = T.StructType(
@@ -61,16 +62,22 @@ def rating_refresh(spark: SparkSession, data_dir: str, table: str = CATALOG_TABL
                    reload_catalog: bool = True) -> DataFrame:
     """Merge each product's latest valid observation into the catalogue table by product id.
 
-    With ``reload_catalog`` the table is first (re)loaded from the catalogue
-    file, so the job is repeatable; matched products get the observed rating,
-    votes and time, the rest keep their values.
+    With ``reload_catalog`` the catalogue file is the base, so the job is repeatable; else
+    the table is, where an older observation never replaces a newer one. The merged table
+    is written once, so that readers see either the old or the refreshed catalogue.
     """
-    (observations,) = inputs(spark, data_dir, "rating_observations")
-    if reload_catalog or not spark.catalog.tableExists(table):
-        catalog_ingest(spark, data_dir, table)
-    latest = obs.latest_valid_observation(observations).select(
-        "product_id", F.col("rating").alias("rating_value"), F.col("votes").alias("rating_count"), "observed_at")
-    merged = merge_by_key(table, latest, "product_id")
+    perfumes, observations = inputs(spark, data_dir, "perfumes", "rating_observations")
+    reload = reload_catalog or not spark.catalog.tableExists(table)
+    current = perfumes if reload else spark.table(table)
+    if "observed_at" not in current.columns:
+        current = current.withColumn("observed_at", F.lit(None).cast("timestamp"))
+    latest = obs.latest_valid_observation(observations).select("product_id", F.struct("rating", "votes", "observed_at").alias("new"))
+    joined = current.join(latest, "product_id", "left").withColumn(
+        "new", F.when(F.col("observed_at").isNull() | (F.col("new.observed_at") >= F.col("observed_at")), F.col("new")))
+    updated = {"rating_value": F.coalesce("new.rating", nan_to_null("rating_value")),
+               "rating_count": F.coalesce("new.votes", "rating_count"),
+               "observed_at": F.coalesce("new.observed_at", "observed_at")}
+    merged = load_table(joined.select(*[updated.get(c, F.col(c)).alias(c) for c in current.columns]), table)
     return merged.select("product_id", "brand", "perfume_name", "rating_value", "rating_count", "observed_at")
 
 

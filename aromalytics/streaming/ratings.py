@@ -1,35 +1,60 @@
 """Streaming rating refresh: apply scraped observations to the catalogue as they arrive.
 
-Each micro-batch reduces its observations to one winning observation per
-product and appends those winners to a product-keyed store. Reading the
-store reduces it again to one winner per product with an order-independent
-maximum, so late, repeated or replayed batches change nothing and nothing is
-ever rewritten. The refreshed catalogue is the static catalogue joined to
-that reduction.
+The refreshed catalogue is a table of its own. Each micro-batch is reduced to one winning
+observation per product and upserted by product id: a product changes only if its new
+observation is later than the stored one (ties: higher rating, then votes), so that late,
+repeated or replayed batches change nothing. Every upsert writes a new run folder, and
+readers take the newest complete one.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ..operators.observations import (WINNER_COLUMNS, combine_winners, observation_winners, refresh_ratings,
-                                      winners_as_updates)
+from ..functions.columns import nan_to_null
+from ..operators.observations import observation_winners
 from ..sources.schemas import RATING_OBSERVATIONS
-from .common import file_stream, read_if_exists, run_available
+from ..sources.sinks import latest_run, new_run_folder
+from .common import file_stream, run_available
 
-WINNERS = "product_id bigint, observed_at timestamp, rating double, vote_order bigint, votes bigint"
+OUTPUT = ["product_id", "brand", "perfume_name", "rating_value", "rating_count", "observed_at"]
+
+
+def catalogue_table(spark: SparkSession, catalog: DataFrame, path: str) -> DataFrame:
+    """The refreshed catalogue at ``path``; ``catalog`` itself, never observed, before the first upsert.
+
+    ``listed_count`` keeps the catalogue's votes, which hold again when the latest
+    observation has none; ``vote_order`` orders observations of equal time and rating.
+    """
+    newest = latest_run(spark, path)
+    if newest is not None:
+        return spark.read.parquet(newest)
+    return catalog.select("product_id", "brand", "perfume_name", nan_to_null("rating_value").alias("rating_value"), "rating_count",
+                          F.lit(None).cast("timestamp").alias("observed_at"), F.col("rating_count").alias("listed_count"),
+                          F.lit(None).cast("bigint").alias("vote_order"))
+
+
+def upsert_winners(table: DataFrame, winners: DataFrame) -> DataFrame:
+    """``table`` with the products whose winner is later than their stored observation updated."""
+    w = winners.select("product_id", F.struct("observed_at", "rating", "vote_order").alias("w"))
+    stored = F.struct("observed_at", F.col("rating_value").alias("rating"), "vote_order")
+    newer = F.col("w").isNotNull() & (F.col("observed_at").isNull() | (F.col("w") > stored))
+    take = lambda new, old: F.when(newer, new).otherwise(F.col(old)).alias(old)
+    count = F.when(F.col("w.vote_order") > 0, F.col("w.vote_order")).otherwise(F.col("listed_count"))
+    return table.join(w, "product_id", "left").select(
+        "product_id", "brand", "perfume_name", take(F.col("w.rating"), "rating_value"), take(count, "rating_count"),
+        take(F.col("w.observed_at"), "observed_at"), "listed_count", take(F.col("w.vote_order"), "vote_order"))
 
 
 def refresh_ratings_stream(spark: SparkSession, catalog: DataFrame, source: str, state_path: str,
                            checkpoint: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Append each batch's winning observations to ``state_path``; return the refreshed catalogue."""
+    """Upsert each batch's winning observations into the table at ``state_path``; return the table."""
     observations = file_stream(spark, source, RATING_OBSERVATIONS, max_files_per_trigger)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        observation_winners(batch).select(*WINNER_COLUMNS).write.mode("append").parquet(state_path)
+        upsert_winners(catalogue_table(spark, catalog, state_path), observation_winners(batch)).write.parquet(
+            new_run_folder(state_path))
 
     run_available(observations.writeStream.foreachBatch(upsert), checkpoint)
-    stored = read_if_exists(spark, state_path)
-    if stored is None:
-        stored = spark.createDataFrame([], WINNERS)
-    return refresh_ratings(catalog, latest=winners_as_updates(combine_winners(stored.select(*WINNER_COLUMNS))))
+    return catalogue_table(spark, catalog, state_path).select(*OUTPUT)

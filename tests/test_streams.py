@@ -109,6 +109,12 @@ def test_rating_refresh_stream_ignores_order_and_repeats(spark, out_dir):
     assert sorted(tuple(r) for r in streamed.collect()) == batch
     assert batch[0][3] == 4.6 and batch[0][4] == 12 and batch[1][3] == 3.9 and batch[1][4] == 5
     assert batch[2][3] == 3.0 and batch[2][5] is None
+    # the table itself holds every upsert, and a later run goes on from it
+    late = [("n", "1.0", "9", url.format(1), "2025-01-01 10:00:00"), ("n", "2.5", "7", url.format(3), "2025-04-01 10:00:00")]
+    write_files(spark, late, schemas.RATING_OBSERVATIONS, os.path.join(out_dir, "late"), 1)
+    again = refresh_ratings_stream(spark, catalog, os.path.join(out_dir, "late") + "/*", state, os.path.join(out_dir, "ckpt2"))
+    after = {r.product_id: (r.rating_value, r.rating_count) for r in again.collect()}
+    assert after == {1: (4.6, 12), 2: (3.9, 5), 3: (2.5, 7)}
 
 
 def test_page_ingest_processes_only_new_files(spark, out_dir):
