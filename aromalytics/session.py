@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import SparkSession
 
 OUTPUT_DIR_CONF = "spark.aromalytics.outputDir"
@@ -63,12 +61,3 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def job_output(spark: SparkSession, name: str, out_dir: str | None = None) -> str:
     """Folder for one job's output: ``out_dir`` when given, else ``<output root>/<name>``."""
     return out_dir.rstrip("/") if out_dir else f"{output_root(spark)}/{name}"
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so Python file APIs can read a local path."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.abspath(path)
