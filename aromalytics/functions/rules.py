@@ -36,9 +36,8 @@ def _has(c: Column, *words: str) -> Column:
     return cond
 
 
-def trend_category(accords: Column | str = "main_accords", name: Column | str = "perfume_name",
-                   longevity: Column | str = "longevity") -> Column:
-    """Trend category by ordered substring rules on lower-cased text.
+def trend_category_sql(accords: str = "main_accords", name: str = "perfume_name", longevity: str = "longevity") -> str:
+    """The trend category as SQL text, for stored views: ordered substring rules on lower-cased text.
 
     1. accords or name contain 'oud'          -> 'oud perfume'
     2. longevity contains 'eternal' or 'long' -> 'long lasting perfume'
@@ -48,11 +47,17 @@ def trend_category(accords: Column | str = "main_accords", name: Column | str =
     A NULL text fails its test, so the result is never NULL. Substrings count:
     'Cloud' holds 'oud', 'not long' holds 'long'.
     """
-    a, n, lg = col_(accords), col_(name), col_(longevity)
-    return (F.when(_has(a, "oud") | _has(n, "oud"), F.lit(OUD))
-            .when(_has(lg, "eternal", "long"), F.lit(LONG_LASTING))
-            .when(_has(a, "green", "herbal"), F.lit(NATURAL))
-            .otherwise(F.lit(GENERAL)))
+    def has(column: str, word: str) -> str:
+        return f"contains(lower({column}), '{word}')"
+
+    return (f"CASE WHEN {has(accords, 'oud')} OR {has(name, 'oud')} THEN '{OUD}'"
+            f" WHEN {has(longevity, 'eternal')} OR {has(longevity, 'long')} THEN '{LONG_LASTING}'"
+            f" WHEN {has(accords, 'green')} OR {has(accords, 'herbal')} THEN '{NATURAL}' ELSE '{GENERAL}' END")
+
+
+def trend_category(accords: str = "main_accords", name: str = "perfume_name", longevity: str = "longevity") -> Column:
+    """Trend category of a catalogue row (see ``trend_category_sql``)."""
+    return F.expr(trend_category_sql(accords, name, longevity))
 
 
 def contains_keyword(keyword: str, *cols: Column | str) -> Column:

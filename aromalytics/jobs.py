@@ -77,4 +77,8 @@ JOBS = {
     "competitor_price_position": demand.competitor_price_position,
     "category_shift_by_year": demand.category_shift_by_year,
     "observation_scale_drift": demand.observation_scale_drift,
+    "accord_social_sentiment": social.accord_social_sentiment,
+    "analytics_database_setup": catalog.analytics_database_setup,
+    "daily_market_refresh": scraping.daily_market_refresh,
+    "success_price_drivers": model.success_price_drivers,
 }

@@ -26,6 +26,22 @@ def trend_keyword_validation(trends: DataFrame) -> DataFrame:
             .withColumn("conflicting", F.col("metric_count") > 1))
 
 
+def scan_in_shards(texts: DataFrame, keys: DataFrame, scan, schema: str, shard_keys: int = 200_000) -> DataFrame:
+    """What ``scan(broadcast list of keys)`` finds in ``texts``, for every value of the one column of ``keys``.
+
+    The keys (distinct) are dealt by hash into shards of about ``shard_keys``, whatever their number, so
+    that each broadcast stays small; every shard reads the texts once.
+    """
+    spark = texts.sparkSession
+    (name,) = keys.columns
+    shards = -(-max(keys.count(), 1) // shard_keys)
+    found = []
+    for shard in range(shards):
+        dealt = keys.where(F.pmod(F.xxhash64(name), F.lit(shards)) == shard).collect()
+        found.append(texts.mapInPandas(scan(spark.sparkContext.broadcast([r[0] for r in dealt])), schema))
+    return reduce(DataFrame.unionAll, found)
+
+
 COVERAGE = "keyword_key string, in_name boolean, in_accords boolean"
 
 
@@ -74,14 +90,8 @@ def keyword_category_coverage(perfumes: DataFrame, trends: DataFrame, shard_keyw
             .where(F.col("keyword_key").isNotNull() & (F.col("keyword_key") != "")))
     per_key = keys.groupBy("keyword_key").agg(F.count(F.lit(1)).alias("keyword_rows"),
                                               F.avg("mean_demand").alias("avg_demand"))
-    context = perfumes.sparkSession.sparkContext
     texts = perfumes.select(F.lower("perfume_name").alias("name_text"), F.lower("main_accords").alias("accord_text"))
-    shards = -(-max(per_key.count(), 1) // shard_keywords)
-    found = []
-    for shard in range(shards):
-        keywords = per_key.where(F.pmod(F.xxhash64("keyword_key"), F.lit(shards)) == shard).select("keyword_key").collect()
-        found.append(texts.mapInPandas(_match_keywords(context.broadcast([r.keyword_key for r in keywords])), COVERAGE))
-    matches = reduce(DataFrame.unionAll, found)
+    matches = scan_in_shards(texts, per_key.select("keyword_key"), _match_keywords, COVERAGE, shard_keywords)
     counts = matches.groupBy("keyword_key").agg(
         F.count(F.lit(1)).alias("product_count"),
         F.count(F.when(F.col("in_name"), 1)).alias("name_match_count"),

@@ -9,11 +9,11 @@ category keys.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import nan_to_null, normalize_rating, norm_key, rounded_mean
-from ..functions.rules import TREND_CATEGORIES, SUCCESS_THRESHOLD, contains_keyword, trend_category
+from ..functions.rules import TREND_CATEGORIES, SUCCESS_THRESHOLD, contains_keyword, trend_category, trend_category_sql
 from .common import asc_nulls_last, desc_nulls_last
 
 TREND_VIEW_COLUMNS = ["product_id", "brand", "perfume_name", "rating_value", "main_accords", "trend_category"]
@@ -31,6 +31,15 @@ def list_trends(perfumes: DataFrame) -> DataFrame:
             .select(*TREND_VIEW_COLUMNS))
 
 
+def create_trend_view(spark: SparkSession, name: str, table: str) -> None:
+    """Create or replace the stored view ``name`` over the catalogue table ``table``.
+
+    It is kept in the catalog, so other sessions find it, and it reads the table's current contents.
+    """
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT brand, perfume_name, rating_value, main_accords, "
+              f"{trend_category_sql()} AS trend_category FROM {table}")
+
+
 def register_trend_view(perfumes: DataFrame, name: str = "v_perfume_market_trends") -> DataFrame:
     """Create or replace the named trend view over ``perfumes``; return it as a table of the session.
 
@@ -246,6 +255,13 @@ def regional_keyword_demand(trends: DataFrame) -> DataFrame:
                     F.col("top.keyword_key").alias("top_keyword")))
 
 
+def category_refresh_report(refreshed: DataFrame) -> DataFrame:
+    """Per trend category: products, those with a new rating, and the mean rating before and after."""
+    return (classify_trend(refreshed).groupBy("trend_category")
+            .agg(F.count("*").alias("product_count"), F.count("refreshed_at").alias("refreshed_count"),
+                 F.avg("previous_rating").alias("rating_before"), F.avg("rating_value").alias("rating_after")))
+
+
 def category_shift_by_year(perfumes: DataFrame) -> DataFrame:
     """Per release year and trend category: products, their share of the year, and its change on the year before.
 

@@ -32,7 +32,7 @@ def split_train_test(features: DataFrame, seed: int = 42) -> tuple[DataFrame, Da
 
 
 def train_success_model(train: DataFrame, trees: int = 100, seed: int = 42, max_depth: int = 8,
-                        min_instances_per_node: int = 1) -> PipelineModel:
+                        min_instances_per_node: int = 1, features: list[str] = FEATURES) -> PipelineModel:
     """Fit the vector assembler and a random forest of ``trees`` trees on the training rows.
 
     Depth is bounded (``max_depth``) so tree size, and the model broadcast to
@@ -41,7 +41,7 @@ def train_success_model(train: DataFrame, trees: int = 100, seed: int = 42, max_
     reliable checkpoint folder set, checkpointed every 10 levels.
     """
     ensure_checkpoint_dir(train.sparkSession)
-    assembler = VectorAssembler(inputCols=FEATURES, outputCol="features", handleInvalid="keep")
+    assembler = VectorAssembler(inputCols=features, outputCol="features", handleInvalid="keep")
     forest = RandomForestClassifier(labelCol=LABEL, featuresCol="features", numTrees=trees, seed=seed,
                                     maxDepth=max_depth, minInstancesPerNode=min_instances_per_node,
                                     featureSubsetStrategy="sqrt", cacheNodeIds=True, checkpointInterval=10)
@@ -69,10 +69,10 @@ def model_accuracy(scored_test: DataFrame, train_count: DataFrame | None = None)
         (F.col("correct") / n).alias("accuracy"))
 
 
-def feature_importance(model: PipelineModel) -> DataFrame:
-    """The five features with their importance (summing to 1), most important first."""
+def feature_importance(model: PipelineModel, features: list[str] = FEATURES) -> DataFrame:
+    """The model's features with their importance (summing to 1), most important first."""
     values = model.stages[-1].featureImportances.toArray().tolist()
     spark = SparkSession.active()
     schema = T.StructType([T.StructField("feature", T.StringType()), T.StructField("importance", T.DoubleType())])
-    rows = spark.createDataFrame(list(zip(FEATURES, [float(v) for v in values])), schema)
+    rows = spark.createDataFrame(list(zip(features, [float(v) for v in values])), schema)
     return rows.orderBy(F.col("importance").desc(), "feature")

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.columns import grouped_count, parse_utc_seconds, plain_decimal, product_id_from_url, utc_date
+from ..functions.columns import grouped_count, normalize_rating, parse_utc_seconds, plain_decimal, product_id_from_url, utc_date
 
 RAW_COLUMNS = ["name", "current_rating", "total_votes", "source_url", "scraped_at"]
 SECONDS_PER_DAY = 86_400
@@ -98,6 +98,24 @@ def refresh_ratings(catalog: DataFrame, observations: DataFrame | None = None,
                     "observed_at"))
 
 
+def refresh_from_pages(catalog: DataFrame, page_ratings: DataFrame) -> DataFrame:
+    """Catalogue rows with the rating of their product's latest usable page, on the 0-5 scale.
+
+    ``page_ratings`` holds ``page_id``, ``url``, ``fetched_at`` and ``current_rating``; a page is usable when
+    its rating is a plain decimal. ``previous_rating`` is the catalogue's own rating on the same scale and
+    ``refreshed_at`` the fetch time of the page used, NULL where the catalogue's rating stays.
+    """
+    usable = page_ratings.select(product_id_from_url("url").alias("product_id"), "fetched_at", "page_id",
+                                 plain_decimal("current_rating").alias("rating")).dropna(subset=["product_id", "rating"])
+    latest = (usable.groupBy("product_id")
+              .agg(F.max_by(F.struct("rating", "fetched_at"), F.struct("fetched_at", "page_id")).alias("page")))
+    previous = normalize_rating("rating_value")
+    rating = F.coalesce(normalize_rating("page.rating"), previous).alias("rating_value")
+    return catalog.join(latest, "product_id", "left").select(
+        *[rating if c == "rating_value" else F.col(c) for c in catalog.columns],
+        previous.alias("previous_rating"), F.col("page.fetched_at").alias("refreshed_at"))
+
+
 def product_rating_history(observations: DataFrame) -> DataFrame:
     """Per product and UTC day: distinct valid observations and the day's last rating and votes."""
     valid = (observations.select(*RAW_COLUMNS).dropDuplicates()

@@ -57,16 +57,17 @@ def stamp_observation(pages: DataFrame) -> DataFrame:
             .withColumn("scraped_at", F.date_format(fetched, "yyyy-MM-dd HH:mm:ss")))
 
 
-def extract_ratings(pages: DataFrame, partitions: int | None = None) -> DataFrame:
+def extract_ratings(pages: DataFrame, partitions: int | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
     """One observation per successful page: name, rating, votes, URL and fetch time.
 
     Values stay text exactly as on the page ('23,259' stays '23,259');
-    ``scraped_at`` is the UTC fetch time as 'yyyy-MM-dd HH:mm:ss'.
+    ``scraped_at`` is the UTC fetch time as 'yyyy-MM-dd HH:mm:ss'. ``keep`` names
+    further page columns (of ``url`` and ``fetched_at``) to carry along.
     """
     ok = (spread(successful_pages(pages), partitions)
           .select("page_id", "url", "fetched_at", extract_page_fields("html").alias("f")))
     return stamp_observation(ok).select("page_id", "f.name", "f.current_rating", "f.total_votes", "source_url",
-                                        "scraped_at")
+                                        "scraped_at", *keep)
 
 
 def page_layout_breakage(pages: DataFrame, partitions: int | None = None) -> DataFrame:

@@ -5,9 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.columns import norm_key
+from ..functions.columns import nan_to_null, norm_key, normalize_rating
+from ..functions.rules import success_label
+from ..sources.sinks import stable_copy
+from .features import LABEL, clean_ratings, impute_mean
 from .market import classify_trend
 
+DRIVERS = ["purchase_intent", "price_elasticity", "brand_reputation"]
+
 
 def weekly_sales(product_sales: DataFrame) -> DataFrame:
     """One row per product and week: the report that came last corrects the others (ties: higher id)."""
@@ -53,3 +58,35 @@ def competitor_price_position(perfumes: DataFrame, product_sales: DataFrame) ->
     return (priced.join(others, ["trend_category", "brand_key"]).withColumn("competitor_avg_price", average)
             .select("product_id", "trend_category", "price", "competitor_count", "competitor_avg_price",
                     (F.col("price") / F.col("competitor_avg_price")).alias("price_ratio")))
+
+
+def brand_reputation(products: DataFrame, perfumes: DataFrame) -> DataFrame:
+    """``products`` (product_id, brand, ...) with the mean rating of their brand's other products.
+
+    It follows from totals per brand less the product's own, so that products never meet one another.
+    The brand totals are aggregated and checkpointed first: Spark then knows their size, and can split a
+    brand that holds much of the catalogue.
+    """
+    rated = perfumes.select("product_id", norm_key("brand").alias("brand_key"),
+                            normalize_rating("rating_value").cast("decimal(20,10)").alias("rating")).dropna()
+    own = rated.groupBy("product_id", "brand_key").agg(F.sum("rating").alias("own_total"), F.count("*").alias("own_count"))
+    brands = stable_copy(rated.groupBy("brand_key").agg(F.sum("rating").alias("total"), F.count("*").alias("count")))
+    total = (F.col("total") - F.coalesce("own_total", F.lit(0))).cast("double")
+    others = (F.col("count") - F.coalesce("own_count", F.lit(0))).cast("double")
+    return (products.withColumn("brand_key", norm_key("brand"))
+            .join(own, ["product_id", "brand_key"], "left").join(brands, "brand_key", "left")
+            .select(*[products[c] for c in products.columns], F.try_divide(total, others).alias("brand_reputation")))
+
+
+def price_driver_features(model_input: DataFrame, product_sales: DataFrame, perfumes: DataFrame) -> DataFrame:
+    """Per rated product: the market-hit label, purchase intent, price elasticity and brand reputation.
+
+    A missing value takes the mean over the kept rows, or 0 where no row has one.
+    """
+    kept = clean_ratings(model_input).select(
+        "product_id", "brand", success_label("rating_clean").alias(LABEL),
+        F.col("overall_purchase_intent_score").alias("purchase_intent"))
+    elasticity = price_elasticity(product_sales).select("product_id", "price_elasticity")
+    features = brand_reputation(kept, perfumes).join(elasticity, "product_id", "left")
+    known = stable_copy(features.select("product_id", LABEL, *[nan_to_null(c).alias(c) for c in DRIVERS]))
+    return impute_mean(known, DRIVERS).fillna(0.0, DRIVERS)

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..functions.columns import nan_to_null
-from ..operators import catalog, clusters, matching
+from ..operators import catalog, clusters, market, matching
 from ..sources.sinks import load_table, write_json_lines, write_parquet
 from ..sources import schemas
 from ..sources.tables import read_csv, read_input
@@ -31,6 +34,22 @@ def catalog_ingest(spark: SparkSession, data_dir: str, table: str = CATALOG_TABL
     return load_table(perfumes.withColumn("rating_value", nan_to_null("rating_value")), table)
 
 
+def analytics_database_setup(spark: SparkSession, data_dir: str, database: str = "market") -> DataFrame:
+    """Load catalogue and keyword table, create the stored trend view; return each object's row count.
+
+    Running it again replaces the contents of both tables.
+    """
+    (trends,) = inputs(spark, data_dir, "trend_features")
+    catalog_ingest(spark, data_dir, f"{database}.perfumes")
+    load_table(trends, f"{database}.trend_features")
+    market.create_trend_view(spark, f"{database}.v_perfume_market_trends", f"{database}.perfumes")
+    objects = {"perfumes": "table", "trend_features": "table", "v_perfume_market_trends": "view"}
+    return reduce(DataFrame.unionAll, [
+        spark.table(f"{database}.{name}").agg(F.count("*").alias("row_count"))
+        .select(F.lit(name).alias("object_name"), F.lit(kind).alias("object_type"), "row_count")
+        for name, kind in objects.items()])
+
+
 def list_products_page(spark: SparkSession, data_dir: str, page: int = 2, limit: int = 10,
                        brand: str | None = None) -> DataFrame:
     """One page of the product list (optionally one brand) as a single envelope row."""

@@ -12,14 +12,26 @@ from pyspark.sql import functions as F
 
 from ..operators import features as feat
 from ..operators import model as mdl
+from ..operators.prices import DRIVERS, price_driver_features
 from ..session import output_root
-from ..sources.sinks import export_report, latest_run, new_run_folder, write_parquet
-from ..sources.tables import table_path
+from ..sources.schemas import MODEL_INPUT
+from ..sources.sinks import export_report, latest_run, load_table, new_run_folder, write_parquet
+from ..sources.tables import read_source_csv, table_path
 from ..functions.rules import SUCCESS_THRESHOLD
-from .common import inputs, output
+from .common import inputs, output, prepare
 
 
-def _feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
+MODEL_INPUT_TABLE = "market.model_input"
+
+
+def model_input_ingest(spark: SparkSession, csv_path: str, table: str = MODEL_INPUT_TABLE) -> DataFrame:
+    """Load the model's input file, a CSV under its source's column names, replacing the model input table."""
+    return load_table(read_source_csv(prepare(spark), csv_path, MODEL_INPUT), table)
+
+
+def _feature_table(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    if table is not None:
+        return feat.build_features(prepare(spark).table(table).withColumnRenamed("rating_value", "rating_raw"))
     (model_input,) = inputs(spark, data_dir, "product_features")
     return feat.build_features(model_input)
 
@@ -78,9 +90,13 @@ def fit_success_model(spark: SparkSession, data_dir: str, trees: int = 100, seed
     return features, model
 
 
-def success_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the model's feature table and return it as written."""
-    folder = write_parquet(_feature_table(spark, data_dir).select(*feat.FEATURE_TABLE_COLUMNS),
+def success_features(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                     table: str | None = None) -> DataFrame:
+    """Write the model's feature table and return it as written.
+
+    Built from the file in ``data_dir``, or from ``table`` as ``model_input_ingest`` leaves it.
+    """
+    folder = write_parquet(_feature_table(spark, data_dir, table).select(*feat.FEATURE_TABLE_COLUMNS),
                            output(spark, "success_features", out_dir))
     return spark.read.parquet(folder)
 
@@ -100,6 +116,18 @@ def success_feature_importance(spark: SparkSession, data_dir: str, trees: int =
     return mdl.feature_importance(model)
 
 
+def success_price_drivers(spark: SparkSession, data_dir: str, trees: int = 100, seed: int = 42,
+                          out_dir: str | None = None) -> DataFrame:
+    """Rank purchase intent, price elasticity and brand reputation by how much each drives a market hit."""
+    tables = inputs(spark, data_dir, "product_features", "product_sales", "perfumes")
+    features = spark.read.parquet(write_parquet(price_driver_features(*tables), output(spark, "price_drivers", out_dir)))
+    train = features.where(~mdl.in_test_split("product_id", seed)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return mdl.feature_importance(mdl.train_success_model(train, trees, seed, features=DRIVERS), DRIVERS)
+    finally:
+        train.unpersist()
+
+
 def success_batch_scoring(spark: SparkSession, data_dir: str, trees: int = 100, seed: int = 42,
                           out_dir: str | None = None) -> DataFrame:
     """Score every usable product (train and test); write and return the scored table."""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.columns import nan_to_null
+from ..operators import market
 from ..operators import observations as obs
 from ..operators import pages as pg
 from ..sources import schemas
@@ -81,6 +82,20 @@ def rating_refresh(spark: SparkSession, data_dir: str, table: str = CATALOG_TABL
     return merged.select("product_id", "brand", "perfume_name", "rating_value", "rating_count", "observed_at")
 
 
+def daily_market_refresh(spark: SparkSession, data_dir: str, table: str = "market.refreshed_perfumes",
+                         out_dir: str | None = None) -> DataFrame:
+    """Daily run: ratings from the stored pages, into the catalogue, into a report per trend category.
+
+    Saves the extracted ratings, the refreshed catalogue (a table) and the report, and returns the report.
+    The catalogue file is the base of every run, so that a rerun gives the same outputs.
+    """
+    pages, perfumes = inputs(spark, data_dir, "product_pages", "perfumes")
+    path = output(spark, "daily_market_refresh", out_dir)
+    saved = spark.read.parquet(write_parquet(pg.extract_ratings(pages, keep=("url", "fetched_at")), f"{path}/observations"))
+    refreshed = load_table(obs.refresh_from_pages(perfumes, saved), table)
+    return spark.read.parquet(write_parquet(market.category_refresh_report(refreshed), f"{path}/report"))
+
+
 def product_rating_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per product and day: distinct valid observations and the day's last rating and votes."""
     (observations,) = inputs(spark, data_dir, "rating_observations")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import sentiment, sketches
+from ..operators import accords, sentiment, sketches
 from ..sources import schemas
 from ..sources.sinks import load_table, write_csv, write_parquet
 from ..sources.tables import read_input
@@ -135,3 +135,9 @@ def category_sentiment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per trend category: product-weighted social sentiment of the brands behind its products."""
     perfumes, logs = inputs(spark, data_dir, "perfumes", "sentiment_logs")
     return sentiment.category_sentiment_summary(perfumes, logs)
+
+
+def accord_social_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per fragrance accord: products carrying it, posts mentioning it and their mean sentiment."""
+    perfumes, logs = inputs(spark, data_dir, "perfumes", "sentiment_logs")
+    return accords.accord_social_sentiment(perfumes, logs)

@@ -37,6 +37,9 @@ PRODUCT_FEATURES = _struct(
     ("longevity", S), ("universal_influencer_score", D), ("overall_purchase_intent_score", D),
 )
 
+# The success model's input as its source delivers it, under uniform names.
+MODEL_INPUT = _struct(*[("rating_value" if f.name == "rating_raw" else f.name, f.dataType) for f in PRODUCT_FEATURES])
+
 SEARCH_INTEREST = _struct(
     ("interest_id", L), ("keyword_term", S), ("region", S), ("week_start", TS), ("interest", I), ("pulled_at", TS),
 )

@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from .schemas import TABLES
@@ -45,6 +46,34 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None)
     return reader.csv(path)
 
 
+def uniform_name(header: str) -> str:
+    """Column name of a file header: lower-cased, spaces as '_' ('Rating Value' -> 'rating_value')."""
+    return header.lower().replace(" ", "_")
+
+
+def read_source_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read a CSV delivery whose headers are the source's own spelling of the columns of ``schema``.
+
+    Columns are found by header in any order, others are left out, and a missing or repeated one is an
+    error, as is a value that does not fit its declared type. Text is kept as written; an
+    empty field, quoted or not, and a NaN are NULL. A quoted field may span lines, so one file is one
+    task: deliver large inputs as several files.
+    """
+    reader = (spark.read.option("header", True).option("escape", '"').option("multiLine", True)
+              .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
+    headers = reader.csv(path).columns
+    names = [uniform_name(h) for h in headers]
+    wrong = [f.name for f in schema if names.count(f.name) != 1]
+    if wrong:
+        raise ValueError(f"{path} needs exactly one column for each of {wrong}; its headers are {headers}")
+    types = {f.name: f.dataType for f in schema}
+    delivered = T.StructType([T.StructField(h, types.get(n, T.StringType())) for h, n in zip(headers, names)])
+    rows = reader.schema(delivered).option("enforceSchema", False).option("mode", "FAILFAST").csv(path).toDF(*names)
+    empty = {T.StringType(): F.lit(""), T.DoubleType(): F.lit(float("nan"))}
+    return rows.select(*[F.nullif(F.col(f.name), empty[f.dataType]).alias(f.name) if f.dataType in empty
+                         else F.col(f.name) for f in schema])
+
+
 def read_table(spark: SparkSession, name: str, jdbc: dict | None = None, args: dict | None = None) -> DataFrame:
     """Read a catalog table, a SQL query or a database table into a DataFrame.
 

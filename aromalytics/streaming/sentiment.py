@@ -1,10 +1,9 @@
 """Streaming ingestion of the social log and streaming daily high-sentiment counts.
 
-Redeliveries are exact copies (same ``log_id``, same ingestion and posting
-time). Deduplication therefore only needs to look at the partitions of the
-target that share a copy's ingestion day (or posting month): each micro-batch
-anti-joins against those partitions alone, so the work per batch follows the
-batch, not the size of the table. Writes only append rows not yet present, so
+Log ids rise in arrival order and a redelivery keeps its ``log_id``. Tables are
+therefore partitioned by ranges of ids, and a micro-batch anti-joins against the
+ranges of its own ids alone: copies are found whenever they arrive, while the work
+per batch follows the batch, not the size of the table. Writes only append rows not yet present, so
 a micro-batch replayed after a failure adds nothing twice, and nothing is
 ever rewritten.
 """
@@ -21,48 +20,51 @@ from ..sources.schemas import SENTIMENT_LOGS
 from .common import file_stream, read_if_exists, run_available
 
 HOUR_SECONDS = 3600
+# Log ids to a partition of a table: some hundred MB of rows.
+IDS_PER_RANGE = 1_000_000
 
 
-def spread_by(df: DataFrame, period: str, key: str) -> DataFrame:
-    """Range-partition on (period, key) before a period-partitioned write.
+def id_range() -> "F.Column":
+    return F.floor(F.col("log_id") / IDS_PER_RANGE).alias("id_range")
+
+
+def without_seen(rows: DataFrame, table: DataFrame | None) -> DataFrame:
+    """``rows`` whose ``log_id`` is not yet in ``table``, of which only the ranges that ``rows`` touches are read."""
+    if table is None:
+        return rows
+    touched = [r[0] for r in rows.select("id_range").distinct().collect()]
+    return rows.join(table.where(F.col("id_range").isin(touched)).select("log_id"), "log_id", "left_anti")
+
+
+def spread_by_id(df: DataFrame, *period: str) -> DataFrame:
+    """Range-partition on (period, log_id) before a write partitioned by ranges of ids.
 
     A quiet period lands in one task and one file; a busy one is split over as
-    many tasks as its size needs, so no period funnels into a single writer.
+    many tasks as its size needs, so none funnels into a single writer.
     """
     partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartitionByRange(partitions, period, key)
-
-
-def _distinct(df: DataFrame, column: str) -> list:
-    """Distinct period values of one micro-batch (the days or months the batch spans)."""
-    return [r[0] for r in df.select(column).distinct().collect()]
+    return df.repartitionByRange(partitions, *period, "log_id")
 
 
 def ingest_sentiment(spark: SparkSession, source: str, table_path: str, checkpoint: str,
                      max_files_per_trigger: int | None = None) -> DataFrame:
     """Append newly arrived log rows to the log table at ``table_path``, each ``log_id`` once.
 
-    The table is partitioned by UTC ingestion day; a batch is deduplicated
-    within itself and against the partitions of its own ingestion days.
+    A batch is deduplicated within itself and against the table's partitions of its own ids.
     Late rows (posted long before they arrive) are kept.
     """
     logs = file_stream(spark, source, SENTIMENT_LOGS, max_files_per_trigger)
 
     def append_new(batch: DataFrame, batch_id: int) -> None:
-        rows = dedupe_logs(batch).withColumn("ingest_date", utc_date("ingested_at")).persist()
+        rows = dedupe_logs(batch).select("*", id_range()).persist()
         try:
-            existing = read_if_exists(spark, table_path)
-            if existing is not None:
-                days = _distinct(rows, "ingest_date")
-                seen = existing.where(F.col("ingest_date").isin(days)).select("ingest_date", "log_id")
-                rows = rows.join(seen, ["ingest_date", "log_id"], "left_anti")
-            (spread_by(rows.select(*LOG_COLUMNS, "ingest_date"), "ingest_date", "log_id")
-             .write.mode("append").partitionBy("ingest_date").parquet(table_path))
+            new = without_seen(rows, read_if_exists(spark, table_path))
+            spread_by_id(new).write.mode("append").partitionBy("id_range").parquet(table_path)
         finally:
             rows.unpersist()
 
     run_available(logs.writeStream.foreachBatch(append_new), checkpoint)
-    stored = T.StructType(list(SENTIMENT_LOGS.fields) + [T.StructField("ingest_date", T.DateType())])
+    stored = T.StructType(list(SENTIMENT_LOGS.fields) + [T.StructField("id_range", T.LongType())])
     return spark.read.schema(stored).parquet(table_path).select(*LOG_COLUMNS)
 
 
@@ -74,9 +76,9 @@ def daily_high_sentiment(spark: SparkSession, source: str, out_path: str, checkp
     arrived before its posting day ended plus ``lateness_hours``; later rows
     are dropped, so a day's figures are final once that moment has passed.
 
-    * ``counted``: rows that count, appended after an anti-join against the
-      posting months the batch touches, so a ``log_id`` counts once across
-      batches, replays and restarts.
+    * ``counted``: rows that count, by posting month and range of ids, appended after an
+      anti-join against the ranges the batch touches, so a ``log_id`` counts once
+      across batches, replays and restarts.
     * ``progress``: the latest arrival time of each batch.
     * ``closed``: each day's rows, appended once, in the batch whose arrivals
       pass the day's close time.
@@ -94,16 +96,12 @@ def daily_high_sentiment(spark: SparkSession, source: str, out_path: str, checkp
                        & (F.unix_micros("ingested_at") < (F.unix_seconds(window_start) + close_after) * 1_000_000))
                 .select("log_id", norm_key("brand").alias("brand_key"), "mentions",
                         utc_date("posted_at").alias("post_date"))
-                .withColumn("post_month", F.trunc("post_date", "month"))
+                .select("*", F.trunc("post_date", "month").alias("post_month"), id_range())
                 .persist())
         try:
-            months = _distinct(rows, "post_month")
-            counted = read_if_exists(spark, counted_path)
-            if months:
-                if counted is not None:
-                    seen = counted.where(F.col("post_month").isin(months)).select("post_month", "log_id")
-                    rows = rows.join(seen, ["post_month", "log_id"], "left_anti")
-                (spread_by(rows, "post_month", "log_id").write.mode("append").partitionBy("post_month")
+            if not rows.isEmpty():
+                new = without_seen(rows, read_if_exists(spark, counted_path))
+                (spread_by_id(new, "post_month").write.mode("append").partitionBy("post_month", "id_range")
                  .parquet(counted_path))
         finally:
             rows.unpersist()

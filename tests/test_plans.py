@@ -15,7 +15,7 @@ from conftest import data_dir
 
 PYTHON_NODES = ("ArrowEvalPython", "BatchEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonMapInArrow")
 PYTHON_ALLOWED = {"page_rating_extract", "page_layout_breakage",
-                  "keyword_category_coverage"}
+                  "keyword_category_coverage", "accord_social_sentiment"}
 
 
 def plan_text(df) -> str:

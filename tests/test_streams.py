@@ -56,6 +56,9 @@ def test_sentiment_ingest_dedupes_across_batches_and_restarts(spark, out_dir):
     expected = sent.dedupe_logs(spark.createDataFrame(rows_with_copies, schemas.SENTIMENT_LOGS))
     assert sorted(map(str, final.collect())) == sorted(map(str, expected.collect()))
     assert rerun.count() == len(rows)
+    late = rows[3][:7] + (ts(40),) + rows[3][8:]
+    write_files(spark, [late], schemas.SENTIMENT_LOGS, os.path.join(src, "c"), 1)
+    assert ingest_sentiment(spark, src + "/*/*", sink, ckpt).count() == len(rows)
 
 
 def test_daily_stream_equals_batch_rule(spark, out_dir):
