@@ -117,18 +117,17 @@ def merge_by_key(target: str, updates: DataFrame, key: str, columns: list[str] |
     return load_table(merged.select(*current.columns), target)
 
 
-def write_csv(df: DataFrame, target: str, single_file: bool = False) -> str:
+def write_csv(df: DataFrame, target: str, rows_per_file: int = 1_000_000) -> str:
     """Write CSV with a header into a new run folder under ``target``; return that folder.
 
     Quotes are doubled and values are not trimmed; NULL is written as an empty
     field and the empty string as ``""``, so both survive ``read_csv``.
-    ``single_file`` is for small extracts only: it funnels the rows into one task.
+    Text may hold line breaks, so a reader takes each file in one task: ``rows_per_file`` bounds it.
     """
-    out = df.coalesce(1) if single_file else df
     folder = new_run_folder(target)
-    (out.write.mode("errorifexists").option("header", True).option("escape", '"').option("quoteAll", False)
+    (df.write.mode("errorifexists").option("header", True).option("escape", '"').option("quoteAll", False)
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-     .option("emptyValue", '""').option("nullValue", "").csv(folder))
+     .option("emptyValue", '""').option("nullValue", "").option("maxRecordsPerFile", rows_per_file).csv(folder))
     return folder
 
 
