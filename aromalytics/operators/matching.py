@@ -24,6 +24,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..sources.sinks import stable_copy
+
 AUDIENCE = r"(?i)\s+(for\s+women\s+and\s+men|for\s+women|for\s+men)\s*$"
 RULES = ["name_brand", "name_only", "brand_only"]
 
@@ -40,8 +42,8 @@ def heading_parts(name: Column) -> tuple[Column, Column]:
     return key, F.when(audience != "", audience)
 
 
-def _candidates(perfumes: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Catalogue keys per rule, aggregated: best listing per (rule, key, audience) and counts."""
+def _candidates(perfumes: DataFrame) -> DataFrame:
+    """Catalogue keys per rule, aggregated: listings, the best of all and the best of each audience."""
     name, brand = _squash(F.col("perfume_name")), _squash(F.col("brand"))
     keyed = perfumes.select(
         "product_id", F.lower(F.col("gender")).alias("audience"),
@@ -54,10 +56,12 @@ def _candidates(perfumes: DataFrame) -> tuple[DataFrame, DataFrame]:
         .alias("keys"))
     flat = keyed.select("product_id", "audience", F.explode("keys").alias("k")).select(
         "product_id", "audience", "k.rule", "k.key")
-    per_audience = flat.groupBy("rule", "key", "audience").agg(F.min("product_id").alias("audience_best"))
-    per_key = flat.groupBy("rule", "key").agg(F.min("product_id").alias("best"),
-                                              F.count(F.lit(1)).alias("candidate_count"))
-    return per_key, per_audience
+    per_audience = flat.groupBy("rule", "key", "audience").agg(F.min("product_id").alias("best"),
+                                                                   F.count(F.lit(1)).alias("listings"))
+    entry = F.when(F.col("audience").isNotNull(), F.struct("audience", "best"))
+    return per_audience.groupBy("rule", "key").agg(
+        F.min("best").alias("best"), F.sum("listings").alias("candidate_count"),
+        F.map_from_entries(F.collect_list(entry)).alias("audience_best"))
 
 
 def _heading_probes(headings: DataFrame) -> DataFrame:
@@ -81,24 +85,20 @@ def heading_catalog_match(observations: DataFrame, perfumes: DataFrame) -> DataF
     """Per distinct scraped heading: the matched listing, the rule used and the candidate count.
 
     Columns: heading_key, audience, observation_count, product_id,
-    match_rule, candidate_count. 'Unknown' headings are left out.
+    match_rule, candidate_count. 'Unknown' headings are left out. The catalogue's keys are
+    written out before the join, so that Spark can split a brand that ends many headings.
     """
     key, audience = heading_parts(F.col("name"))
     headings = (observations.where(F.col("name").isNotNull() & (F.lower(F.trim("name")) != "unknown"))
                 .select(key.alias("heading_key"), audience.alias("audience"))
                 .where(F.col("heading_key") != "")
                 .groupBy("heading_key", "audience").agg(F.count(F.lit(1)).alias("observation_count")))
-    per_key, per_audience = _candidates(perfumes)
     probes = _heading_probes(headings.select("heading_key", "audience"))
-    hits = probes.join(per_key, ["rule", "key"])
-    pa = per_audience.alias("pa")
-    hits = (hits.alias("h").join(pa, (F.col("h.rule") == F.col("pa.rule")) & (F.col("h.key") == F.col("pa.key"))
-                                 & (F.col("h.audience") == F.col("pa.audience")), "left")
-            .select("h.*", "pa.audience_best")
+    hits = (probes.join(stable_copy(_candidates(perfumes)), ["rule", "key"])
             .withColumn("rank", F.array_position(F.array(*[F.lit(r) for r in RULES]), F.col("rule"))))
     best = (hits.groupBy("heading_key", "audience")
             .agg(F.min(F.struct("rank", (-F.length("key")).alias("neg_len"),
-                                F.coalesce("audience_best", "best").alias("product_id"),
+                                F.coalesce(F.try_element_at("audience_best", F.col("audience")), F.col("best")).alias("product_id"),
                                 "rule", "candidate_count")).alias("m")))
     h, b = headings.alias("hd"), best.alias("b")
     cond = (F.col("hd.heading_key") == F.col("b.heading_key")) & F.col("hd.audience").eqNullSafe(F.col("b.audience"))

@@ -64,7 +64,7 @@ def brand_reputation(products: DataFrame, perfumes: DataFrame) -> DataFrame:
     """``products`` (product_id, brand, ...) with the mean rating of their brand's other products.
 
     It follows from totals per brand less the product's own, so that products never meet one another.
-    The brand totals are aggregated and checkpointed first: Spark then knows their size, and can split a
+    The brand totals are aggregated and written out first: Spark then knows their size, and can split a
     brand that holds much of the catalogue.
     """
     rated = perfumes.select("product_id", norm_key("brand").alias("brand_key"),

@@ -86,13 +86,16 @@ def load_table(df: DataFrame, name: str, partition_by: list[str] | None = None)
 
 
 def stable_copy(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the reliable checkpoint folder and cut its lineage.
+    """Write ``df`` once below the reliable checkpoint folder and return it as read from there.
 
-    Used by iterative jobs: the checkpoint lives on shared storage, so a lost
-    executor recomputes at most one step, and plans stay short.
+    Used by iterative jobs and for aggregates that are joined: the copy lives on shared
+    storage, so a lost executor recomputes at most one step, and plans stay short. Unlike a
+    checkpoint it does not keep its partitioning, so that Spark can split a hot key when it is joined.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    folder = new_run_folder(f"{ensure_checkpoint_dir(spark)}/copies")
+    df.write.mode("errorifexists").parquet(folder)
+    return spark.read.schema(df.schema).parquet(folder)
 
 
 def merge_by_key(target: str, updates: DataFrame, key: str, columns: list[str] | None = None,
