@@ -133,10 +133,6 @@ class LicenseScanner:
         return sorted(kept)
 
 
-# Without one of these no rule can match.
-GATE = re.compile(rb"licen[sc]| cc by | cc0|public domain|rights")
-
-
 def license_scan(documents: DataFrame) -> DataFrame:
     """Per document: its words, the places of the fixed phrases, and the licenses it states.
 
@@ -150,8 +146,6 @@ def license_scan(documents: DataFrame) -> DataFrame:
         def scan(text: str) -> tuple:
             words = scanner.words(text)
             line = b" " + b" ".join(words) + b" "
-            if not GATE.search(line):
-                return len(words), 0, None, None, "", "", 0.0
             base, found = scanner.phrase_findings(line), scanner.findings(line)
             starts = [f.start for f in base]
             labels = {f.label for f in base}

@@ -156,6 +156,13 @@ def test_license_phrases_and_suppression(spark):
                    (0, None, None, "lgpl"), (0, None, None, "")]
 
 
+def test_licenses_are_found_without_the_word_license(spark):
+    expected = {"Released under GPL v3": "gpl-3", "available under MIT.": "mit", "distributed under Apache 2.0": "apache-2",
+                "published under the BSD 3-Clause terms": "bsd-3", "provided under MPL-2.0": "mpl-2", "MIT No Attribution": "mit-0"}
+    got = licenses.license_scan(frame(spark, list(expected))).orderBy("doc_id").collect()
+    assert [r.labels for r in got] == list(expected.values())
+
+
 def test_quality_classifier_on_held_out_texts(spark):
     rng = random.Random(9)
 
