@@ -3,7 +3,8 @@
 Every license family has hand-written patterns for its name and its short identifier;
 each is set into the forms in which licenses are stated (an SPDX tag, a grant such as
 "released under ...", a link, the bare title), which gives some hundreds of expressions.
-A family's expressions run only on texts that hold its keyword. Rules are ordered by
+A family's expressions run only on texts that hold its identifier or the fixed part of
+its name, which is read off the name's expression. Rules are ordered by
 priority: a finding that lies within a finding of an earlier rule is dropped, so that
 "GNU Lesser General Public License" is not reported as the GPL as well.
 
@@ -24,52 +25,52 @@ from .text_batches import map_texts
 # Fixed phrases that always count, with their labels.
 PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
 
-# Label, keyword that a text must hold, identifier and name; a family comes before those its names contain.
+# Label, identifier and name; a family comes before those its names contain.
 FAMILIES = (
-    ("cc-by-nc-sa", "nc", r"cc by nc sa(?: \d 0)?", r"creative commons attribution non ?commercial share ?alike"),
-    ("cc-by-nc-nd", "nc", r"cc by nc nd(?: \d 0)?", r"creative commons attribution non ?commercial no ?deriv\w*"),
-    ("cc-by-nc", "nc", r"cc by nc(?: \d 0)?", r"creative commons attribution non ?commercial"),
-    ("cc-by-sa", "sa", r"cc by sa(?: \d 0)?", r"creative commons attribution share ?alike"),
-    ("cc-by-nd", "nd", r"cc by nd(?: \d 0)?", r"creative commons attribution no ?deriv\w*"),
-    ("cc-by", "cc", r"cc by(?: \d 0)?", r"creative commons attribution"),
-    ("cc0", "cc0", r"cc0(?: 1 0)?", r"cc0 (?:public domain|universal)\w*"),
-    ("agpl-3", "affero", r"agpl ?v?3(?: 0)?(?: only| or later)?", r"(?:gnu )?affero general public license"),
-    ("lgpl-2", "lesser", r"lgpl ?v?2(?: [01])?(?: only| or later)?", r"(?:gnu )?(?:lesser|library) general public license(?: \w+)? 2"),
-    ("lgpl-3", "lesser", r"lgpl ?v?3(?: 0)?(?: only| or later)?", r"(?:gnu )?lesser general public license(?: (?:version|v))? 3"),
-    ("lgpl", "lesser", r"lgpl", r"(?:gnu )?lesser general public license"),
-    ("gpl-2", "general public", r"gpl ?v?2(?: 0)?(?: only| or later)?", r"(?:gnu )?general public license(?: (?:version|v))? 2"),
-    ("gpl-3", "general public", r"gpl ?v?3(?: 0)?(?: only| or later)?", r"(?:gnu )?general public license(?: (?:version|v))? 3"),
-    ("gpl", "general public", r"gnu gpl", r"(?:gnu )?general public license"),
-    ("gfdl", "free documentation", r"gfdl(?: 1 \d)?", r"(?:gnu )?free documentation license"),
-    ("apache-2", "apache", r"apache 2(?: 0)?", r"apache (?:software )?license(?: version)? 2(?: 0)?"),
-    ("apache-1", "apache", r"apache 1(?: \d)?", r"apache (?:software )?license(?: version)? 1(?: \d)?"),
-    ("mit-0", "mit", r"mit 0", r"mit no attribution(?: license)?"),
-    ("mit", "mit", r"mit", r"(?:mit|expat) (?:style )?licen[sc]e"),
-    ("bsd-2", "bsd", r"bsd 2 clause", r"(?:simplified|freebsd|2 clause|two clause) bsd licen[sc]e"),
-    ("bsd-3", "bsd", r"bsd 3 clause", r"(?:new|revised|modified|3 clause|three clause) bsd licen[sc]e"),
-    ("bsd-4", "bsd", r"bsd 4 clause", r"(?:original|4 clause|four clause) bsd licen[sc]e"),
-    ("bsd", "bsd", r"0?bsd", r"bsd (?:style )?licen[sc]e"),
-    ("mpl-2", "mozilla", r"mpl 2(?: 0)?", r"mozilla public license(?: (?:version|v))? 2(?: 0)?"),
-    ("mpl", "mozilla", r"mpl(?: 1 [01])?", r"mozilla public license"),
-    ("epl-2", "eclipse", r"epl 2(?: 0)?", r"eclipse public license(?: (?:version|v))? 2(?: 0)?"),
-    ("epl", "eclipse", r"epl(?: 1 0)?", r"eclipse public license"),
-    ("cddl", "common development", r"cddl(?: 1 \d)?", r"common development and distribution license"),
-    ("eupl", "european union", r"eupl(?: 1 \d)?", r"european union public licen[sc]e"),
-    ("isc", "isc", r"isc", r"isc licen[sc]e"),
-    ("zlib", "zlib", r"zlib", r"zlib (?:libpng )?licen[sc]e"),
-    ("bsl-1", "boost", r"bsl 1(?: 0)?", r"boost software license"),
-    ("artistic-2", "artistic", r"artistic 2(?: 0)?", r"artistic license(?: (?:version|v))? 2(?: 0)?"),
-    ("artistic", "artistic", r"artistic(?: 1 0)?", r"artistic license"),
-    ("unlicense", "unlicense", r"unlicense", r"the unlicense"),
-    ("wtfpl", "wtfpl", r"wtfpl", r"do what the fuck you want to public license"),
-    ("ofl-1", "open font", r"ofl 1(?: 1)?", r"(?:sil )?open font license"),
-    ("odbl", "open database", r"odbl(?: 1 0)?", r"open (?:data commons )?(?:open )?database license"),
-    ("pddl", "public domain dedication", r"pddl(?: 1 0)?", r"public domain dedication and license"),
-    ("psf-2", "python software", r"psf 2(?: 0)?", r"python software foundation license"),
-    ("ms-pl", "microsoft public", r"ms pl", r"microsoft public license"),
-    ("postgresql", "postgresql", r"postgresql", r"postgresql licen[sc]e"),
-    ("public-domain", "public domain", r"public domain", r"(?:released|dedicated|placed) (?:in)?to the public domain"),
-    ("proprietary", "reserved", r"proprietary", r"all rights (?:are )?reserved"),
+    ("cc-by-nc-sa", r"cc by nc sa(?: \d 0)?", r"creative commons attribution non ?commercial share ?alike"),
+    ("cc-by-nc-nd", r"cc by nc nd(?: \d 0)?", r"creative commons attribution non ?commercial no ?deriv\w*"),
+    ("cc-by-nc", r"cc by nc(?: \d 0)?", r"creative commons attribution non ?commercial"),
+    ("cc-by-sa", r"cc by sa(?: \d 0)?", r"creative commons attribution share ?alike"),
+    ("cc-by-nd", r"cc by nd(?: \d 0)?", r"creative commons attribution no ?deriv\w*"),
+    ("cc-by", r"cc by(?: \d 0)?", r"creative commons attribution"),
+    ("cc0", r"cc0(?: 1 0)?", r"cc0 (?:public domain|universal)\w*"),
+    ("agpl-3", r"agpl ?v?3(?: 0)?(?: only| or later)?", r"(?:gnu )?affero general public license"),
+    ("lgpl-2", r"lgpl ?v?2(?: [01])?(?: only| or later)?", r"(?:gnu )?(?:lesser|library) general public license(?: \w+)? 2"),
+    ("lgpl-3", r"lgpl ?v?3(?: 0)?(?: only| or later)?", r"(?:gnu )?lesser general public license(?: version| v)? 3"),
+    ("lgpl", r"lgpl", r"(?:gnu )?(?:lesser|library) general public license"),
+    ("gpl-2", r"gpl ?v?2(?: 0)?(?: only| or later)?", r"(?:gnu )?general public license(?: version| v)? 2"),
+    ("gpl-3", r"gpl ?v?3(?: 0)?(?: only| or later)?", r"(?:gnu )?general public license(?: version| v)? 3"),
+    ("gpl", r"gnu gpl", r"(?:gnu )?general public license"),
+    ("gfdl", r"gfdl(?: 1 \d)?", r"(?:gnu )?free documentation license"),
+    ("apache-2", r"apache 2(?: 0)?", r"apache (?:software )?license(?: version)? 2(?: 0)?"),
+    ("apache-1", r"apache 1(?: \d)?", r"apache (?:software )?license(?: version)? 1(?: \d)?"),
+    ("mit-0", r"mit 0", r"mit no attribution(?: license)?"),
+    ("mit", r"mit", r"(?:mit|expat) (?:style )?licen[sc]e"),
+    ("bsd-2", r"bsd 2 clause", r"(?:simplified|freebsd|2 clause|two clause) bsd licen[sc]e"),
+    ("bsd-3", r"bsd 3 clause", r"(?:new|revised|modified|3 clause|three clause) bsd licen[sc]e"),
+    ("bsd-4", r"bsd 4 clause", r"(?:original|4 clause|four clause) bsd licen[sc]e"),
+    ("bsd", r"0?bsd", r"bsd (?:style )?licen[sc]e"),
+    ("mpl-2", r"mpl 2(?: 0)?", r"mozilla public license(?: version| v)? 2(?: 0)?"),
+    ("mpl", r"mpl(?: 1 [01])?", r"mozilla public license"),
+    ("epl-2", r"epl 2(?: 0)?", r"eclipse public license(?: version| v)? 2(?: 0)?"),
+    ("epl", r"epl(?: 1 0)?", r"eclipse public license"),
+    ("cddl", r"cddl(?: 1 \d)?", r"common development and distribution license"),
+    ("eupl", r"eupl(?: 1 \d)?", r"european union public licen[sc]e"),
+    ("isc", r"isc", r"isc licen[sc]e"),
+    ("zlib", r"zlib", r"zlib (?:libpng )?licen[sc]e"),
+    ("bsl-1", r"bsl 1(?: 0)?", r"boost software license"),
+    ("artistic-2", r"artistic 2(?: 0)?", r"artistic license(?: version| v)? 2(?: 0)?"),
+    ("artistic", r"artistic(?: 1 0)?", r"artistic license"),
+    ("unlicense", r"unlicense", r"the unlicense"),
+    ("wtfpl", r"wtfpl", r"do what the fuck you want to public license"),
+    ("ofl-1", r"ofl 1(?: 1)?", r"(?:sil )?open font license"),
+    ("odbl", r"odbl(?: 1 0)?", r"open (?:data commons )?(?:open )?database license"),
+    ("pddl", r"pddl(?: 1 0)?", r"public domain dedication and license"),
+    ("psf-2", r"psf 2(?: 0)?", r"python software foundation license"),
+    ("ms-pl", r"ms pl", r"microsoft public license"),
+    ("postgresql", r"postgresql", r"postgresql licen[sc]e"),
+    ("public-domain", r"public domain", r"(?:released|dedicated|placed) (?:in)?to the public domain"),
+    ("proprietary", r"proprietary", r"all rights (?:are )?reserved"),
 )
 
 # Form of statement, expression around identifier or name, and how sure it is.
@@ -96,15 +97,24 @@ WORDS_ONLY = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or 48 <= b <= 57 o
                    for b in range(256))
 
 
+# Parts of a name's expression that differ between its matches: groups, sets, classes, optional characters.
+VARIABLE = re.compile(r"\([^()]*\)\??|\[[^]]*\]|\\w\*|.\?")
+
+
+def fixed_part(name: str) -> str:
+    """The longest string that every match of a name's expression holds."""
+    return max(VARIABLE.split(name), key=len)
+
+
 class LicenseScanner:
     """The compiled rules, in order of priority."""
 
     def __init__(self, families=FAMILIES, forms=FORMS, phrases=PHRASES):
         whole = lambda body: re.compile(f" {body}(?= )".encode())
         self.phrases = [(whole(phrase), label) for phrase, label in phrases.items()]
-        self.families = [(keyword.encode(), re.compile(f" {ident} ".encode()),
+        self.families = [(fixed_part(name).encode(), re.compile(f" {ident} ".encode()),
                           [(whole(form.format(id=ident, name=name)), label, sure) for _, form, sure in forms])
-                         for label, keyword, ident, name in families]
+                         for label, ident, name in families]
 
     @staticmethod
     def words(text: str) -> list[bytes]:
@@ -123,8 +133,8 @@ class LicenseScanner:
     def findings(self, line: bytes) -> list[Finding]:
         """Findings of all rules; one inside an earlier rule's finding is suppressed."""
         kept: list[Finding] = []
-        for keyword, ident, rules in self.families:
-            if keyword not in line and not ident.search(line):
+        for part, ident, rules in self.families:
+            if part not in line and not ident.search(line):
                 continue
             for pattern, label, sure in rules:
                 for a, b in self.places(pattern, line):

@@ -163,6 +163,24 @@ def test_licenses_are_found_without_the_word_license(spark):
     assert [r.labels for r in got] == list(expected.values())
 
 
+def test_every_license_is_found_by_each_form_of_its_names():
+    def example(expression: str) -> str:
+        """The shortest text that an expression of a license's name matches."""
+        for part, new in ((r"\(\?:[^()]*\)\?|\\w\*|.\?", ""), (r"\(\?:([^()|]*)[^()]*\)|\[(.)[^]]*\]", r"\1\2")):
+            expression = re.sub(part, new, expression)
+        return expression
+
+    scanner = licenses.LicenseScanner()
+    labels = lambda text: {f.label for f in scanner.findings(b" " + b" ".join(scanner.words(text)) + b" ")}
+    for label, ident, name in licenses.FAMILIES:
+        for text in (f"Released under {example(ident)}.", f"SPDX-License-Identifier: {example(ident)}", example(name)):
+            assert labels(text) == {label}, text
+    stated = {"Creative Commons Attribution-ShareAlike 4.0": "cc-by-sa", "Expat license": "mit",
+              "Licensed under a Creative Commons Attribution 4.0 license": "cc-by", "Open Data Commons Database License": "odbl",
+              "GNU Library General Public License version 2": "lgpl-2", "GNU Library General Public License": "lgpl"}
+    assert {text: labels(text) for text in stated} == {text: {label} for text, label in stated.items()}
+
+
 def test_quality_classifier_on_held_out_texts(spark):
     rng = random.Random(9)
 
