@@ -1,10 +1,13 @@
 """Benchmark decontamination by spaced seeds, with DataFrame functions only.
 
 A document is contaminated if it holds a passage of a benchmark item, even one with some
-words replaced. Fixed masks pick words at set distances and ignore those between, so that
-a replaced word breaks only the seeds that look at it. Seeds of documents and items are
-hashed and joined; around each hit the two texts are laid side by side, and the best
-stretch of agreeing words decides.
+words replaced. A fixed mask picks words at set distances and ignores those between.
+Seeds of documents and items are hashed and joined; at each hit the two texts are laid
+side by side, and the best stretch of agreeing words decides.
+
+No accepted passage is without a seed. A stretch of n words, d of them replaced, scores
+n - 3d. It has n - SPAN + 1 places for the mask, and a replaced word spoils three of them at
+most, so that one is left whenever the score is SPAN or more.
 """
 
 from __future__ import annotations
@@ -16,12 +19,14 @@ from pyspark.sql import functions as F
 
 from .tables import shared_copy
 
-# Word positions that each mask looks at.
-MASKS = ((0, 1, 3, 4, 6, 8), (0, 2, 3, 5, 7, 8))
-SPAN = 9
+# Word positions that the mask looks at: no more than MISMATCH + 1, or passages would go without a seed.
+MASK = (0, 1, 3)
+SPAN = 4
 # An agreeing word adds 1 to a stretch, a differing one takes MISMATCH away.
 MISMATCH = 2
 MIN_OVERLAP = 10
+# A lower score, from SPAN, is enough if this share of the item's words stands in the document.
+WHOLE_ITEM = 0.6
 # Seeds of the benchmark that are copied to every executor at a time (24 bytes each).
 SEEDS_A_BLOCK = 1_000_000
 
@@ -33,14 +38,10 @@ def word_hashes(text: Column) -> Column:
 
 
 def seeds(hashed: DataFrame, key: str) -> DataFrame:
-    """(key, at, seed) for every mask at every word position; ``hashed`` holds ``key`` and ``words``."""
+    """(key, at, seed) at every word position; ``hashed`` holds ``key`` and ``words``."""
     places = F.size("words") - SPAN + 1
-    of_mask = lambda number, mask: F.transform(
-        F.sequence(F.lit(0), places - 1),
-        lambda i: F.xxhash64(F.lit(number), *[F.get("words", i + step) for step in mask]))
-    every = F.concat(*[of_mask(number, mask) for number, mask in enumerate(MASKS)])
-    return (hashed.where(places > 0).select(key, places.alias("places"), F.posexplode(every).alias("n", "seed"))
-            .select(key, (F.col("n") % F.col("places")).alias("at"), "seed"))
+    every = F.transform(F.sequence(F.lit(0), places - 1), lambda i: F.xxhash64(*[F.get("words", i + step) for step in MASK]))
+    return hashed.where(places > 0).select(key, F.posexplode(every).alias("at", "seed"))
 
 
 def seed_hits(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -51,7 +52,7 @@ def seed_hits(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """
     hashed = documents.select("doc_id", word_hashes(F.col("text")).alias("words"))
     known = (seeds(benchmark.select("item_id", word_hashes(F.col("text")).alias("words")), "item_id")
-             .groupBy("item_id", "seed").agg(F.min("at").alias("item_at")))
+             .select("item_id", "seed", F.col("at").alias("item_at")).distinct())
     known = shared_copy(known, "benchmark-seeds")
     blocks = -(-max(known.count(), 1) // SEEDS_A_BLOCK)
     found = []
@@ -62,33 +63,41 @@ def seed_hits(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionAll, found).distinct()
 
 
-def best_stretch(agrees: Column) -> Column:
-    """Score of the best stretch of an array of booleans."""
+def accepted_score(agrees: Column, min_overlap: int) -> Column:
+    """Score of the best stretch of an item's agreeing words, NULL if it is no passage."""
     def step(acc: Column, same: Column) -> Column:
         run = F.greatest(acc["run"] + F.when(same, 1).otherwise(-MISMATCH), F.lit(0))
-        return F.struct(run.alias("run"), F.greatest(acc["best"], run).alias("best"))
+        return F.struct(run.alias("run"), F.greatest(acc["best"], run).alias("best"),
+                        (acc["same"] + same.cast("int")).alias("same"), (acc["n"] + 1).alias("n"))
+
+    def judge(acc: Column) -> Column:
+        whole = (acc["best"] >= SPAN) & (acc["same"] >= WHOLE_ITEM * acc["n"])
+        return F.when((acc["best"] >= min_overlap) | whole, acc["best"])
 
-    return F.aggregate(agrees, F.struct(F.lit(0).alias("run"), F.lit(0).alias("best")), step, lambda acc: acc["best"])
+    return F.aggregate(agrees, F.struct(*[F.lit(0).alias(x) for x in ("run", "best", "same", "n")]), step, judge)
 
 
 def overlaps(documents: DataFrame, benchmark: DataFrame, min_overlap: int = MIN_OVERLAP) -> DataFrame:
     """(doc_id, item_id, overlap): documents and the benchmark items they hold a passage of.
 
     ``overlap`` is the number of agreeing words of the best stretch, less MISMATCH for every
-    differing word inside it. Texts of fewer than SPAN words (also NULL and empty ones) are
-    too short to be a passage and match nothing; either table may be empty; rows repeated
-    under one id count once; other columns are ignored.
+    differing word inside it. It counts from ``min_overlap``, or if most of the item is there.
+    Texts of fewer than SPAN words (also NULL and empty ones) are too short to be a passage
+    and match nothing; either table may be empty; rows repeated under one id count once;
+    other columns are ignored.
     """
     # the copy's size tells the planner whether the documents must be shuffled to meet it
-    hits = shared_copy(seed_hits(documents, benchmark), "benchmark-hits")
+    hits = shared_copy(seed_hits(documents, benchmark).groupBy("doc_id")
+                       .agg(F.collect_list(F.struct("item_id", "shift")).alias("hits")), "benchmark-hits")
     items = benchmark.select("item_id", word_hashes(F.col("text")).alias("item_words"))
     aligned = (documents.select("doc_id", "text").join(hits, "doc_id")
-               .select("doc_id", "item_id", "shift", word_hashes(F.col("text")).alias("words")).join(items, "item_id"))
+               .select("doc_id", word_hashes(F.col("text")).alias("words"), "hits")
+               .select("doc_id", "words", F.inline("hits")).join(items, "item_id"))
     agrees = F.transform("item_words", lambda w, i: F.coalesce(
         F.when(F.col("shift") + i >= 0, F.get("words", F.greatest(F.col("shift") + i, F.lit(0)))) == w, F.lit(False)))
-    return (aligned.select("doc_id", "item_id", best_stretch(agrees).alias("overlap"))
+    return (aligned.select("doc_id", "item_id", accepted_score(agrees, min_overlap).alias("overlap"))
             .groupBy("doc_id", "item_id").agg(F.max("overlap").alias("overlap"))
-            .where(F.col("overlap") >= min_overlap))
+            .where(F.col("overlap").isNotNull()))
 
 
 def contaminated_documents(documents: DataFrame, benchmark: DataFrame) -> DataFrame:

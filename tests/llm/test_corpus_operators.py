@@ -122,6 +122,16 @@ def test_substituted_benchmark_passages_are_found(spark):
     assert contamination.contaminated_documents(frame(spark, texts), benchmark.limit(0)).count() == 0
 
 
+def test_short_and_evenly_substituted_benchmark_items_are_found(spark):
+    rng = random.Random(6)
+    items = [words(rng, n) for n in (6, 9, 15, 16, 20, 27, 38, 59)]
+    texts = [" ".join(items[0]), " ".join(words(rng, 20) + items[1] + words(rng, 20))]
+    texts += [" ".join("other" if i % every == every - 1 else w for i, w in enumerate(item)) for item in items[2:] for every in (4, 5)]
+    benchmark = spark.createDataFrame([(i, " ".join(item)) for i, item in enumerate(items)], "item_id bigint, text string")
+    rows = contamination.overlaps(frame(spark, texts), benchmark).collect()
+    assert sorted((r.doc_id, r.item_id) for r in rows) == [(i, i if i < 2 else i // 2 + 1) for i in range(len(texts))]
+
+
 @needs_tokenizers
 def test_tokenizers_give_their_libraries_ids(spark):
     from tokenizers import Tokenizer
