@@ -7,8 +7,8 @@ than the running stage.
 
 Defined cases, for all stages: rows with a NULL text count as empty documents and pass
 through with their NULL; an empty table gives an empty table; columns beyond doc_id and
-text are carried along, whatever their names; of rows that repeat one doc_id, the
-near-duplicate stage keeps one.
+text are carried along, whatever their names; of rows that repeat both doc_id
+and text, the near-duplicate stage keeps one.
 """
 
 from __future__ import annotations
@@ -27,15 +27,21 @@ def without(docs: DataFrame, ids: DataFrame) -> DataFrame:
     return docs.join(gone, docs["doc_id"] == gone["gone_id"], "left_anti")
 
 
-def one_row_per_id(docs: DataFrame) -> DataFrame:
-    """``docs`` with one row for every doc_id; only repeated ones are shuffled. Rows without an id all stay."""
+def told_apart(docs: DataFrame) -> DataFrame:
+    """(doc_id, text, document): every row of ``docs`` whole, under an id of its own.
+
+    Texts that share one doc_id get ids hashed from both; rows that repeat both are one
+    document. Only rows of repeated ids are shuffled. Rows without an id all stay.
+    """
+    whole = docs.select("doc_id", "text", F.struct("*").alias("document"))
     repeated = shared_copy(docs.groupBy("doc_id").count().where("count > 1 and doc_id is not null")
                            .select(F.col("doc_id").alias("repeated_id")), "repeated-ids")
     if repeated.isEmpty():
-        return docs
-    matches = docs["doc_id"] == repeated["repeated_id"]
-    return docs.join(repeated, matches, "left_anti").unionByName(
-        docs.join(repeated, matches, "left_semi").dropDuplicates(["doc_id"]))
+        return whole
+    matches = whole["doc_id"] == repeated["repeated_id"]
+    several = whole.join(repeated, matches, "left_semi").dropDuplicates(["doc_id", "text"])
+    return whole.join(repeated, matches, "left_anti").unionByName(
+        several.withColumn("doc_id", F.xxhash64("doc_id", "text")))
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -48,13 +54,14 @@ def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the first document of every group of near copies."""
-    docs = one_row_per_id(docs)
-    return without(docs, near_duplicates.near_duplicates(docs).where(~F.col("kept")))
+    rows = told_apart(docs)
+    return without(rows, near_duplicates.near_duplicates(rows).where(~F.col("kept"))).select("document.*")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop the documents that hold a passage of the benchmark."""
-    return without(docs, contamination.overlaps(docs, read_corpus(spark, data_dir, "benchmark")))
+    rows = told_apart(docs)
+    return without(rows, contamination.overlaps(rows, read_corpus(spark, data_dir, "benchmark"))).select("document.*")
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

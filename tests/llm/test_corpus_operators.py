@@ -14,6 +14,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from aromalytics.llm import (bpe, chat, contamination, licenses, near_duplicates, nearest, quality, repeats, secrets,
                              token_counts)
 
@@ -132,6 +133,18 @@ def test_short_and_evenly_substituted_benchmark_items_are_found(spark):
     assert sorted((r.doc_id, r.item_id) for r in rows) == [(i, i if i < 2 else i // 2 + 1) for i in range(len(texts))]
 
 
+def test_different_texts_under_one_id_are_judged_apart(spark, out_dir):
+    rng = random.Random(8)
+    item, first, second = (" ".join(words(rng, 30)) for _ in range(3))
+    spark.createDataFrame([(1, item)], "item_id bigint, text string").write.parquet(f"{out_dir}/benchmark.parquet")
+    docs = spark.createDataFrame([(1, first), (1, second), (1, second), (1, item), (2, first + " end")], "doc_id bigint, text string")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, out_dir)
+    texts = [r.text.removesuffix(" end") for r in kept.collect()]
+    assert sorted(texts) == sorted([first, second, item])
+    clean = corpus_pipeline.drop_contaminated(spark, kept, out_dir).collect()
+    assert sorted(r.text.removesuffix(" end") for r in clean) == sorted([first, second])
+
+
 @needs_tokenizers
 def test_tokenizers_give_their_libraries_ids(spark):
     from tokenizers import Tokenizer
