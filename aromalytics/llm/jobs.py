@@ -10,7 +10,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from . import bpe, contamination, licenses, near_duplicates, nearest, quality, repeats, secrets, token_counts
+from . import (bpe, contamination, language_id, licenses, near_duplicates, nearest, quality, ranked_search, repeats,
+               secrets, token_counts)
 from .tables import read_corpus
 
 
@@ -62,3 +63,13 @@ def good_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best matches of every hundredth embedding."""
     return nearest.nearest_embeddings(read_corpus(spark, data_dir, "embeddings"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, learned from three quarters of the labelled ones."""
+    return language_id.document_languages(read_corpus(spark, data_dir, "documents"))
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 best-matching documents of every benchmark item."""
+    return ranked_search.ranked_search(read_corpus(spark, data_dir, "documents"), read_corpus(spark, data_dir, "benchmark"))
