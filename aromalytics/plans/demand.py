@@ -14,7 +14,7 @@ def regional_demand_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     return demand.regional_demand_growth(*inputs(spark, data_dir, "search_interest"))
 
 
-def trend_features_build(spark: SparkSession, data_dir: str, table: str = "market.trend_features") -> DataFrame:
+def trend_features_build(spark: SparkSession, data_dir: str, table: str = "market.search_demand") -> DataFrame:
     """Build the keyword table (mean demand and growth) from weekly interest, replacing the table."""
     return load_table(demand.trend_features_build(*inputs(spark, data_dir, "search_interest")), table)
 

@@ -16,6 +16,7 @@ import uuid
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..session import ensure_checkpoint_dir, output_root
 
@@ -46,8 +47,17 @@ def latest_run(spark: SparkSession, target: str, marker: str = "*") -> str | Non
     return f"{target.rstrip('/')}/{newest}" if newest else None
 
 
+def _quote_part(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
 def _quote(name: str) -> str:
-    return ".".join(f"`{part}`" for part in name.split("."))
+    return ".".join(map(_quote_part, name.split(".")))
+
+
+def _same_type(a: T.DataType, b: T.DataType) -> bool:
+    """Equal apart from which parts may be NULL."""
+    return a.simpleString() == b.simpleString()
 
 
 def table_location(spark: SparkSession, name: str) -> str:
@@ -55,34 +65,39 @@ def table_location(spark: SparkSession, name: str) -> str:
     return f"{output_root(spark)}/tables/{name.replace('.', '/')}"
 
 
-def load_table(df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Create the namespace if missing and replace the table's contents with ``df``; return the table.
+def load_table(df: DataFrame, name: str) -> DataFrame:
+    """Create the namespace if missing and replace the table's contents with ``df``; return its columns from the table.
 
-    The rows are written as Parquet to a new run folder, then the external
-    table is pointed at that folder: in one metadata change (``SET
-    LOCATION``) when the schema is unchanged, so readers see the old or the
-    new contents and never a missing table; re-created when it changed.
-    Loading the same input twice leaves the same table. ``partition_by``
-    enables partition pruning on reads.
+    The rows are written as Parquet to a new run folder, then the external table is pointed
+    at that folder in one metadata change. Readers see the old or the new contents and
+    never a missing table, also when the columns differ: new columns are added to the table
+    first, where old rows show NULL, and columns that only the table has stay and become NULL. A column
+    keeps its type; another one is an error, and the table stays as it was. Loading the same input
+    twice leaves the same table.
     """
     spark = df.sparkSession
     if "." in name:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(name.rsplit('.', 1)[0])}")
     folder = new_run_folder(table_location(spark, name))
-    writer = df.write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(folder)
-    if spark.catalog.tableExists(name) and spark.table(name).schema == spark.read.parquet(folder).schema \
-            and not partition_by:
-        spark.sql(f"ALTER TABLE {_quote(name)} SET LOCATION '{folder}'")
-        spark.catalog.refreshTable(name)
-    else:
-        spark.sql(f"DROP TABLE IF EXISTS {_quote(name)}")
+    if not spark.catalog.tableExists(name):
+        df.write.mode("errorifexists").parquet(folder)
         spark.catalog.createTable(name, path=folder, source="parquet")
-        if partition_by:
-            spark.sql(f"MSCK REPAIR TABLE {_quote(name)}")
-    return spark.table(name)
+        return spark.table(name)
+    stored = {f.name.lower(): f for f in spark.table(name).schema}
+    given = {f.name.lower(): f for f in df.schema}
+    changed = [f.name for key, f in given.items() if key in stored and not _same_type(f.dataType, stored[key].dataType)]
+    if changed:
+        raise ValueError(f"table {name} holds {changed} with other types; load the new rows into a table of another name")
+    added = [f for key, f in given.items() if key not in stored]
+    kept = [F.col(_quote_part(f.name)) if key in given else F.lit(None).cast(f.dataType).alias(f.name)
+            for key, f in stored.items()]
+    df.select(*kept, *[F.col(_quote_part(f.name)) for f in added]).write.mode("errorifexists").parquet(folder)
+    if added:
+        columns = ", ".join(f"{_quote_part(f.name)} {f.dataType.simpleString()}" for f in added)
+        spark.sql(f"ALTER TABLE {_quote(name)} ADD COLUMNS ({columns})")
+    spark.sql(f"ALTER TABLE {_quote(name)} SET LOCATION '{folder}'")
+    spark.catalog.refreshTable(name)
+    return spark.table(name).select(*[_quote_part(c) for c in df.columns])
 
 
 def stable_copy(df: DataFrame) -> DataFrame:

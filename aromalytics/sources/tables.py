@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import re
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -74,20 +75,54 @@ def read_source_csv(spark: SparkSession, path: str, schema: T.StructType) -> Dat
                          else F.col(f.name) for f in schema])
 
 
+IS_QUERY = re.compile(r"\s*(select|with)\s", re.IGNORECASE)
+
+
+def jdbc_options(name: str, jdbc: dict) -> dict:
+    """Options of Spark's JDBC source for the table or query ``name`` and the connection ``jdbc``.
+
+    Spark splits only tables over several connections, so a query that is to be read in ranges
+    (``partitionColumn``, ``lowerBound``, ``upperBound``, ``numPartitions``) is given as a derived table. The bounds
+    only divide the rows; none is left out.
+    """
+    options = dict(jdbc)
+    ranges = [key for key in ("partitionColumn", "lowerBound", "upperBound", "numPartitions") if key in options]
+    if "partitionColumn" in ranges and len(ranges) < 4:
+        raise ValueError(f"a read in ranges needs partitionColumn, lowerBound, upperBound and numPartitions, not only {ranges}")
+    if not IS_QUERY.match(name):
+        return options | {"dbtable": name}
+    query = name.strip().rstrip(";")
+    return options | ({"dbtable": f"({query}) ranged_query"} if "partitionColumn" in ranges else {"query": query})
+
+
+def equal_to(args: dict) -> Column:
+    """Condition that every column named in ``args`` has its value; None asks for NULL, a list for one of its values."""
+    def one(column: str, value) -> Column:
+        if value is None:
+            return F.col(column).isNull()
+        return F.col(column).isin(value) if isinstance(value, (list, tuple, set)) else F.col(column) == F.lit(value)
+    return reduce(Column.__and__, [one(*item) for item in args.items()], F.lit(True))
+
+
 def read_table(spark: SparkSession, name: str, jdbc: dict | None = None, args: dict | None = None) -> DataFrame:
     """Read a catalog table, a SQL query or a database table into a DataFrame.
 
     * ``name`` alone: a table or view of the session catalog.
-    * ``name`` starting with the word SELECT or WITH: a query, with ``args`` bound as parameters.
-    * ``jdbc``: options for the JDBC source (``url``, ``user``, ...); give
-      ``partitionColumn``/``lowerBound``/``upperBound``/``numPartitions`` so the
-      read is split over many tasks instead of one connection.
+    * ``name`` starting with the word SELECT or WITH: a query.
+    * ``jdbc``: options for the JDBC source (``url``, ``user``, ...); see ``jdbc_options`` for reads over many connections.
+
+    ``args`` are the parameters of the read. A query of the session binds them to its markers
+    (``:category``). For tables, and for queries that a database runs, they are columns of the result
+    and the values that these must equal: typed conditions, which Spark pushes into the scan or the database. Parameters are
+    never pasted into SQL text, so a database query with a marker for one of them is an error.
     """
-    is_query = re.match(r"\s*(select|with)\s", name, re.IGNORECASE) is not None
-    if jdbc is not None:
-        options = dict(jdbc)
-        options.setdefault("query" if is_query else "dbtable", name)
-        return spark.read.format("jdbc").options(**options).load()
-    if is_query:
+    if jdbc is None and IS_QUERY.match(name):
         return spark.sql(name, args=args or {})
-    return spark.table(name)
+    if jdbc is None:
+        table = spark.table(name)
+    else:
+        marked = [key for key in args or {} if re.search(rf"(?<!:):{re.escape(key)}\b", name)]
+        if marked:
+            raise ValueError(f"a database query can't bind {marked}: leave out the condition and name its column in args")
+        table = spark.read.format("jdbc").options(**jdbc_options(name, jdbc)).load()
+    return table.where(equal_to(args)) if args else table

@@ -1,4 +1,4 @@
-"""Smaller operators: hashing, JSON records, observation stamping, the trend view and JDBC reads."""
+"""Smaller operators: hashing, JSON records, observation stamping, the trend view and reads of tables and databases."""
 
 from __future__ import annotations
 
@@ -6,11 +6,13 @@ import datetime as dt
 import hashlib
 import json
 
+import pytest
 from pyspark.sql import functions as F
 
 from aromalytics.functions.html import clean_extracted_fields
 from aromalytics.operators import catalog, features, market, pages, sentiment
-from aromalytics.sources.tables import read_table
+from aromalytics.sources.sinks import load_table
+from aromalytics.sources.tables import jdbc_options, read_table
 
 
 def test_hash_user_ids_with_and_without_salt(spark):
@@ -73,18 +75,29 @@ def test_drop_unrated(spark):
     assert features.drop_unrated(df).count() == 1
 
 
-def test_read_table_from_jdbc_in_memory_database(spark):
-    # an embedded in-memory database inside the Spark JVM; no server or port
-    url = "jdbc:derby:memory:aromalytics_test;create=true"
-    rows = [(i, f"brand {i % 3}", float(i) / 10) for i in range(1, 41)]
-    df = spark.createDataFrame(rows, "id bigint, brand string, score double")
-    df.write.format("jdbc").options(url=url, dbtable="SCORES", driver="org.apache.derby.jdbc.EmbeddedDriver").mode(
-        "overwrite").save()
-    back = read_table(spark, "SCORES", jdbc={"url": url, "driver": "org.apache.derby.jdbc.EmbeddedDriver",
-                                             "partitionColumn": "ID", "lowerBound": "1", "upperBound": "40",
-                                             "numPartitions": "4"})
-    assert back.rdd.getNumPartitions() == 4
-    assert sorted(tuple(r) for r in back.collect()) == rows
+RANGES = {"partitionColumn": "id", "lowerBound": "1", "upperBound": "40", "numPartitions": "4"}
+
+
+def test_database_queries_are_read_in_ranges():
+    url = {"url": "jdbc:made-up:market"}
+    assert jdbc_options("scores", url | RANGES) == url | RANGES | {"dbtable": "scores"}
+    assert jdbc_options("SELECT id FROM scores;", url) == url | {"query": "SELECT id FROM scores"}
+    assert jdbc_options("SELECT id FROM scores;\n", url | RANGES) == url | RANGES | {"dbtable": "(SELECT id FROM scores) ranged_query"}
+    with pytest.raises(ValueError, match="upperBound"):
+        jdbc_options("scores", url | {"partitionColumn": "id", "lowerBound": "1"})
+
+
+def test_database_parameters_are_never_ignored(spark):
+    with pytest.raises(ValueError, match="cat"):
+        read_table(spark, "SELECT * FROM trends WHERE category = :cat", jdbc={"url": "jdbc:made-up:market"}, args={"cat": "x"})
+
+
+def test_parameters_of_tables_are_pushed_conditions(spark):
+    load_table(spark.createDataFrame([(1, "o'ud\\"), (2, None), (3, "b"), (4, "c")], "id bigint, v string"), "test_ns.parameters")
+    ids = lambda args: sorted(r.id for r in read_table(spark, "test_ns.parameters", args=args).collect())
+    assert ids({"v": "o'ud\\"}) == [1] and ids({"v": None}) == [2] and ids({"v": ["b", "c"], "id": 4}) == [4] and ids({}) == [1, 2, 3, 4]
+    plan = read_table(spark, "test_ns.parameters", args={"v": "b"})._jdf.queryExecution().toString()
+    assert "EqualTo(v,b)" in plan
 
 
 def test_read_table_from_catalog_and_sql(spark):

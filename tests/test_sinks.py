@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 import os
+import threading
 
+import pytest
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from aromalytics.sources.buckets import BucketedTable
 from aromalytics.sources.sinks import REPORT_MARKER, export_report, latest_run, load_table, merge_by_key, write_csv
 from aromalytics.sources.tables import read_csv
 
@@ -59,3 +63,52 @@ def test_load_table_switches_to_new_rows(spark):
     second = load_table(spark.createDataFrame(AWKWARD[3:], SCHEMA), "test_ns.switch")
     assert sorted(tuple(r) for r in second.collect()) == sorted(AWKWARD[3:])
     assert sorted(tuple(r) for r in spark.table("test_ns.switch").collect()) == sorted(AWKWARD[3:])
+
+
+def test_load_table_keeps_and_adds_columns(spark):
+    load_table(spark.createDataFrame([(1, "a")], "id bigint, text string"), "test_ns.columns")
+    wider = load_table(spark.createDataFrame([(2.5, 2)], "score double, ID bigint"), "test_ns.columns")
+    assert wider.columns == ["score", "ID"] and [tuple(r) for r in wider.collect()] == [(2.5, 2)]
+    assert [tuple(r) for r in spark.table("test_ns.columns").select("id", "text", "score").collect()] == [(2, None, 2.5)]
+    with pytest.raises(ValueError, match="text"):
+        load_table(spark.createDataFrame([(3, 4)], "id bigint, text bigint"), "test_ns.columns")
+    assert spark.table("test_ns.columns").count() == 1
+
+
+def test_readers_never_miss_a_table_whose_columns_change(spark):
+    narrow = spark.createDataFrame([(i, "a") for i in range(5)], "id bigint, text string")
+    load_table(narrow, "test_ns.polled")
+    stop, seen, failures = threading.Event(), [], []
+
+    def poll():
+        while not stop.is_set():
+            try:
+                seen.append(spark.table("test_ns.polled").select("id", "text").count())
+            except Exception as error:  # noted here, raised by the assertion below
+                failures.append(error)
+
+    reader = threading.Thread(target=poll)
+    reader.start()
+    for i in range(6):
+        load_table(narrow.withColumn(f"extra_{i}", F.lit(i)) if i % 2 else narrow, "test_ns.polled")
+    stop.set()
+    reader.join()
+    assert not failures and set(seen) == {5}
+    assert {f"extra_{i}" for i in (1, 3, 5)} <= set(spark.table("test_ns.polled").columns)
+
+
+def test_an_update_rewrites_only_its_buckets(spark, out_dir):
+    path, rows = os.path.join(out_dir, "bucketed"), [(i, f"t{i}", None) for i in range(200)]
+    table = BucketedTable(spark, path, SCHEMA, "id", buckets=16)
+    assert table.read().count() == 0
+    df = spark.createDataFrame(rows, SCHEMA)
+    table.replace(df, table.touched(df))
+    before = dict(table.folders)
+    assert len(before) == 16 and sorted(map(tuple, table.read().collect())) == rows
+    touched = table.touched(spark.createDataFrame([(7,), (8,)], "id int"))
+    changed = table.read(touched).withColumn("score", F.when(F.col("id") == 7, 1.5))
+    table.replace(changed, touched)
+    assert len(touched) <= 2 and {b for b in before if before[b] != table.folders[b]} == set(touched)
+    others = BucketedTable(spark, path, SCHEMA, "id", buckets=99)
+    assert others.buckets == 16
+    assert sorted(map(tuple, others.read().collect())) == [(i, t, 1.5 if i == 7 else None) for i, t, _ in rows]

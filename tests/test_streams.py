@@ -11,7 +11,7 @@ from aromalytics.operators import pages as pg
 from aromalytics.operators import sentiment as sent
 from aromalytics.sources import schemas
 from aromalytics.streaming.pages import ingest_pages
-from aromalytics.streaming.ratings import refresh_ratings_stream
+from aromalytics.streaming.ratings import refresh_ratings_stream, refreshed_catalogue
 from aromalytics.streaming.sentiment import daily_high_sentiment, ingest_sentiment
 
 UTC = dt.timezone.utc
@@ -120,6 +120,23 @@ def test_rating_refresh_stream_ignores_order_and_repeats(spark, out_dir):
     assert after == {1: (4.6, 12), 2: (3.9, 5), 3: (2.5, 7)}
 
 
+def test_rating_refresh_stream_rewrites_few_buckets_and_takes_new_products(spark, out_dir):
+    catalog = spark.range(500).selectExpr("id AS product_id", "'A' AS brand", "concat('n', id) AS perfume_name",
+                                          "3D AS rating_value", "id AS rating_count")
+    src, state, ckpt = (os.path.join(out_dir, x) for x in ("src", "state", "ckpt"))
+    observed = lambda ids: [("n", "4.5", "7", f"https://shop.example/p/x-{i}.html", "2025-03-02 10:00:00") for i in ids]
+    write_files(spark, observed([900]), schemas.RATING_OBSERVATIONS, os.path.join(src, "a"), 1)
+    first = refresh_ratings_stream(spark, catalog.where("product_id < 490"), src + "/*/*", state, ckpt)
+    assert first.count() == 490 and first.where("observed_at IS NOT NULL").isEmpty()
+    before = refreshed_catalogue(spark, state).folders
+    write_files(spark, observed(range(10)), schemas.RATING_OBSERVATIONS, os.path.join(src, "b"), 1)
+    refresh_ratings_stream(spark, catalog.where("product_id < 490"), src + "/*/*", state, ckpt)
+    after = refreshed_catalogue(spark, state).folders
+    assert 0 < sum(before[b] != after[b] for b in before) <= 10 < len(before)
+    last = {r.product_id: (r.rating_value, r.rating_count) for r in refresh_ratings_stream(spark, catalog, src + "/*/*", state, ckpt).collect()}
+    assert last == {i: (4.5, 7) if i < 10 else (3.0, i) for i in range(500)}
+
+
 def test_page_ingest_processes_only_new_files(spark, out_dir):
     def page(i, status):
         return (i, f"https://shop.example/p/x-{i}.html", status,
