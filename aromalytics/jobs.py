@@ -81,4 +81,11 @@ JOBS = {
     "analytics_database_setup": catalog.analytics_database_setup,
     "daily_market_refresh": scraping.daily_market_refresh,
     "success_price_drivers": model.success_price_drivers,
+    "success_model_upgrade": model.success_model_upgrade,
+    "influencer_ranking": social.influencer_ranking,
+    "demographic_publication": social.demographic_publication,
+    "brand_scorecard": social.brand_scorecard,
+    "keyword_seasonality": demand.keyword_seasonality,
+    "demand_forecast": demand.demand_forecast,
+    "catalog_page_index": catalog.catalog_page_index,
 }

@@ -44,16 +44,20 @@ def list_products(perfumes: DataFrame, brand: str | None = None, fold_accents: b
     return rows.select("product_id", "brand", "perfume_name", nan_to_null("rating_value").alias("rating_value"))
 
 
+def valid_page(page: int, limit: int) -> None:
+    if not isinstance(page, int) or page < 1:
+        raise ValueError(f"page must be an integer >= 1, got {page!r}")
+    if not isinstance(limit, int) or not 1 <= limit <= MAX_PAGE_SIZE:
+        raise ValueError(f"limit must be an integer between 1 and {MAX_PAGE_SIZE}, got {limit!r}")
+
+
 def paginate(df: DataFrame, page: int = 1, limit: int = 10, order_by: str = "product_id") -> DataFrame:
     """Rows ``(page-1)*limit`` .. ``page*limit - 1`` in ``order_by`` order.
 
     Page must be at least 1 and limit between 1 and 100. Sort, offset and limit
     plan as one top-k, so each partition keeps at most ``page * limit`` rows.
     """
-    if not isinstance(page, int) or page < 1:
-        raise ValueError(f"page must be an integer >= 1, got {page!r}")
-    if not isinstance(limit, int) or not 1 <= limit <= MAX_PAGE_SIZE:
-        raise ValueError(f"limit must be an integer between 1 and {MAX_PAGE_SIZE}, got {limit!r}")
+    valid_page(page, limit)
     return df.orderBy(order_by).offset((page - 1) * limit).limit(limit)
 
 

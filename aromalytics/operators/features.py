@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import normalize_rating, to_number
 from ..functions.rules import SUCCESS_THRESHOLD, accord_flags, longevity_score, success_label
+from ..sources.sinks import stable_copy
 
 FEATURES = ["is_oud", "is_natural", "longevity_score", "universal_influencer_score",
             "overall_purchase_intent_score"]
@@ -57,3 +58,19 @@ def build_features(model_input: DataFrame, threshold: float = SUCCESS_THRESHOLD,
     if impute_from is None:
         return impute_mean(kept, SOCIAL_SCORES)
     return impute_mean(kept, SOCIAL_SCORES, means_from=kept.where(impute_from))
+
+
+MARKET_FEATURES = ["price_ratio", "category_swing"]
+
+
+def add_market_features(features: DataFrame, price_position: DataFrame, trends: DataFrame, seasonality: DataFrame) -> DataFrame:
+    """``features`` with each product's price against its competitors and the seasonal swing of its trend category.
+
+    ``category_swing`` is the mean over regions of the search keyword that is named like the category. A
+    missing value takes the mean over the rows, or 0 where no row has one.
+    """
+    swings = seasonality.groupBy(F.col("keyword_key").alias("trend_category")).agg(F.avg("swing").alias("category_swing"))
+    known = (features.join(price_position.select("product_id", "price_ratio"), "product_id", "left")
+             .join(trends.select("product_id", "trend_category").join(swings, "trend_category"), "product_id", "left")
+             .select(*features.columns, *MARKET_FEATURES))
+    return impute_mean(stable_copy(known), MARKET_FEATURES).fillna(0.0, MARKET_FEATURES)

@@ -7,6 +7,8 @@ partitioning, unlike ``randomSplit``.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
@@ -76,3 +78,32 @@ def feature_importance(model: PipelineModel, features: list[str] = FEATURES) ->
     schema = T.StructType([T.StructField("feature", T.StringType()), T.StructField("importance", T.DoubleType())])
     rows = spark.createDataFrame(list(zip(features, [float(v) for v in values])), schema)
     return rows.orderBy(F.col("importance").desc(), "feature")
+
+
+def poisson_weight(key: str, replicate: str) -> "F.Column":
+    """How often a row is drawn in a bootstrap replicate: a Poisson(1) number that follows from hashes of both."""
+    place = F.pmod(F.xxhash64(F.lit("bootstrap"), F.col(replicate), F.col(key)), F.lit(1 << 53)) / float(1 << 53)
+    shares = [math.exp(-1) / math.factorial(k) for k in range(12)]
+    return sum(((place >= sum(shares[:k + 1])).cast("int") for k in range(12)), F.lit(0))
+
+
+def accuracy_gain(scored: DataFrame, replicates: int = 2000) -> DataFrame:
+    """One row: how two models do on the same rows, and a 95% interval of the second one's gain in accuracy.
+
+    ``scored`` holds product_id, the label, ``base`` and ``extended`` (predictions). The interval is a bootstrap in
+    one pass: each row joins each replicate with a weight hashed from its id, so that reruns
+    agree on any partitioning, and only sums per replicate are shuffled.
+    """
+    right = lambda model: (F.col(model) == F.col(LABEL)).cast("long")
+    rows = scored.select("product_id", right("base").alias("base"), right("extended").alias("extended"))
+    totals = rows.agg(F.count("*").alias("test_count"), F.avg("base").alias("base_accuracy"), F.avg("extended").alias("extended_accuracy"),
+                      F.count_if(F.col("base") > F.col("extended")).alias("base_only"),
+                      F.count_if(F.col("extended") > F.col("base")).alias("extended_only"))
+    drawn = (rows.withColumn("replicate", F.explode(F.sequence(F.lit(1), F.lit(replicates))))
+             .withColumn("weight", poisson_weight("product_id", "replicate"))
+             .groupBy("replicate").agg((F.try_divide(F.sum(F.col("weight") * (F.col("extended") - F.col("base"))),
+                                                     F.sum("weight").cast("double"))).alias("gain")))
+    ends = drawn.select(F.percentile("gain", F.array(F.lit(0.025), F.lit(0.975)))).scalar()
+    gain = F.try_divide((F.col("extended_only") - F.col("base_only")).cast("double"), F.col("test_count").cast("double"))
+    return totals.withColumn("ends", ends).select(*totals.columns, gain.alias("gain"), F.col("ends")[0].alias("gain_low"),
+                                         F.col("ends")[1].alias("gain_high"))

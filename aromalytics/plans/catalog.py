@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.columns import nan_to_null
-from ..operators import catalog, clusters, market, matching
+from ..operators import catalog, clusters, market, matching, page_index, spelling
 from ..sources.sinks import load_table, write_json_lines, write_parquet
 from ..sources import schemas
 from ..sources.tables import read_csv, read_input
@@ -109,3 +109,17 @@ def heading_catalog_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per distinct scraped page heading: the catalogue listing it names, by name and brand."""
     observations, perfumes = inputs(spark, data_dir, "rating_observations", "perfumes")
     return matching.heading_catalog_match(observations, perfumes)
+
+
+def catalog_page_index(spark: SparkSession, data_dir: str, limit: int = 10, table: str = "market.catalog_pages") -> DataFrame:
+    """First and last product id of every page of the product list, of all products and of each brand; stored as a table."""
+    (perfumes,) = inputs(spark, data_dir, "perfumes")
+    # sorted, so that a look-up of one page skips all other row groups
+    pages = page_index.catalog_page_index(perfumes, limit).repartitionByRange("brand_filter", "page")
+    return load_table(pages.sortWithinPartitions("brand_filter", "page"), table)
+
+
+def misspelled_listing_match(spark: SparkSession, data_dir: str, feed: DataFrame, edits: int = 1) -> DataFrame:
+    """The listing that each record of another source's ``feed`` (feed_id, feed_text) names, up to ``edits`` typing errors."""
+    (perfumes,) = inputs(spark, data_dir, "perfumes")
+    return spelling.match_misspelled(feed, perfumes.select("product_id", spelling.listing_text().alias("text")), edits)

@@ -37,3 +37,13 @@ def category_shift_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
 def observation_scale_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per product and month: scraped ratings by scale, and changes of scale."""
     return observations.observation_scale_drift(*inputs(spark, data_dir, "rating_observations"))
+
+
+def keyword_seasonality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per keyword and region: how strongly search interest swings over the year, its peak week and the trend beneath."""
+    return demand.keyword_seasonality(*inputs(spark, data_dir, "search_interest"))
+
+
+def demand_forecast(spark: SparkSession, data_dir: str, table: str = "market.demand_forecast") -> DataFrame:
+    """Per keyword and region: search demand of the next 13 weeks, and forecasts of the latest 13 to judge them by."""
+    return load_table(demand.demand_forecast(*inputs(spark, data_dir, "search_interest")), table)

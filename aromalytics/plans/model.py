@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 
 from ..operators import features as feat
 from ..operators import model as mdl
-from ..operators.prices import DRIVERS, price_driver_features
+from ..operators.demand import keyword_seasonality
+from ..operators.market import classify_trend
+from ..operators.prices import DRIVERS, competitor_price_position, price_driver_features
 from ..session import output_root
 from ..sources.schemas import MODEL_INPUT
-from ..sources.sinks import export_report, latest_run, load_table, new_run_folder, write_parquet
+from ..sources.sinks import export_report, latest_run, load_table, new_run_folder, stable_copy, write_parquet
 from ..sources.tables import read_source_csv, table_path
 from ..functions.rules import SUCCESS_THRESHOLD
 from .common import inputs, output, prepare
@@ -145,3 +147,21 @@ def success_analysis_export(spark: SparkSession, data_dir: str, trees: int = 100
     written = export_report({"features": features.select(*feat.FEATURE_TABLE_COLUMNS),
                              "feature_importance": mdl.feature_importance(model)}, path)
     return spark.read.parquet(written["features"])
+
+
+def success_model_upgrade(spark: SparkSession, data_dir: str, trees: int = 100, seed: int = 42,
+                          out_dir: str | None = None) -> DataFrame:
+    """Whether seasonal trends and competitor prices improve the market-hit model: both accuracies, and how sure the gain is.
+
+    Both models are trained and tested on the same rows. The extended feature table is written.
+    """
+    perfumes, sales, interest = inputs(spark, data_dir, "perfumes", "product_sales", "search_interest")
+    features, base = fit_success_model(spark, data_dir, trees, seed)
+    extended = feat.add_market_features(features, competitor_price_position(perfumes, sales), classify_trend(perfumes),
+                                        keyword_seasonality(interest))
+    extended = spark.read.parquet(write_parquet(extended, output(spark, "extended_features", out_dir)))
+    model = mdl.train_success_model(extended.where(~F.col("in_test")), trees, seed, features=feat.FEATURES + feat.MARKET_FEATURES)
+    test = extended.where(F.col("in_test"))
+    predicted = lambda fitted, name: mdl.predict_success(fitted, test).select("product_id", F.col("prediction").alias(name))
+    scored = test.select("product_id", feat.LABEL).join(predicted(base, "base"), "product_id").join(predicted(model, "extended"), "product_id")
+    return mdl.accuracy_gain(stable_copy(scored))

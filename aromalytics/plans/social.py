@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ..operators import accords, sentiment, sketches
+from ..operators import accords, erasure, influence, publication, scorecard, sentiment, sketches
 from ..sources import schemas
 from ..sources.sinks import load_table, write_csv, write_parquet
 from ..sources.tables import read_input
@@ -141,3 +144,38 @@ def accord_social_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per fragrance accord: products carrying it, posts mentioning it and their mean sentiment."""
     perfumes, logs = inputs(spark, data_dir, "perfumes", "sentiment_logs")
     return accords.accord_social_sentiment(perfumes, logs)
+
+
+def influencer_ranking(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Influencer scores of users (hashed ids) and brands, from the posts that link them; written and returned."""
+    (logs,) = inputs(spark, data_dir, "sentiment_logs")
+    folder = write_parquet(influence.influencer_ranking(logs), output(spark, "influencer_ranking", out_dir))
+    return spark.read.parquet(folder)
+
+
+def demographic_publication(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """User counts by country and age band with totals, safe to publish: no hidden count follows from the others."""
+    (users,) = inputs(spark, data_dir, "social_users")
+    folder = write_parquet(publication.demographic_publication(users), output(spark, "demographic_publication", out_dir))
+    return spark.read.parquet(folder)
+
+
+def brand_scorecard(spark: SparkSession, data_dir: str, table: str = "market.brand_scorecard") -> DataFrame:
+    """Per brand: products, rating, units, revenue with share and growth, posts and sentiment."""
+    return load_table(scorecard.brand_scorecard(*inputs(spark, data_dir, "perfumes", "product_sales", "sentiment_logs")), table)
+
+
+def erase_users(spark: SparkSession, data_dir: str, requests: DataFrame, users_table: str = "market.social_users",
+                log_table: str = SENTIMENT_TABLE) -> DataFrame:
+    """Store users and log without the people in ``requests`` (user_id); per table, rows stored and rows erased.
+
+    Earlier versions of both tables lie in older run folders until retention removes these: run it within the legal period.
+    """
+    users, logs = inputs(spark, data_dir, "social_users", "sentiment_logs")
+    stored = {"social_users": (load_table(erasure.without_users(users, requests), users_table), users),
+              "sentiment_logs": (load_table(erasure.without_authors(logs, requests), log_table), logs)}
+    count = lambda name, rows: rows.agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count"))
+    asked = requests.select("user_id").distinct()
+    return reduce(DataFrame.unionAll, [
+        count(name, table).withColumn("erased_count", before.join(asked, "user_id", "left_semi").select(F.count("*")).scalar())
+        for name, (table, before) in stored.items()])

@@ -10,7 +10,7 @@ import os
 import duckdb
 
 TABLES = ["perfumes", "trend_features", "social_users", "sentiment_logs", "product_pages",
-          "rating_observations", "product_features"]
+          "rating_observations", "product_features", "search_interest", "product_sales"]
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
