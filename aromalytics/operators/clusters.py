@@ -56,18 +56,17 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     edges = stable_copy(edges)
     labels = stable_copy(nodes.select("product_id", F.col("product_id").alias("label")))
     while True:
-        # written out before it is joined, so that Spark can split a key with very many listings
+        # what is joined by a key that very many listings can share is written out before: Spark can then split the key
         key_labels = stable_copy(edges.join(labels, "product_id")
                                  .groupBy("link_key").agg(F.min("label").alias("key_label")))
         offered = (edges.join(key_labels, "link_key")
                    .groupBy("product_id").agg(F.min("key_label").alias("offered")))
-        spread = (labels.join(offered, "product_id", "left")
-                  .select("product_id", "label", F.least("label", F.coalesce("offered", "label")).alias("step")))
+        spread = stable_copy(labels.join(offered, "product_id", "left")
+                             .select("product_id", "label", F.least("label", F.coalesce("offered", "label")).alias("step")))
         parents = spread.select(F.col("product_id").alias("step"), F.col("step").alias("parent_step"))
-        updated = stable_copy(
-            spread.join(parents, "step", "left")
-            .select("product_id", F.least("step", F.coalesce("parent_step", "step")).alias("new_label"),
-                    "label"))
+        jumps = stable_copy(parents.join(spread.select("step").distinct(), "step"))
+        updated = spread.join(jumps, "step", "left").select(
+            "product_id", F.least("step", F.coalesce("parent_step", "step")).alias("new_label"), "label")
         labels = updated.select("product_id", F.col("new_label").alias("label"))
         if updated.where(F.col("new_label") < F.col("label")).limit(1).count() == 0:
             return labels.select("product_id", F.col("label").alias("cluster_id"))
