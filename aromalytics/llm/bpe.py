@@ -56,6 +56,8 @@ class BytePairCoder:
         self.known = BoundedMemo(self.encode_word)
 
     def encode_word(self, word: str) -> tuple[int, ...]:
+        if word in self.special:
+            return (self.special[word],)
         raw = word.encode("utf-8", "surrogatepass")
         if raw in self.ids:
             return (self.ids[raw],)
@@ -64,19 +66,16 @@ class BytePairCoder:
 
     def merge_by_scan(self, raw: bytes) -> list[int]:
         """Boundaries of the tokens of one word."""
-        rank = self.ranks.get
-        cuts = list(range(len(raw) + 1))
+        rank, cuts = self.ranks.get, list(range(len(raw) + 1))
         joins = [rank(raw[i:i + 2], NEVER) for i in range(len(raw) - 1)]
-        while joins:
-            least = min(joins)
-            if least == NEVER:
-                break
+        while joins and (least := min(joins)) != NEVER:
             i = joins.index(least)
             del cuts[i + 1], joins[i]
+            end = cuts[i + 1]
             if i < len(joins):
                 joins[i] = rank(raw[cuts[i]:cuts[i + 2]], NEVER)
             if i:
-                joins[i - 1] = rank(raw[cuts[i - 1]:cuts[i + 1]], NEVER)
+                joins[i - 1] = rank(raw[cuts[i - 1]:end], NEVER)
         return cuts
 
     def merge_by_queue(self, raw: bytes) -> list[int]:
@@ -105,17 +104,16 @@ class BytePairCoder:
                     heapq.heappush(queue, e)
         return [i for i in range(n) if alive[i]] + [n]
 
+    def pieces(self, text: str) -> list[str]:
+        """The words and special tokens of a text, in order; together they are the text."""
+        if self.marks is None or not any(mark in text for mark in self.special):
+            return self.words.findall(text)
+        return list(chain.from_iterable([part] if part in self.special else self.words.findall(part)
+                                        for part in self.marks.split(text)))
+
     def encode(self, text: str) -> list[int]:
         """Token ids; a special token's string inside the text becomes that token."""
-        if self.marks is None or not any(mark in text for mark in self.special):
-            return list(chain.from_iterable(map(self.known.__getitem__, self.words.findall(text))))
-        ids: list[int] = []
-        for part in self.marks.split(text):
-            if part in self.special:
-                ids.append(self.special[part])
-            else:
-                ids += chain.from_iterable(map(self.known.__getitem__, self.words.findall(part)))
-        return ids
+        return list(chain.from_iterable(map(self.known.__getitem__, self.pieces(text))))
 
     def decode(self, ids: list[int]) -> str:
         """The text of token ids, special tokens included; broken UTF-8 gives replacement characters."""
@@ -158,12 +156,18 @@ def round_trip_digest(documents: DataFrame, tokenizer_file: str) -> DataFrame:
     """Per document: token count, digest of its ids, and digest of the text decoded from them."""
     def make():
         coder = BytePairCoder(tokenizer_file)
-        decimal = {i: str(i) for i in coder.tokens}
+
+        def both_ways(word: str) -> tuple[int, str, bytes]:
+            """Number and text of a word's ids, and the bytes that these ids decode to."""
+            ids = coder.encode_word(word)
+            return len(ids), ",".join(map(str, ids)), b"".join(map(coder.tokens.__getitem__, ids))
+
+        known = BoundedMemo(both_ways)
 
         def digest(text: str) -> tuple[int, str, str]:
-            ids = coder.encode(text)
-            return (len(ids), sha256(",".join(map(decimal.__getitem__, ids)).encode()).hexdigest(),
-                    sha256(coder.decode(ids).encode()).hexdigest())
+            counts, ids, raw = zip(*map(known.__getitem__, coder.pieces(text))) if text else ((), (), ())
+            decoded = b"".join(raw).decode("utf-8", "replace")
+            return sum(counts), sha256(",".join(ids).encode()).hexdigest(), sha256(decoded.encode()).hexdigest()
 
         return digest
 

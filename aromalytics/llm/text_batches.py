@@ -14,19 +14,21 @@ SLICE_ROWS = 256
 
 
 class BoundedMemo(dict):
-    """A memo of ``compute`` that starts afresh once it holds ``size`` entries.
+    """A memo of ``compute`` for at most ``size`` keys; when it is full, those not asked for lately go.
 
     A worker's memory stays bounded whatever the corpus; frequent keys return at once.
     """
 
-    def __init__(self, compute: Callable, size: int = 250_000):
+    def __init__(self, compute: Callable, size: int = 600_000):
         super().__init__()
-        self.compute, self.size = compute, size
+        self.compute, self.half, self.older = compute, size // 2, {}
 
     def __missing__(self, key):
-        if len(self) >= self.size:
+        value = self.older[key] if key in self.older else self.compute(key)
+        if len(self) >= self.half:
+            self.older = dict(self)
             self.clear()
-        value = self[key] = self.compute(key)
+        self[key] = value
         return value
 
 
