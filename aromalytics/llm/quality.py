@@ -12,8 +12,10 @@ from __future__ import annotations
 
 import math
 import re
-import zlib
+from bisect import bisect_left
 from collections import Counter
+from operator import eq
+from zlib import crc32
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -33,9 +35,8 @@ EDGES = (0.02, 0.05, 0.1, 0.2, 0.35, 0.5, 0.7, 0.9)
 LETTERS = re.compile(r"[^\W\d_]+")
 NOISE = re.compile(r"[#$%&*^~|<>{}=\\]")
 EDGE_MARKS = ".,;:!?\"'()"
-# Labelled documents whose words are compared, and how many telling words they yield at most.
+# Labelled documents whose words are compared.
 LABELLED_DOCUMENTS = 10_000
-TELLING_WORDS = 2_000
 
 
 # What a single word can show, each with the bit that stands for it.
@@ -50,31 +51,35 @@ ABUSIVE = 1 << len(SIGNS)
 
 
 class TextReader:
-    """Measures texts word by word; what a word shows is worked out once."""
+    """Measures texts word by word. Lower-case words of letters only show nothing but abuse; the others' signs are remembered."""
 
     def __init__(self, lexicon: frozenset[str] = INSULTS):
         self.lexicon = lexicon
-        self.signs = BoundedMemo(self.signs_of, 200_000)
+        self.signs = BoundedMemo(self.signs_of)
 
     def signs_of(self, word: str) -> int:
         abusive = ABUSIVE * (word.strip(EDGE_MARKS).lower() in self.lexicon)
-        if word.islower() and word.isalpha():  # plain words show nothing else
-            return abusive
         return sum(bool(shows(word)) << i for i, shows in enumerate(SIGNS.values())) + abusive
 
-    def read(self, text: str) -> tuple[set[str], int, dict[str, float], int]:
-        """Distinct words, number of words, shares between 0 and 1 that describe them, and distinct abusive words."""
+    def read(self, text: str) -> tuple[tuple[set[str], list[str]], int, dict[str, float], int]:
+        """Distinct words (plain ones and others), number of words, shares between 0 and 1 that describe them, and
+        distinct abusive words."""
         words = text.split()
         n, kinds = max(len(words), 1), Counter(words)
-        signs = Counter(map(self.signs.__getitem__, words))
+        others = [w for w in kinds if not (w.isalpha() and w.islower())]
+        plain = kinds.keys() - others
+        abusive = self.lexicon & plain
+        signs: Counter = Counter()
+        for word in others:
+            if bits := self.signs[word]:
+                signs[bits] += kinds[word]
+                if bits & ABUSIVE:
+                    abusive |= {word.strip(EDGE_MARKS).lower()}
         m = {name: sum(c for bits, c in signs.items() if bits >> i & 1) / n for i, name in enumerate(SIGNS)}
         m["distinct"] = len(kinds) / n
         m["commonest"] = max(kinds.values(), default=0) / n
-        m["repeated"] = sum(map(str.__eq__, words, words[1:])) / n
-        abusive = 0
-        if any(bits & ABUSIVE for bits in signs):
-            abusive = len({w.strip(EDGE_MARKS).lower() for w in kinds if self.signs[w] & ABUSIVE})
-        return set(kinds), len(words), m, abusive
+        m["repeated"] = sum(map(eq, words, words[1:])) / n
+        return (plain, others), len(words), m, len(abusive)
 
 
 # Each labeller sees the number of words, their measures and the abusive words found.
@@ -115,8 +120,7 @@ def telling_words(documents: DataFrame, labels: DataFrame, labelled_documents: i
     share = sample.agg(F.avg("toxic")).first()[0] or 0.0
     expected = F.col("n") * share
     surplus = F.when(F.col("toxic") > expected, F.col("toxic") * F.ln(F.col("toxic") / expected) - F.col("toxic") + expected)
-    rows = (counted.where(F.col("toxic") >= 3).withColumn("surplus", surplus).where(F.col("surplus") > 12)
-            .orderBy(F.desc("surplus"), "word").limit(TELLING_WORDS).collect()) if share else []
+    rows = counted.where(F.col("toxic") >= 3).where(surplus > 12).select("word").collect() if share else []
     return frozenset(r["word"] for r in rows)
 
 
@@ -144,19 +148,37 @@ def posteriors(counts: dict[int, int], labellers: int = len(LABELLERS), rounds:
     return dict(zip(patterns.tolist(), bad.tolist()))
 
 
+# The feature of every measure at every size: how many of EDGES it exceeds.
+MEASURE_FEATURES = {(name, size): crc32(f"{name} {size}".encode()) % HASH_BUCKETS
+                    for name in [*SIGNS, "distinct", "commonest", "repeated"] for size in range(len(EDGES) + 1)}
+
+
 def word_features(word: str) -> tuple[int, ...]:
     """Hashed features of one word: its letters, and the marks around them."""
     letters = word if word.isalpha() else "".join(LETTERS.findall(word))
     shape = "A" if len(letters) > 1 and letters.isupper() else "a"
     marks = shape if letters is word else LETTERS.sub(shape, word)
-    return tuple(zlib.crc32(x.encode("utf-8", "surrogatepass")) % HASH_BUCKETS
-                 for x in (f"word {letters.lower()}", f"marks {marks[:12]}"))
+    return (crc32(f"word {letters.lower()}".encode("utf-8", "surrogatepass")) % HASH_BUCKETS,
+            crc32(f"marks {marks[:12]}".encode("utf-8", "surrogatepass")) % HASH_BUCKETS)
+
+
+def measure_features(m: dict[str, float]) -> set[int]:
+    """Hashed features of a text's measures, by size."""
+    return {MEASURE_FEATURES[name, bisect_left(EDGES, value)] for name, value in m.items()}
+
+
+PLAIN_MARKS = crc32(b"marks a") % HASH_BUCKETS
+WORD_START = crc32(b"word ")
 
 
-def text_features(words: set[str], m: dict[str, float], known: dict[str, tuple[int, ...]]) -> set[int]:
-    """Distinct hashed features of a text: those of its words, and its measures by size."""
-    found = {zlib.crc32(f"{name} {sum(value > e for e in EDGES)}".encode()) % HASH_BUCKETS for name, value in m.items()}
-    found.update(*map(known.__getitem__, words))
+def text_features(words: tuple[set[str], list[str]], m: dict[str, float], known: dict[str, tuple[int, ...]]) -> set[int]:
+    """Distinct hashed features of a text: those of its plain and other words, and its measures by size."""
+    plain, others = words
+    found = measure_features(m)
+    found.update(*map(known.__getitem__, others))
+    if plain:  # as word_features gives them
+        found.add(PLAIN_MARKS)
+        found.update([crc32(word.encode(), WORD_START) % HASH_BUCKETS for word in plain])
     return found
 
 
@@ -212,7 +234,7 @@ def fit_quality(documents: DataFrame, labels: DataFrame | None = None,
     sample = documents.where(F.pmod(F.xxhash64(F.lit("quality"), "doc_id"), F.lit(1 << 20)) < int(share * (1 << 20)))
 
     def features():
-        reader, known = TextReader(lexicon), BoundedMemo(word_features, 100_000)
+        reader, known = TextReader(lexicon), BoundedMemo(word_features)
 
         def of_text(text):
             words, n, m, abusive = reader.read(text)
@@ -231,8 +253,9 @@ def score_quality(documents: DataFrame, weights: dict[int, float], keep: tuple[s
     A NULL or empty text is scored as a text without words. Repeated rows score alike.
     """
     def make():
-        reader, known = TextReader(), BoundedMemo(word_features, 200_000)
         weighted, start = weights.keys() - {-1}, weights.get(-1, 0.0)
+        # most words have no feature with a weight, and cost nothing beyond the look-up
+        reader, known = TextReader(), BoundedMemo(lambda word: tuple(weighted.intersection(word_features(word))))
 
         def of_text(text):
             words, _, m, _ = reader.read(text)
