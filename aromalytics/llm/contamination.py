@@ -5,9 +5,10 @@ words replaced. A fixed mask picks words at set distances and ignores those betw
 Seeds of documents and items are hashed and joined; at each hit the two texts are laid
 side by side, and the best stretch of agreeing words decides.
 
-No accepted passage is without a seed. A stretch of n words, d of them replaced, scores
-n - 3d. It has n - SPAN + 1 places for the mask, and a replaced word spoils three of them at
-most, so that one is left whenever the score is SPAN or more.
+Most hits are a few common words that agree by chance. They are told by their number before any
+text is fetched: a stretch of n words, d of them replaced, scores n - 3d. It has n - SPAN + 1
+places for the mask, and a replaced word spoils three of them at most, so that a stretch of a
+certain score holds at least as many seeds, less SPAN - 1.
 """
 
 from __future__ import annotations
@@ -25,8 +26,9 @@ SPAN = 4
 # An agreeing word adds 1 to a stretch, a differing one takes MISMATCH away.
 MISMATCH = 2
 MIN_OVERLAP = 10
-# A lower score, from SPAN, is enough if this share of the item's words stands in the document.
-WHOLE_ITEM = 0.6
+# A lower score, from SPAN, is enough if this share of the item's words stands in the document, and so many
+# of them, or else the item as it is. Its seeds must agree at one place in so many, too.
+WHOLE_ITEM, WHOLE_ITEM_WORDS, WHOLE_ITEM_PLACES = 0.6, 8, 8
 # Seeds of the benchmark that are copied to every executor at a time (24 bytes each).
 SEEDS_A_BLOCK = 1_000_000
 
@@ -44,23 +46,27 @@ def seeds(hashed: DataFrame, key: str) -> DataFrame:
     return hashed.where(places > 0).select(key, F.posexplode(every).alias("at", "seed"))
 
 
-def seed_hits(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """Distinct (doc_id, item_id, shift) under which a seed of both agrees.
+def seed_hits(documents: DataFrame, benchmark: DataFrame, min_overlap: int) -> DataFrame:
+    """(doc_id, item_id, shift) under which enough seeds of both agree for a passage.
 
     The benchmark's seeds go to the executors in blocks of bounded size, so that the
     documents are never shuffled and a benchmark of any size works.
     """
     hashed = documents.select("doc_id", word_hashes(F.col("text")).alias("words"))
-    known = (seeds(benchmark.select("item_id", word_hashes(F.col("text")).alias("words")), "item_id")
-             .select("item_id", "seed", F.col("at").alias("item_at")).distinct())
+    items = benchmark.select("item_id", word_hashes(F.col("text")).alias("words"))
+    enough = F.least(F.ceil(F.size("words") / WHOLE_ITEM_PLACES), F.lit(max(min_overlap - SPAN + 1, 1))).alias("enough")
+    known = (seeds(items.select(F.struct("item_id", enough).alias("item"), "words"), "item")
+             .select("item.*", "seed", F.col("at").alias("item_at")).distinct())
     known = shared_copy(known, "benchmark-seeds")
     blocks = -(-max(known.count(), 1) // SEEDS_A_BLOCK)
     found = []
     for block in range(blocks):
         part = known.where(F.pmod(F.xxhash64("item_id", "seed"), F.lit(blocks)) == block)
         found.append(seeds(hashed, "doc_id").join(F.broadcast(part), "seed")
-                     .select("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("shift")))
-    return reduce(DataFrame.unionAll, found).distinct()
+                     .select("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("shift"), "enough"))
+    return (reduce(DataFrame.unionAll, found).groupBy("doc_id", "item_id", "shift")
+            .agg(F.count("*").alias("seeds"), F.min("enough").alias("enough")).where("seeds >= enough")
+            .select("doc_id", "item_id", "shift"))
 
 
 def accepted_score(agrees: Column, min_overlap: int) -> Column:
@@ -71,7 +77,8 @@ def accepted_score(agrees: Column, min_overlap: int) -> Column:
                         (acc["same"] + same.cast("int")).alias("same"), (acc["n"] + 1).alias("n"))
 
     def judge(acc: Column) -> Column:
-        whole = (acc["best"] >= SPAN) & (acc["same"] >= WHOLE_ITEM * acc["n"])
+        most = (acc["same"] >= WHOLE_ITEM * acc["n"]) & (acc["same"] >= WHOLE_ITEM_WORDS)
+        whole = (acc["best"] >= SPAN) & (most | (acc["same"] == acc["n"]))
         return F.when((acc["best"] >= min_overlap) | whole, acc["best"])
 
     return F.aggregate(agrees, F.struct(*[F.lit(0).alias(x) for x in ("run", "best", "same", "n")]), step, judge)
@@ -87,7 +94,7 @@ def overlaps(documents: DataFrame, benchmark: DataFrame, min_overlap: int = MIN_
     other columns are ignored.
     """
     # the copy's size tells the planner whether the documents must be shuffled to meet it
-    hits = shared_copy(seed_hits(documents, benchmark).groupBy("doc_id")
+    hits = shared_copy(seed_hits(documents, benchmark, min_overlap).groupBy("doc_id")
                        .agg(F.collect_list(F.struct("item_id", "shift")).alias("hits")), "benchmark-hits")
     items = benchmark.select("item_id", word_hashes(F.col("text")).alias("item_words"))
     aligned = (documents.select("doc_id", "text").join(hits, "doc_id")
