@@ -41,9 +41,9 @@ def shingle_set(text: str, word_hash: dict[bytes, int]) -> np.ndarray:
     words = text.encode("utf-8", "surrogatepass").translate(LOWER).split()
     if not words:
         return np.empty(0, np.uint64)
-    if len(words) < WORDS:
-        return np.array([xxhash.xxh3_64_intdigest(b"\x00".join(words))], np.uint64)
     hashes = np.fromiter(map(word_hash.__getitem__, words), np.uint64, len(words))
+    if len(words) < WORDS:
+        return np.array([xxhash.xxh3_64_intdigest(hashes.tobytes())], np.uint64)
     n = len(words) - WORDS + 1
     mixed = hashes[:n] * MIX[0]
     for i in range(1, WORDS):
@@ -146,7 +146,9 @@ def linked_pairs(percent: int):
         for rows in np.split(order, starts[1:]):
             sets = [hashes[i] for i in rows.tolist()]
             size, shared = np.array([len(x) for x in sets]), shared_counts(sets)
-            linked = 100 * shared >= percent * (size[:, None] + size - shared)
+            # short hashes can coincide within a set; the full sets decide about what is let through
+            slack = 1 + (size[:, None] + size) ** 2 / 2 ** 31
+            linked = 100 * (shared + slack) >= percent * (size[:, None] + size - shared)
             linked &= (component[rows][:, None] != component[rows]) & (ids[rows][:, None] < ids[rows])
             # two blocks of a bucket are compared with each other only, each one with itself elsewhere
             linked &= (low[rows[0]] == high[rows[0]]) | (own[rows][:, None] != own[rows])

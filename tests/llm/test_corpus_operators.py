@@ -133,6 +133,49 @@ def test_short_and_evenly_substituted_benchmark_items_are_found(spark):
     assert sorted((r.doc_id, r.item_id) for r in rows) == [(i, i if i < 2 else i // 2 + 1) for i in range(len(texts))]
 
 
+def test_common_phrases_of_short_items_are_no_passages(spark):
+    benchmark = spark.createDataFrame([(1, "What is the capital of Peru?")], "item_id bigint, text string")
+    texts = ["I asked them what is the capital and they left without another word", "Say what is the capital of Peru today"]
+    assert [r.doc_id for r in contamination.contaminated_documents(frame(spark, texts), benchmark).collect()] == [1]
+
+
+def plain_overlap(item: list[str], text: list[str]) -> int | None:
+    """Best score of an accepted passage, from laying the item along the text at every place."""
+    best = None
+    for shift in range(-len(item), len(text)):
+        agrees = [0 <= shift + i < len(text) and text[shift + i] == w for i, w in enumerate(item)]
+        run = top = 0
+        for same in agrees:
+            run = max(0, run + (1 if same else -2))
+            top = max(top, run)
+        places = sum(all(agrees[i + step] for step in (0, 1, 3)) for i in range(len(item) - 3))
+        most = sum(agrees) >= 0.6 * len(item) and sum(agrees) >= 8 or all(agrees)
+        if top >= 10 or top >= 4 and most and places >= min(7, len(item) / 8):
+            best = max(best or 0, top)
+    return best
+
+
+def test_overlaps_equal_a_search_of_every_place(spark):
+    rng = random.Random(12)
+    items = [words(rng, n) for n in (4, 7, 12, 18, 30, 60)]
+    texts = []
+    for _ in range(120):
+        item = rng.choice(items)
+        a, b = sorted(rng.sample(range(len(item) + 1), 2))
+        part = ["other" if rng.random() < rng.choice([0, 0.1, 0.3]) else w for w in item[a:b]]
+        texts.append(words(rng, rng.randrange(12)) + part + words(rng, rng.randrange(12)))
+    expected = {(d, i): score for d, text in enumerate(texts) for i, item in enumerate(items) if (score := plain_overlap(item, text)) is not None}
+    benchmark = spark.createDataFrame([(i, " ".join(item)) for i, item in enumerate(items)], "item_id bigint, text string")
+    found = contamination.overlaps(frame(spark, [" ".join(t) for t in texts]), benchmark).collect()
+    assert {(r.doc_id, r.item_id): r.overlap for r in found} == expected and len(expected) > 20
+
+
+def test_short_texts_are_told_apart_by_their_words(spark):
+    texts = ["a\0b", "a b", "A  b", "a\0b", "a b c"]
+    found = {r.doc_id: r.component_id for r in near_duplicates.near_duplicates(frame(spark, texts)).collect()}
+    assert found == {0: 0, 1: 1, 2: 1, 3: 0, 4: 4}
+
+
 def test_different_texts_under_one_id_are_judged_apart(spark, out_dir):
     rng = random.Random(8)
     item, first, second = (" ".join(words(rng, 30)) for _ in range(3))
