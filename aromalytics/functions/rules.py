@@ -13,7 +13,6 @@ LONG_LASTING = "long lasting perfume"
 NATURAL = "natural perfume"
 GENERAL = "perfume"
 TREND_CATEGORIES = (OUD, LONG_LASTING, NATURAL, GENERAL)
-CATEGORIES = (OUD, LONG_LASTING, NATURAL, GENERAL)
 
 # Longevity wording and its 1-4 score; any other text (or NULL) scores 2.
 LONGEVITY_SCORES = {

@@ -1,10 +1,9 @@
 """Market analyses over the catalogue and the search-trend keywords.
 
 Each function takes DataFrames and returns a lazy DataFrame. Keyword tables
-are small dimensions (one copy, a few thousand rows): they are broadcast
-behind a row-count check, so the catalogue is never shuffled for a join, and
-aggregations run partially on the map side before a shuffle on a handful of
-category keys.
+are small dimensions (one copy, a few thousand rows), which Spark broadcasts by
+their size. Aggregations run partially on the map side before a shuffle on a
+handful of category keys.
 """
 
 from __future__ import annotations
