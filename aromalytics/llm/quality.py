@@ -109,13 +109,19 @@ def telling_words(documents: DataFrame, labels: DataFrame, labelled_documents: i
     A lexicon knows only the languages it was written for; labelled examples show the
     abusive words of the others. At most ``labelled_documents`` labels are used, chosen by
     a hash of their id. A word counts if its surplus in toxic documents has a likelihood
-    ratio beyond what the best of all words would reach by chance.
+    ratio beyond what the best of all words would reach by chance. Each document gives one
+    pair of neighbours that the word stands between (the least by hash), and equal pairs count once: else
+    copies of one text would make all its ordinary words seem telling.
     """
     sample = (labels.where(F.col("toxic").isNotNull()).select("doc_id", F.col("toxic").cast("int").alias("toxic"))
               .orderBy(F.xxhash64("doc_id")).limit(labelled_documents))
-    words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}]{3,}"), 0))
+    words = F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}]{3,}"), 0)
+    placed = F.transform("words", lambda word, i: F.struct(
+        word.alias("word"), F.xxhash64(F.get("words", i - 1), F.get("words", i + 1)).alias("between")))
     # the sample is bounded, and so is its copy on every executor
-    counted = (documents.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("toxic", F.explode(words).alias("word"))
+    counted = (documents.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("doc_id", "toxic", words.alias("words"))
+               .select("doc_id", "toxic", F.inline(placed)).groupBy("doc_id", "toxic", "word").agg(F.min("between").alias("between"))
+               .groupBy("word", "between").agg(F.avg("toxic").alias("toxic"))
                .groupBy("word").agg(F.sum("toxic").alias("toxic"), F.count("*").alias("n")))
     share = sample.agg(F.avg("toxic")).first()[0] or 0.0
     expected = F.col("n") * share
