@@ -146,8 +146,8 @@ def linked_pairs(percent: int):
         for rows in np.split(order, starts[1:]):
             sets = [hashes[i] for i in rows.tolist()]
             size, shared = np.array([len(x) for x in sets]), shared_counts(sets)
-            # short hashes can coincide within a set; the full sets decide about what is let through
-            slack = 1 + (size[:, None] + size) ** 2 / 2 ** 31
+            # short hashes can coincide within very large sets; the full sets decide about what is let through
+            slack = (size[:, None] + size) ** 2 // 2 ** 26
             linked = 100 * (shared + slack) >= percent * (size[:, None] + size - shared)
             linked &= (component[rows][:, None] != component[rows]) & (ids[rows][:, None] < ids[rows])
             # two blocks of a bucket are compared with each other only, each one with itself elsewhere
