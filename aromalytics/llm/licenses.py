@@ -3,18 +3,21 @@
 Every license family has hand-written patterns for its name and its short identifier;
 each is set into the forms in which licenses are stated (an SPDX tag, a grant such as
 "released under ...", a link, the bare title), which gives some hundreds of expressions.
-A family's expressions run only on texts that hold its identifier or the fixed part of
-its name, which is read off the name's expression. Rules are ordered by
-priority: a finding that lies within a finding of an earlier rule is dropped, so that
+Signatures are added that one license has to itself: its address and the opening words of
+its text. Expressions run only on texts that hold a fixed part of them, which is read off
+the expression. Rules are ordered by priority: a finding that lies within a finding of an earlier rule is dropped, so that
 "GNU Lesser General Public License" is not reported as the GPL as well.
 
 Texts are compared as words: runs of digits, lower-cased A-Z letters and all characters
-beyond ASCII, so that punctuation and line breaks inside a statement do not matter.
+beyond ASCII, so that punctuation and line breaks inside a statement do not matter. The
+time for a text grows with its length, however many statements it holds.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
+from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -34,13 +37,13 @@ FAMILIES = (
     ("cc-by-nd", r"cc by nd(?: \d 0)?", r"creative commons attribution no ?deriv\w*"),
     ("cc-by", r"cc by(?: \d 0)?", r"creative commons attribution"),
     ("cc0", r"cc0(?: 1 0)?", r"cc0 (?:public domain|universal)\w*"),
-    ("agpl-3", r"agpl ?v?3(?: 0)?(?: only| or later)?", r"(?:gnu )?affero general public license"),
-    ("lgpl-2", r"lgpl ?v?2(?: [01])?(?: only| or later)?", r"(?:gnu )?(?:lesser|library) general public license(?: \w+)? 2"),
-    ("lgpl-3", r"lgpl ?v?3(?: 0)?(?: only| or later)?", r"(?:gnu )?lesser general public license(?: version| v)? 3"),
-    ("lgpl", r"lgpl", r"(?:gnu )?(?:lesser|library) general public license"),
-    ("gpl-2", r"gpl ?v?2(?: 0)?(?: only| or later)?", r"(?:gnu )?general public license(?: version| v)? 2"),
-    ("gpl-3", r"gpl ?v?3(?: 0)?(?: only| or later)?", r"(?:gnu )?general public license(?: version| v)? 3"),
-    ("gpl", r"gnu gpl", r"(?:gnu )?general public license"),
+    ("agpl-3", r"(?:gnu )?agpl ?(?:v ?|version )?3(?: 0)?(?: only| or later)?", r"(?:gnu )?affero general public license"),
+    ("lgpl-2", r"(?:gnu )?lgpl ?(?:v ?|version )?2(?: [01])?(?: only| or later)?", r"(?:gnu )?(?:lesser|library) general public license(?: \w+)? 2"),
+    ("lgpl-3", r"(?:gnu )?lgpl ?(?:v ?|version )?3(?: 0)?(?: only| or later)?", r"(?:gnu )?lesser general public license(?: version| v)? 3"),
+    ("lgpl", r"(?:gnu )?lgpl", r"(?:gnu )?(?:lesser|library) general public license"),
+    ("gpl-2", r"(?:gnu )?gpl ?(?:v ?|version )?2(?: 0)?(?: only| or later)?", r"(?:gnu )?general public license(?: version| v)? 2"),
+    ("gpl-3", r"(?:gnu )?gpl ?(?:v ?|version )?3(?: 0)?(?: only| or later)?", r"(?:gnu )?general public license(?: version| v)? 3"),
+    ("gpl", r"(?:gnu )?gpl", r"(?:gnu )?general public license"),
     ("gfdl", r"gfdl(?: 1 \d)?", r"(?:gnu )?free documentation license"),
     ("apache-2", r"apache 2(?: 0)?", r"apache (?:software )?license(?: version)? 2(?: 0)?"),
     ("apache-1", r"apache 1(?: \d)?", r"apache (?:software )?license(?: version)? 1(?: \d)?"),
@@ -82,6 +85,30 @@ FORMS = (
     ("title", r"{name}", 0.6),
 )
 
+# Families whose identifier means the license wherever it stands.
+TELLING = {"cc-by-nc-sa", "cc-by-nc-nd", "cc-by-nc", "cc-by-sa", "cc-by-nd", "cc0", "agpl-3", "lgpl-2", "lgpl-3", "lgpl",
+           "gpl-2", "gpl-3", "bsd-2", "bsd-3", "bsd-4", "mpl-2", "epl-2", "cddl", "eupl", "odbl"}
+
+# What only one license has: its address, its versioned short name, the opening words of its text.
+SIGNATURES = (
+    ("cc-by-nc-sa", r"creativecommons org licenses by nc sa(?: \d \d)?", 0.9),
+    ("cc-by-nc-nd", r"creativecommons org licenses by nc nd(?: \d \d)?", 0.9),
+    ("cc-by-nc", r"creativecommons org licenses by nc(?: \d \d)?", 0.9),
+    ("cc-by-sa", r"creativecommons org licenses by sa(?: \d \d)?", 0.9),
+    ("cc-by-nd", r"creativecommons org licenses by nd(?: \d \d)?", 0.9),
+    ("cc-by", r"creativecommons org licenses by(?: \d \d)?", 0.9),
+    ("cc-by", r"cc by [1-4] [05]", 0.6),
+    ("cc0", r"creativecommons org publicdomain zero(?: 1 0)?", 0.9),
+    ("apache-2", r"apache org licenses license 2 0", 0.9),
+    ("apache-2", r"apache 2 0", 0.6),
+    ("mpl-2", r"mozilla org mpl 2 0", 0.9),
+    ("mit", r"permission is hereby granted free of charge to any person obtaining a copy of this software and associated", 0.9),
+    ("bsl-1", r"permission is hereby granted free of charge to any person or organization obtaining a copy of the software", 0.9),
+    ("bsd", r"redistribution and use in source and binary forms with or without modification are permitted", 0.9),
+    ("isc", r"permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee", 0.9),
+    ("unlicense", r"this is free and unencumbered software released into the public domain", 0.9),
+)
+
 
 class Finding(NamedTuple):
     """A license statement: words from ``start`` up to ``end`` (exclusive)."""
@@ -97,24 +124,27 @@ WORDS_ONLY = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or 48 <= b <= 57 o
                    for b in range(256))
 
 
-# Parts of a name's expression that differ between its matches: groups, sets, classes, optional characters.
+# Parts of an expression that differ between its matches: groups, sets, classes, optional characters.
 VARIABLE = re.compile(r"\([^()]*\)\??|\[[^]]*\]|\\w\*|.\?")
 
 
-def fixed_part(name: str) -> str:
-    """The longest string that every match of a name's expression holds."""
-    return max(VARIABLE.split(name), key=len)
+def fixed_part(expression: str) -> bytes:
+    """The longest string that every match of an expression of words holds."""
+    return max(VARIABLE.split(expression), key=len).encode()
 
 
 class LicenseScanner:
     """The compiled rules, in order of priority."""
 
-    def __init__(self, families=FAMILIES, forms=FORMS, phrases=PHRASES):
+    def __init__(self, families=FAMILIES, forms=FORMS, signatures=SIGNATURES, phrases=PHRASES):
         whole = lambda body: re.compile(f" {body}(?= )".encode())
         self.phrases = [(whole(phrase), label) for phrase, label in phrases.items()]
-        self.families = [(fixed_part(name).encode(), re.compile(f" {ident} ".encode()),
-                          [(whole(form.format(id=ident, name=name)), label, sure) for _, form, sure in forms])
-                         for label, ident, name in families]
+        self.families = []
+        for label, ident, name in families:
+            own = [*forms, ("identifier", "{id}", 0.6)] if label in TELLING else forms
+            self.families.append((fixed_part(name), fixed_part(f" {ident} "), re.compile(f" {ident} ".encode()),
+                                  [(whole(form.format(id=ident, name=name)), label, sure) for _, form, sure in own]))
+        self.signatures = [(fixed_part(body), (whole(body), label, sure)) for label, body, sure in signatures]
 
     @staticmethod
     def words(text: str) -> list[bytes]:
@@ -123,24 +153,38 @@ class LicenseScanner:
     @staticmethod
     def places(pattern: re.Pattern, line: bytes):
         """(first word, end word) of every match in a line of words that begins and ends with a space."""
+        start = at = 0
         for m in pattern.finditer(line):
-            start = line.count(b" ", 0, m.start())
+            start += line.count(b" ", at, m.start())
+            at = m.start()
             yield start, start + m[0].count(b" ")
 
     def phrase_findings(self, line: bytes) -> list[Finding]:
         return [Finding(a, b, label, 1.0) for pattern, label in self.phrases for a, b in self.places(pattern, line)]
 
+    def rules(self, line: bytes):
+        """The rules that can match in ``line``, in order of priority."""
+        for name_part, ident_part, ident, rules in self.families:
+            if name_part in line or ident_part in line and ident.search(line):
+                yield from rules
+        yield from (rule for part, rule in self.signatures if part in line)
+
     def findings(self, line: bytes) -> list[Finding]:
         """Findings of all rules; one inside an earlier rule's finding is suppressed."""
         kept: list[Finding] = []
-        for part, ident, rules in self.families:
-            if part not in line and not ident.search(line):
-                continue
-            for pattern, label, sure in rules:
-                for a, b in self.places(pattern, line):
-                    if not any(k.start <= a and b <= k.end for k in kept):
-                        kept.append(Finding(a, b, label, sure))
-        return sorted(kept)
+        starts: list[int] = []
+        reach: list[int] = []  # how far the findings up to each start extend
+        for pattern, label, sure in self.rules(line):
+            fresh = []
+            for a, b in self.places(pattern, line):
+                before = bisect_right(starts, a)
+                if not before or reach[before - 1] < b:
+                    fresh.append(Finding(a, b, label, sure))
+            if fresh:
+                kept = sorted(kept + fresh)
+                starts = [f.start for f in kept]
+                reach = list(accumulate((f.end for f in kept), max))
+        return kept
 
 
 def license_scan(documents: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ import hashlib
 import os
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -291,3 +292,46 @@ def test_chat_events_fold_and_read_back(spark):
     assert turns == {1: [("user", "Hi " + marks), ("assistant", "good")], 2: [("", "")]}
     digest = {r.conv_id: r for r in chat.chat_digest(events).collect()}
     assert (digest[1].loss_sha256, digest[1].loss_chars, digest[2].loss_chars) == (sha("good"), 4, 0)
+
+
+def test_license_addresses_short_names_and_license_texts():
+    stated = {
+        "licensed under the GPL": "gpl", "GNU GPL version 3": "gpl-3", "Apache-2.0": "apache-2", "BSD-3-Clause": "bsd-3",
+        "CC BY-SA 4.0": "cc-by-sa", "https://www.apache.org/licenses/LICENSE-2.0": "apache-2",
+        "https://creativecommons.org/licenses/by-nc/4.0/": "cc-by-nc", "creativecommons.org/licenses/by/4.0": "cc-by",
+        "Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated files": "mit",
+        "Redistribution and use in source and binary forms, with or without\nmodification, are permitted": "bsd",
+        "She studied at MIT and has a driving license.": "", "Please cc by Friday 2 people": "", "An Apache 2 miles away": ""}
+    scanner = licenses.LicenseScanner()
+    for text, label in stated.items():
+        line = b" " + b" ".join(scanner.words(text)) + b" "
+        assert ",".join(sorted({f.label for f in scanner.findings(line)})) == label, text
+
+
+def test_suppressed_licenses_equal_a_comparison_with_every_earlier_finding():
+    scanner = licenses.LicenseScanner()
+    statements = ["license: MIT", "GNU Lesser General Public License v3", "released under the GPL v2", "CC BY-NC-SA 4.0",
+                  "Apache License, Version 2.0", "all rights reserved", "BSD license", "plain words"]
+    for seed in range(20):
+        text = " ".join(random.Random(seed).choices(statements, k=60))
+        line = b" " + b" ".join(scanner.words(text)) + b" "
+        kept = []
+        for pattern, label, sure in scanner.rules(line):
+            kept += [licenses.Finding(a, b, label, sure) for a, b in scanner.places(pattern, line)
+                     if not any(k.start <= a and b <= k.end for k in kept)]
+        assert scanner.findings(line) == sorted(kept)
+
+
+def test_license_time_grows_with_the_length():
+    scanner = licenses.LicenseScanner()
+
+    def seconds(statements: int) -> float:
+        line = b" " + b" ".join(scanner.words("license: MIT\nfile\n" * statements)) + b" "
+        times = []
+        for _ in range(3):
+            start = time.perf_counter()
+            assert len(scanner.findings(line)) == statements
+            times.append(time.perf_counter() - start)
+        return min(times)
+
+    assert seconds(40_000) < 8 * seconds(10_000)  # in proportion it is 4, with the square 16
