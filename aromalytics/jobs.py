@@ -88,4 +88,6 @@ JOBS = {
     "keyword_seasonality": demand.keyword_seasonality,
     "demand_forecast": demand.demand_forecast,
     "catalog_page_index": catalog.catalog_page_index,
+    "product_alternatives": catalog.product_alternatives,
+    "oud_product_clusters": catalog.oud_product_clusters,
 }

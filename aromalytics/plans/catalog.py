@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.columns import nan_to_null
-from ..operators import catalog, clusters, market, matching, page_index, spelling
+from ..operators import alternatives, catalog, clusters, market, matching, page_index, segments, spelling
 from ..sources.sinks import load_table, write_json_lines, write_parquet
 from ..sources import schemas
 from ..sources.tables import read_csv, read_input
@@ -111,6 +111,18 @@ def heading_catalog_match(spark: SparkSession, data_dir: str) -> DataFrame:
     return matching.heading_catalog_match(observations, perfumes)
 
 
+def product_alternatives(spark: SparkSession, data_dir: str, table: str = "market.product_alternatives") -> DataFrame:
+    """Per product, the five products of other brands with the most similar accords; stored as a table."""
+    (perfumes,) = inputs(spark, data_dir, "perfumes")
+    return load_table(alternatives.product_alternatives(perfumes), table)
+
+
+def oud_product_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Oud products in four market segments by rating and votes."""
+    (perfumes,) = inputs(spark, data_dir, "perfumes")
+    return segments.oud_product_clusters(perfumes)
+
+
 def catalog_page_index(spark: SparkSession, data_dir: str, limit: int = 10, table: str = "market.catalog_pages") -> DataFrame:
     """First and last product id of every page of the product list, of all products and of each brand; stored as a table."""
     (perfumes,) = inputs(spark, data_dir, "perfumes")
