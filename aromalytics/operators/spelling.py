@@ -43,7 +43,8 @@ def match_misspelled(records: DataFrame, listings: DataFrame, edits: int = 1) ->
     texts = listings.where(F.col("text").isNotNull()).groupBy("text").agg(F.min("product_id").alias("product_id"))
     wanted = records.where(F.col("feed_text").isNotNull()).select("feed_text").distinct()
     distance = F.levenshtein("feed_text", "text", edits)  # -1 beyond that many edits
-    closest = (indexed(wanted, "feed_text").join(indexed(texts, "text"), "key")
+    # merged, since Spark's size estimate leaves out the many keys of a text: it would send a large index to every executor
+    closest = (indexed(wanted, "feed_text").join(indexed(texts, "text").hint("merge"), "key")
                .select("feed_text", "product_id", distance.alias("edit_distance")).where(F.col("edit_distance") >= 0)
                .groupBy("feed_text").agg(F.min(F.struct("edit_distance", "product_id")).alias("best")))
     return records.join(closest, "feed_text", "left").select(

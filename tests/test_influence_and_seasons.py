@@ -127,6 +127,15 @@ def test_misspelled_names_equal_an_all_pairs_comparison(spark, edits):
     assert expected[501] == ("latafa oud", 3000, 1) and expected[502][1] is None
 
 
+def test_the_index_of_names_is_not_sent_to_every_executor(spark):
+    """Spark takes it for as small as the texts themselves, though it holds a row for each of their characters."""
+    texts = spark.range(50).select("id", F.concat(F.lit("name "), "id").alias("text"))
+    found = spelling.match_misspelled(texts.toDF("feed_id", "feed_text"), texts.toDF("product_id", "text"))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin [key#" in plan and "BroadcastHashJoin [key#" not in plan
+    assert found.where("matched_id = feed_id AND edit_distance = 0").count() == 50
+
+
 def test_no_hidden_count_follows_from_published_ones(spark):
     """All countries with up to three age bands of 1 to 8 users: readers know the rules and every published row."""
     ages = {"20-29": 25, "30-39": 35, "40-49": 45}
