@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import norm_key
+from ..sources.sinks import stable_copy
 
 # Up to this many accords, a product is found by every combination of them; 10 give 1,023 combinations.
 MOST_COMBINED = 10
@@ -39,7 +40,8 @@ def product_alternatives(perfumes: DataFrame, k: int = 5, most_combined: int = M
     Products are never compared in pairs. Those with equal accords are searched for once, and a
     combination of accords keeps only its leading products, the ones with the fewest other
     accords first: whoever shares just this combination with a product and is not among them
-    has at least ``k`` better rivals. Products with more than ``most_combined`` accords, which
+    has at least ``k`` better rivals. Combinations too small to yield one of the ``k`` best are
+    left out before their products are looked at. Products with more than ``most_combined`` accords, which
     have too many combinations, are compared with all that share an accord.
     """
     accords = F.array_sort(F.array_distinct(F.filter(F.transform(F.split("main_accords", ","), norm_key), lambda a: a != "")))
@@ -50,15 +52,26 @@ def product_alternatives(perfumes: DataFrame, k: int = 5, most_combined: int = M
     sets = rivals.select("accord_set", "accords", "n_accords").distinct()
     rival = F.struct("product_id", "brand_key", "rating_count", "accords").alias("rival")
 
+    # joins are merged, since Spark's size estimates leave out the many combinations of a product: it would
+    # send large tables to every executor
     few, many = F.col("n_accords") <= most_combined, F.col("n_accords") > most_combined
     index = leading(rivals.where(few).withColumn("chosen", F.explode(combinations("accords"))), "chosen", k, (F.asc, "n_accords"))
-    found = (sets.where(few).select("accord_set", F.col("accords").alias("own"), F.explode(combinations("accords")).alias("chosen"))
-             .join(index.groupBy("chosen").agg(F.collect_list(rival).alias("rivals")), "chosen")
-             .select("accord_set", "own", F.explode("rivals").alias("rival")))
+    lists = stable_copy(index.groupBy("chosen").agg(F.collect_list(rival).alias("rivals"), F.min("n_accords").alias("fewest"),
+                                                    F.max("n_accords").alias("most")))
+    asked = sets.where(few).withColumn("chosen", F.explode(combinations("accords")))
+    common = F.size(F.split("chosen", ",")) - 1
+    sharing = lambda n: common / (F.col("n_accords") + F.col(n) - common)  # similarity to a rival with n accords
+    # a full list holds k rivals of other brands, whichever brand asks: whoever is less similar than all of them can't be chosen
+    full = lists.where(F.size(F.array_distinct("rivals.product_id")) == 2 * k).select("chosen", "most")
+    least = asked.join(full.hint("merge"), "chosen").groupBy("accord_set").agg(F.max(sharing("most")).alias("least"))
+    enough = lambda found: F.col("least").isNull() | (found >= F.col("least"))
+    found = (sets.where(few).join(least.hint("merge"), "accord_set", "left").withColumn("chosen", F.explode(combinations("accords")))
+             .join(lists.hint("merge"), "chosen").where(enough(sharing("fewest")))
+             .select("accord_set", F.col("accords").alias("own"), F.explode("rivals").alias("rival")))
     asking = sets.select("accord_set", F.col("accords").alias("own"), many.alias("many"), F.explode("accords").alias("accord"))
     offered = rivals.select(rival, many.alias("many_too"), F.explode("accords").alias("accord"))
     for side, other in ((asking.where("many"), offered), (asking.where("not many"), offered.where("many_too"))):
-        found = found.unionByName(side.join(other, "accord").select("accord_set", "own", "rival"))
+        found = found.unionByName(side.join(other.hint("merge"), "accord").select("accord_set", "own", "rival"))
 
     similarity = F.size(F.array_intersect("own", "rival.accords")) / F.size(F.array_union("own", "rival.accords"))
     scored = (found.select("accord_set", similarity.alias("similarity"), "rival.product_id", "rival.brand_key", "rival.rating_count")
@@ -66,7 +79,7 @@ def product_alternatives(perfumes: DataFrame, k: int = 5, most_combined: int = M
     best = (leading(scored, "accord_set", k, (F.desc, "similarity")).groupBy("accord_set")
             .agg(F.array_sort(F.collect_list(F.struct("place", "product_id", "brand_key", "similarity"))).alias("best")))
     others = F.slice(F.filter("best", lambda b: b["brand_key"] != F.col("brand_key")), 1, k)
-    return (products.select("product_id", "brand_key", "accord_set").join(best, "accord_set")
+    return (products.select("product_id", "brand_key", "accord_set").join(best.hint("merge"), "accord_set")
             .select("product_id", F.posexplode(others).alias("at", "other"))
             .select("product_id", (F.col("at") + 1).alias("rank"), F.col("other.product_id").alias("alternative_id"),
                     F.col("other.similarity").alias("similarity")))

@@ -27,6 +27,31 @@ def test_alternatives_by_hand(spark):
     assert product_alternatives(perfumes.where("product_id = 0")).isEmpty()
 
 
+def test_alternatives_equal_an_all_pairs_comparison(spark):
+    """Few accords and brands, so that most combinations have more products than are looked at."""
+    rng = np.random.default_rng(3)
+    rows = [(i, f"b{min(rng.integers(9), 3)}", ",".join(rng.choice(list("vwxyz"), rng.integers(1, 6), replace=False)), int(rng.integers(4)))
+            for i in range(250)]
+    expected = []
+    for i, brand, accords, _ in rows:
+        own = set(accords.split(","))
+        near = [(-len(own & theirs) / len(own | theirs), -votes, j) for j, other, text, votes in rows
+                if other != brand and own & (theirs := set(text.split(",")))]
+        expected += [(i, rank, j, -s) for rank, (s, _, j) in enumerate(sorted(near)[:2], 1)]
+    perfumes = spark.createDataFrame(rows, LISTED)
+    for most_combined in (10, 3):
+        assert sorted(map(tuple, product_alternatives(perfumes, 2, most_combined).collect())) == expected
+
+
+def test_combinations_of_accords_are_not_sent_to_every_executor(spark):
+    """Spark takes them for as small as the products themselves, though a product has up to 1,023."""
+    perfumes = spark.range(40).selectExpr("id AS product_id", "concat('brand ', id % 8) AS brand", "id AS rating_count",
+                                          "concat('oud,rose,', id % 5) AS main_accords")
+    found = product_alternatives(perfumes)
+    assert "BroadcastHashJoin" not in found._jdf.queryExecution().executedPlan().toString()
+    assert found.where("product_id = 0").orderBy("rank").toPandas().alternative_id.tolist() == [35, 30, 25, 20, 15]
+
+
 def spread(points: np.ndarray, label: np.ndarray) -> float:
     return sum(((points[label == c] - points[label == c].mean(0)) ** 2).sum() for c in set(label.tolist()))
 
