@@ -13,6 +13,20 @@ MOST_COMBINED = 10
 BY_VOTES = (F.desc_nulls_last, "rating_count"), (F.asc, "product_id")
 
 
+def as_rival() -> Column:
+    return F.struct("product_id", "brand_key", "rating_count", "accords").alias("rival")
+
+
+def shared_accords() -> Column:
+    """Those that a set's ``own`` accords and a ``rival`` have in common."""
+    return F.array_intersect("own", "rival.accords")
+
+
+def similarity() -> Column:
+    """Of ``own`` accords and a ``rival`` that share ``common`` ones."""
+    return F.col("common") / (F.size("own") + F.size("rival.accords") - F.col("common"))
+
+
 def combinations(accords: str) -> Column:
     """Every non-empty selection from a sorted array of accords, as text."""
     grown = F.aggregate(accords, F.array(F.lit("")), lambda found, accord: F.concat(
@@ -27,10 +41,55 @@ def leading(rows: DataFrame, group: str, k: int, *first: tuple) -> DataFrame:
     """
     order = [direction(column) for direction, column in (*first, *BY_VOTES)]
     of_brand, of_all = (Window.partitionBy(*keys).orderBy(*order) for keys in ((group, "brand_key"), (group,)))
-    return (rows.withColumn("place", F.row_number().over(of_brand)).where(F.col("place") <= k)
+    return (rows.withColumn("brand_place", F.row_number().over(of_brand)).where(F.col("brand_place") <= k)
             .withColumn("place", F.row_number().over(of_all)).where(F.col("place") <= 2 * k))
 
 
+def rival_lists(rivals: DataFrame, k: int) -> DataFrame:
+    """Per combination of accords: its leading products, their fewest accords, and a product that stands for sure success.
+
+    The first products of ``k + 1`` brands leave ``k`` rivals, whichever brand asks. ``sure`` is the last of
+    them: whoever ranks below it can't be chosen. It is NULL for fewer brands and where a product is listed twice.
+    """
+    index = leading(rivals.withColumn("chosen", F.explode(combinations("accords"))), "chosen", k, (F.asc, "n_accords"))
+    firsts = F.array_sort(F.collect_list(F.when(F.col("brand_place") == 1, F.struct("place", "n_accords", "rating_count"))))
+    lists = index.groupBy("chosen").agg(F.collect_list(as_rival()).alias("rivals"), F.min("n_accords").alias("fewest"),
+                                        F.get(firsts, F.lit(k)).alias("sure"))
+    once = F.size(F.array_distinct("rivals.product_id")) == F.size("rivals")
+    return lists.withColumn("sure", F.when(once, F.col("sure")))
+
+
+def listed_pairs(sets: DataFrame, lists: DataFrame) -> DataFrame:
+    """Each set of accords with its rivals from ``lists`` that can be among the best, every rival once.
+
+    A rival listed for some accords is also listed for all accords that it shares with the set, and is taken
+    from that list alone.
+    """
+    # joins are merged, since Spark's size estimates leave out the many combinations of a product: it would
+    # send large tables to every executor
+    asked = sets.withColumn("chosen", F.explode(combinations("accords")))
+    common = F.size(F.split("chosen", ",")) - 1
+    sharing = lambda n: common / (F.col("n_accords") + F.col(n) - common)  # similarity to a rival with n accords
+    least = (asked.join(lists.where("sure IS NOT NULL").select("chosen", "sure").hint("merge"), "chosen").groupBy("accord_set")
+             .agg(F.max(F.struct(sharing("sure.n_accords").alias("similarity"), "sure.rating_count")).alias("least")))
+    enough = lambda found: F.col("least").isNull() | (found >= F.col("least.similarity"))
+    return (sets.join(least.hint("merge"), "accord_set", "left").withColumn("chosen", F.explode(combinations("accords")))
+            .where(enough(common / F.col("n_accords")))  # no rival has fewer accords than are shared
+            .join(lists.drop("sure").hint("merge"), "chosen").where(enough(sharing("fewest")))
+            .select("accord_set", "least", F.col("accords").alias("own"), common.alias("common"), F.explode("rivals").alias("rival"))
+            .where((F.size(shared_accords()) == F.col("common"))
+                   & (F.col("least").isNull() | (F.struct(similarity(), "rival.rating_count") >= F.col("least")))))
+
+
+def compared_pairs(sets: DataFrame, rivals: DataFrame, many: Column) -> DataFrame:
+    """Each set of accords with every rival that shares an accord, where ``many`` holds for one of the two."""
+    asking = sets.select("accord_set", F.col("accords").alias("own"), many.alias("many"), F.explode("accords").alias("accord"))
+    offered = rivals.select(as_rival(), many.alias("many_too"), F.explode("accords").alias("accord"))
+    compare = lambda side, other: side.join(other.hint("merge"), "accord").select("accord_set", "own", "rival", "accord")
+    return (compare(asking.where("many"), offered).unionByName(compare(asking.where("not many"), offered.where("many_too")))
+            .where(F.col("accord") == F.array_min(shared_accords())).withColumn("common", F.size(shared_accords())))
+
+
 def product_alternatives(perfumes: DataFrame, k: int = 5, most_combined: int = MOST_COMBINED) -> DataFrame:
     """Per product, the ``k`` products of other brands whose accords are most similar.
 
@@ -48,35 +107,17 @@ def product_alternatives(perfumes: DataFrame, k: int = 5, most_combined: int = M
     products = (perfumes.select("product_id", norm_key("brand").alias("brand_key"), accords.alias("accords"), "rating_count")
                 .where(F.col("brand_key").isNotNull() & (F.size("accords") > 0))
                 .withColumn("accord_set", F.array_join("accords", ",")))
-    rivals = leading(products, "accord_set", k).drop("place").withColumn("n_accords", F.size("accords"))
+    rivals = leading(products, "accord_set", k).drop("brand_place", "place").withColumn("n_accords", F.size("accords"))
     sets = rivals.select("accord_set", "accords", "n_accords").distinct()
-    rival = F.struct("product_id", "brand_key", "rating_count", "accords").alias("rival")
+    few = F.col("n_accords") <= most_combined
+    scored = lambda pairs: pairs.select("accord_set", similarity().alias("similarity"), "rival.product_id", "rival.brand_key", "rival.rating_count")
+    closest = lambda rows: leading(rows.dropDuplicates(["accord_set", "product_id"]), "accord_set", k, (F.desc, "similarity"))
+    listed = scored(listed_pairs(sets.where(few), stable_copy(rival_lists(rivals.where(few), k))))
+    compared = closest(scored(compared_pairs(sets, rivals, ~few)))
 
-    # joins are merged, since Spark's size estimates leave out the many combinations of a product: it would
-    # send large tables to every executor
-    few, many = F.col("n_accords") <= most_combined, F.col("n_accords") > most_combined
-    index = leading(rivals.where(few).withColumn("chosen", F.explode(combinations("accords"))), "chosen", k, (F.asc, "n_accords"))
-    lists = stable_copy(index.groupBy("chosen").agg(F.collect_list(rival).alias("rivals"), F.min("n_accords").alias("fewest"),
-                                                    F.max("n_accords").alias("most")))
-    asked = sets.where(few).withColumn("chosen", F.explode(combinations("accords")))
-    common = F.size(F.split("chosen", ",")) - 1
-    sharing = lambda n: common / (F.col("n_accords") + F.col(n) - common)  # similarity to a rival with n accords
-    # a full list holds k rivals of other brands, whichever brand asks: whoever is less similar than all of them can't be chosen
-    full = lists.where(F.size(F.array_distinct("rivals.product_id")) == 2 * k).select("chosen", "most")
-    least = asked.join(full.hint("merge"), "chosen").groupBy("accord_set").agg(F.max(sharing("most")).alias("least"))
-    enough = lambda found: F.col("least").isNull() | (found >= F.col("least"))
-    found = (sets.where(few).join(least.hint("merge"), "accord_set", "left").withColumn("chosen", F.explode(combinations("accords")))
-             .join(lists.hint("merge"), "chosen").where(enough(sharing("fewest")))
-             .select("accord_set", F.col("accords").alias("own"), F.explode("rivals").alias("rival")))
-    asking = sets.select("accord_set", F.col("accords").alias("own"), many.alias("many"), F.explode("accords").alias("accord"))
-    offered = rivals.select(rival, many.alias("many_too"), F.explode("accords").alias("accord"))
-    for side, other in ((asking.where("many"), offered), (asking.where("not many"), offered.where("many_too"))):
-        found = found.unionByName(side.join(other.hint("merge"), "accord").select("accord_set", "own", "rival"))
-
-    similarity = F.size(F.array_intersect("own", "rival.accords")) / F.size(F.array_union("own", "rival.accords"))
-    scored = (found.select("accord_set", similarity.alias("similarity"), "rival.product_id", "rival.brand_key", "rival.rating_count")
-              .dropDuplicates(["accord_set", "product_id"]))
-    best = (leading(scored, "accord_set", k, (F.desc, "similarity")).groupBy("accord_set")
+    # combinations and places bound the candidates of a set of accords, so that they can meet in one task
+    candidates = listed.unionByName(compared.select(*listed.columns)).repartition("accord_set")
+    best = (closest(candidates).groupBy("accord_set")
             .agg(F.array_sort(F.collect_list(F.struct("place", "product_id", "brand_key", "similarity"))).alias("best")))
     others = F.slice(F.filter("best", lambda b: b["brand_key"] != F.col("brand_key")), 1, k)
     return (products.select("product_id", "brand_key", "accord_set").join(best.hint("merge"), "accord_set")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from aromalytics.operators.alternatives import product_alternatives
+from aromalytics.operators.alternatives import listed_pairs, product_alternatives, rival_lists
 from aromalytics.operators.segments import oud_product_clusters
 from aromalytics.sources.tables import read_input
 from conftest import data_dir
@@ -52,6 +52,21 @@ def test_combinations_of_accords_are_not_sent_to_every_executor(spark):
     assert found.where("product_id = 0").orderBy("rank").toPandas().alternative_id.tolist() == [35, 30, 25, 20, 15]
 
 
+def test_every_rival_is_found_once_and_only_if_it_can_be_chosen(spark):
+    """Ten brands offer the same three accords; products 0 to 9 have the most votes."""
+    rivals = spark.range(100).selectExpr("id AS product_id", "concat('b', id % 10) AS brand_key", "100 - id AS rating_count",
+                                         "array('amber', 'oud', 'rose') AS accords", "'amber,oud,rose' AS accord_set", "3 AS n_accords")
+    sets = rivals.select("accord_set", "accords", "n_accords").distinct()
+    found = listed_pairs(sets, rival_lists(rivals, 2)).select("rival.product_id").toPandas().product_id.tolist()
+    assert sorted(found) == [0, 1, 2]  # two for any brand that asks
+
+
+def test_alternatives_of_repeated_rows_and_unknown_brands(spark):
+    rows = [(1, "Acme", "oud, amber", 5), (2, "Beta", "oud,amber", 9), (3, "Gamma", "citrus", None), (4, None, "oud", 7), (5, "Delta", "", 1)]
+    perfumes = spark.createDataFrame(rows * 2, LISTED)
+    assert sorted(map(tuple, product_alternatives(perfumes).collect())) == [(1, 1, 2, 1.0)] * 2 + [(2, 1, 1, 1.0)] * 2
+
+
 def spread(points: np.ndarray, label: np.ndarray) -> float:
     return sum(((points[label == c] - points[label == c].mean(0)) ** 2).sum() for c in set(label.tolist()))
 
