@@ -13,8 +13,13 @@ MOST_COMBINED = 10
 BY_VOTES = (F.desc_nulls_last, "rating_count"), (F.asc, "product_id")
 
 
+def accords() -> Column:
+    """Those of an ``accord_set``, the text that stands for them wherever rows are shuffled."""
+    return F.split("accord_set", ",")
+
+
 def as_rival() -> Column:
-    return F.struct("product_id", "brand_key", "rating_count", "accords").alias("rival")
+    return F.struct("product_id", "brand_key", "rating_count", accords().alias("accords")).alias("rival")
 
 
 def shared_accords() -> Column:
@@ -27,7 +32,7 @@ def similarity() -> Column:
     return F.col("common") / (F.size("own") + F.size("rival.accords") - F.col("common"))
 
 
-def combinations(accords: str) -> Column:
+def combinations(accords: Column) -> Column:
     """Every non-empty selection from a sorted array of accords, as text."""
     grown = F.aggregate(accords, F.array(F.lit("")), lambda found, accord: F.concat(
         found, F.transform(found, lambda chosen: F.concat(chosen, accord, F.lit(",")))))
@@ -51,7 +56,10 @@ def rival_lists(rivals: DataFrame, k: int) -> DataFrame:
     The first products of ``k + 1`` brands leave ``k`` rivals, whichever brand asks. ``sure`` is the last of
     them: whoever ranks below it can't be chosen. It is NULL for fewer brands and where a product is listed twice.
     """
-    index = leading(rivals.withColumn("chosen", F.explode(combinations("accords"))), "chosen", k, (F.asc, "n_accords"))
+    # Spark packs products into few tasks by their size before they are multiplied, and the combinations are sorted
+    tasks = int(rivals.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = rivals.repartition(tasks, "product_id").withColumn("chosen", F.explode(combinations(accords())))
+    index = leading(spread, "chosen", k, (F.asc, "n_accords"))
     firsts = F.array_sort(F.collect_list(F.when(F.col("brand_place") == 1, F.struct("place", "n_accords", "rating_count"))))
     lists = index.groupBy("chosen").agg(F.collect_list(as_rival()).alias("rivals"), F.min("n_accords").alias("fewest"),
                                         F.get(firsts, F.lit(k)).alias("sure"))
@@ -67,24 +75,24 @@ def listed_pairs(sets: DataFrame, lists: DataFrame) -> DataFrame:
     """
     # joins are merged, since Spark's size estimates leave out the many combinations of a product: it would
     # send large tables to every executor
-    asked = sets.withColumn("chosen", F.explode(combinations("accords")))
+    asked = sets.withColumn("chosen", F.explode(combinations(accords())))
     common = F.size(F.split("chosen", ",")) - 1
     sharing = lambda n: common / (F.col("n_accords") + F.col(n) - common)  # similarity to a rival with n accords
     least = (asked.join(lists.where("sure IS NOT NULL").select("chosen", "sure").hint("merge"), "chosen").groupBy("accord_set")
              .agg(F.max(F.struct(sharing("sure.n_accords").alias("similarity"), "sure.rating_count")).alias("least")))
     enough = lambda found: F.col("least").isNull() | (found >= F.col("least.similarity"))
-    return (sets.join(least.hint("merge"), "accord_set", "left").withColumn("chosen", F.explode(combinations("accords")))
+    return (sets.join(least.hint("merge"), "accord_set", "left").withColumn("chosen", F.explode(combinations(accords())))
             .where(enough(common / F.col("n_accords")))  # no rival has fewer accords than are shared
             .join(lists.drop("sure").hint("merge"), "chosen").where(enough(sharing("fewest")))
-            .select("accord_set", "least", F.col("accords").alias("own"), common.alias("common"), F.explode("rivals").alias("rival"))
+            .withColumn("own", accords()).select("accord_set", "least", "own", common.alias("common"), F.explode("rivals").alias("rival"))
             .where((F.size(shared_accords()) == F.col("common"))
                    & (F.col("least").isNull() | (F.struct(similarity(), "rival.rating_count") >= F.col("least")))))
 
 
 def compared_pairs(sets: DataFrame, rivals: DataFrame, many: Column) -> DataFrame:
     """Each set of accords with every rival that shares an accord, where ``many`` holds for one of the two."""
-    asking = sets.select("accord_set", F.col("accords").alias("own"), many.alias("many"), F.explode("accords").alias("accord"))
-    offered = rivals.select(as_rival(), many.alias("many_too"), F.explode("accords").alias("accord"))
+    asking = sets.select("accord_set", accords().alias("own"), many.alias("many"), F.explode(accords()).alias("accord"))
+    offered = rivals.select(as_rival(), many.alias("many_too"), F.explode(accords()).alias("accord"))
     compare = lambda side, other: side.join(other.hint("merge"), "accord").select("accord_set", "own", "rival", "accord")
     return (compare(asking.where("many"), offered).unionByName(compare(asking.where("not many"), offered.where("many_too")))
             .where(F.col("accord") == F.array_min(shared_accords())).withColumn("common", F.size(shared_accords())))
@@ -103,12 +111,12 @@ def product_alternatives(perfumes: DataFrame, k: int = 5, most_combined: int = M
     left out before their products are looked at. Products with more than ``most_combined`` accords, which
     have too many combinations, are compared with all that share an accord.
     """
-    accords = F.array_sort(F.array_distinct(F.filter(F.transform(F.split("main_accords", ","), norm_key), lambda a: a != "")))
-    products = (perfumes.select("product_id", norm_key("brand").alias("brand_key"), accords.alias("accords"), "rating_count")
-                .where(F.col("brand_key").isNotNull() & (F.size("accords") > 0))
-                .withColumn("accord_set", F.array_join("accords", ",")))
-    rivals = leading(products, "accord_set", k).drop("brand_place", "place").withColumn("n_accords", F.size("accords"))
-    sets = rivals.select("accord_set", "accords", "n_accords").distinct()
+    listed_accords = F.array_distinct(F.filter(F.transform(F.split("main_accords", ","), norm_key), lambda a: a != ""))
+    products = (perfumes.select("product_id", norm_key("brand").alias("brand_key"), "rating_count",
+                                F.array_join(F.array_sort(listed_accords), ",").alias("accord_set"))
+                .where(F.col("brand_key").isNotNull() & (F.col("accord_set") != "")))
+    rivals = leading(products, "accord_set", k).drop("brand_place", "place").withColumn("n_accords", F.size(accords()))
+    sets = rivals.select("accord_set", "n_accords").distinct()
     few = F.col("n_accords") <= most_combined
     scored = lambda pairs: pairs.select("accord_set", similarity().alias("similarity"), "rival.product_id", "rival.brand_key", "rival.rating_count")
     closest = lambda rows: leading(rows.dropDuplicates(["accord_set", "product_id"]), "accord_set", k, (F.desc, "similarity"))

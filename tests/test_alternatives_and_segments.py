@@ -55,12 +55,19 @@ def test_combinations_of_accords_are_not_sent_to_every_executor(spark):
 def test_every_rival_is_found_once_and_only_if_it_can_be_chosen(spark):
     """Ten brands offer the same three accords; products 0 to 9 have the most votes."""
     rivals = spark.range(100).selectExpr("id AS product_id", "concat('b', id % 10) AS brand_key", "100 - id AS rating_count",
-                                         "array('amber', 'oud', 'rose') AS accords", "'amber,oud,rose' AS accord_set", "3 AS n_accords")
-    sets = rivals.select("accord_set", "accords", "n_accords").distinct()
+                                         "'amber,oud,rose' AS accord_set", "3 AS n_accords")
+    sets = rivals.select("accord_set", "n_accords").distinct()
     found = listed_pairs(sets, rival_lists(rivals, 2)).select("rival.product_id").toPandas().product_id.tolist()
     assert sorted(found) == [0, 1, 2]  # two for any brand that asks
 
 
+def test_products_are_spread_before_they_are_multiplied(spark):
+    """A few MB of products fit into one task, but not the combinations of their accords."""
+    perfumes = spark.range(40).selectExpr("id AS product_id", "'b' AS brand_key", "id AS rating_count", "'oud,rose' AS accord_set", "2 AS n_accords")
+    plan = rival_lists(perfumes.coalesce(1), 5)._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(product_id" in plan.split("Generate explode")[1]
+
+
 def test_alternatives_of_repeated_rows_and_unknown_brands(spark):
     rows = [(1, "Acme", "oud, amber", 5), (2, "Beta", "oud,amber", 9), (3, "Gamma", "citrus", None), (4, None, "oud", 7), (5, "Delta", "", 1)]
     perfumes = spark.createDataFrame(rows * 2, LISTED)
