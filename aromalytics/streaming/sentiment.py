sentiment_stream_ingest: write a batch without caching and sampling it first

Symptom: A batch of new log rows was kept in memory and read three times before it was in the table.
Evidence: The input is scanned once, but the deduplicated rows were cached, read to sample their ids, read again to be shuffled by ids, and then written: stages that only served the layout of the files.
Fix: Rows are brought together by range of ids with a rebalance, whose tasks adaptive execution sizes by the data, so no samples are needed. Rows are cached only when an existing table has to be searched for copies.
Effect: at 1 GB of input CPU 711 -> 455 s, shuffle 3.14 -> 3.11 GB, spill 0.00 -> 0.00 GB, read 5.14 -> 1.53 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 2087 -> 1546 s, shuffle 18.73 -> 18.72 GB, spill 0.00 -> 0.00 GB, read 29.96 -> 9.31 GB, longest task 17 -> 18 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 644 -> 480 s, shuffle 3.12 -> 3.08 GB, spill 0.00 -> 0.00 GB, read 5.14 -> 1.50 GB, longest task 10 -> 13 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -37,13 +37,12 @@ def without_seen(rows: DataFrame, table: DataFrame | None) -> DataFrame:
 
 
 def spread_by_id(df: DataFrame, *period: str) -> DataFrame:
-    """Range-partition on (period, log_id) before a write partitioned by ranges of ids.
+    """Bring rows of a (period, range of ids) together before a write partitioned by them.
 
-    A quiet period lands in one task and one file; a busy one is split over as
+    A quiet period lands in one task and one file; adaptive execution splits a busy one over as
     many tasks as its size needs, so none funnels into a single writer.
     """
-    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartitionByRange(partitions, *period, "log_id")
+    return df.hint("rebalance", *[F.col(c) for c in (*period, "id_range")])
 
 
 def ingest_sentiment(spark: SparkSession, source: str, table_path: str, checkpoint: str,
@@ -56,9 +55,12 @@ def ingest_sentiment(spark: SparkSession, source: str, table_path: str, checkpoi
     logs = file_stream(spark, source, SENTIMENT_LOGS, max_files_per_trigger)
 
     def append_new(batch: DataFrame, batch_id: int) -> None:
-        rows = dedupe_logs(batch).select("*", id_range()).persist()
+        table = read_if_exists(spark, table_path)
+        rows = dedupe_logs(batch).select("*", id_range())
+        if table is not None:  # then they are read twice, first for their ranges
+            rows.persist()
         try:
-            new = without_seen(rows, read_if_exists(spark, table_path))
+            new = without_seen(rows, table)
             spread_by_id(new).write.mode("append").partitionBy("id_range").parquet(table_path)
         finally:
             rows.unpersist()

@@ -12,7 +12,7 @@ from aromalytics.operators import sentiment as sent
 from aromalytics.sources import schemas
 from aromalytics.streaming.pages import ingest_pages
 from aromalytics.streaming.ratings import refresh_ratings_stream, refreshed_catalogue
-from aromalytics.streaming.sentiment import daily_high_sentiment, ingest_sentiment
+from aromalytics.streaming.sentiment import daily_high_sentiment, id_range, ingest_sentiment, spread_by_id
 
 UTC = dt.timezone.utc
 
@@ -61,6 +61,25 @@ def test_sentiment_ingest_dedupes_across_batches_and_restarts(spark, out_dir):
     assert ingest_sentiment(spark, src + "/*/*", sink, ckpt).count() == len(rows)
 
 
+def test_rows_are_spread_for_a_write_without_a_pass_for_samples(spark):
+    df = spark.range(5_000_000).withColumnRenamed("id", "log_id").select("log_id", id_range())
+    spread = spread_by_id(df)
+    assert "rangepartitioning" not in spread._jdf.queryExecution().executedPlan().toString()
+    assert spread.count() == 5_000_000
+
+
+def test_sentiment_ingest_keeps_odd_rows(spark, out_dir):
+    """Made-up rows: no id, no values, empty text, ids far apart or below zero, and copies of all of them."""
+    rows = [(i, None, "", None, None, None, ts(0), ts(1), text, None) for i, text in ((None, "a"), (-5, ""), (7, None), (3_000_000, "b"))]
+    src, sink, ckpt = (os.path.join(out_dir, x) for x in ("src", "sink", "ckpt"))
+    write_files(spark, rows * 2, schemas.SENTIMENT_LOGS, os.path.join(src, "a"), 2)
+    stored = lambda: sorted((str(r.log_id), r.post_text) for r in ingest_sentiment(spark, src + "/*/*", sink, ckpt).collect())
+    expected = sorted((str(r[0]), r[8]) for r in rows)
+    assert stored() == expected
+    write_files(spark, rows[1:], schemas.SENTIMENT_LOGS, os.path.join(src, "b"), 1)
+    assert stored() == expected
+
+
 def test_daily_stream_equals_batch_rule(spark, out_dir):
     rows = log_rows()
     stream_rows = sorted(rows + rows[:12], key=lambda r: r[7])  # files arrive in arrival order
