@@ -32,11 +32,12 @@ def clean_ratings(model_input: DataFrame) -> DataFrame:
 def impute_mean(df: DataFrame, cols: list[str], means_from: DataFrame | None = None) -> DataFrame:
     """Replace NULLs in ``cols`` by the column mean over ``means_from`` (default: ``df`` itself).
 
-    Each mean is a scalar subquery, so nothing is collected; a column that is
-    entirely NULL stays NULL.
+    The means are worked out at once, in one pass, so that the result can be used several times
+    without another one; a column that is entirely NULL stays NULL.
     """
     source = means_from if means_from is not None else df
-    return df.select(*[F.coalesce(F.col(c), source.select(F.avg(c)).scalar()).alias(c) if c in cols else F.col(c)
+    means = source.agg(*[F.avg(c).alias(c) for c in cols]).first().asDict()
+    return df.select(*[F.coalesce(F.col(c), F.lit(means[c]).cast("double")).alias(c) if c in cols else F.col(c)
                        for c in df.columns])
 
 

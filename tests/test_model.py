@@ -25,6 +25,19 @@ def test_split_matches_md5_rule(spark):
     assert got == want
 
 
+def test_missing_scores_take_the_mean_without_another_scan(spark):
+    from aromalytics.operators.features import impute_mean
+
+    rows = [(1, 1.0, None), (1, 1.0, None), (None, None, None), (3, 4.0, None)]  # one row stands twice
+    df = spark.createDataFrame(rows, "id bigint, score double, unknown double")
+    filled = impute_mean(df, ["score", "unknown"])
+    assert "ubquery" not in filled._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(str, filled.collect())) == sorted(map(str, df.fillna(2.0, ["score"]).collect()))
+    held_in = impute_mean(df, ["score"], means_from=df.where("id = 1"))
+    assert sorted(r.score for r in held_in.collect()) == [1.0, 1.0, 1.0, 4.0]
+    assert impute_mean(df.where("id = 0"), ["score"]).isEmpty()
+
+
 def test_evaluation_beats_majority(spark, sf01):
     row = JOBS["success_model_evaluation"](spark, sf01).collect()[0]
     kept = duck(sf01).execute(
