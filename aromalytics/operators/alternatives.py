@@ -53,16 +53,19 @@ def leading(rows: DataFrame, group: str, k: int, *first: tuple) -> DataFrame:
 def rival_lists(rivals: DataFrame, k: int) -> DataFrame:
     """Per combination of accords: its leading products, their fewest accords, and a product that stands for sure success.
 
-    The first products of ``k + 1`` brands leave ``k`` rivals, whichever brand asks. ``sure`` is the last of
-    them: whoever ranks below it can't be chosen. It is NULL for fewer brands and where a product is listed twice.
+    The first products of ``k + 1`` brands leave ``k`` rivals, whichever brand asks, and so does a full list. ``sure``
+    is the last of them: whoever ranks below it can't be chosen. It is NULL for shorter lists and where a product is
+    listed twice.
     """
     # Spark packs products into few tasks by their size before they are multiplied, and the combinations are sorted
     tasks = int(rivals.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spread = rivals.repartition(tasks, "product_id").withColumn("chosen", F.explode(combinations(accords())))
+    spread = rivals.repartition(tasks, "accord_set", "n_accords").withColumn("chosen", F.explode(combinations(accords())))
     index = leading(spread, "chosen", k, (F.asc, "n_accords"))
-    firsts = F.array_sort(F.collect_list(F.when(F.col("brand_place") == 1, F.struct("place", "n_accords", "rating_count"))))
+    standing = F.struct("place", "n_accords", "rating_count")
+    firsts = F.array_sort(F.collect_list(F.when(F.col("brand_place") == 1, standing)))
+    last = F.when(F.count("*") == 2 * k, F.max(standing))
     lists = index.groupBy("chosen").agg(F.collect_list(as_rival()).alias("rivals"), F.min("n_accords").alias("fewest"),
-                                        F.get(firsts, F.lit(k)).alias("sure"))
+                                        F.coalesce(F.get(firsts, F.lit(k)), last).alias("sure"))
     once = F.size(F.array_distinct("rivals.product_id")) == F.size("rivals")
     return lists.withColumn("sure", F.when(once, F.col("sure")))
 

@@ -63,9 +63,18 @@ def test_every_rival_is_found_once_and_only_if_it_can_be_chosen(spark):
 
 def test_products_are_spread_before_they_are_multiplied(spark):
     """A few MB of products fit into one task, but not the combinations of their accords."""
-    perfumes = spark.range(40).selectExpr("id AS product_id", "'b' AS brand_key", "id AS rating_count", "'oud,rose' AS accord_set", "2 AS n_accords")
+    perfumes = spark.range(40).selectExpr("id AS product_id", "'b' AS brand_key", "id AS rating_count", "concat('oud,rose ', id) AS accord_set", "2 AS n_accords")
     plan = rival_lists(perfumes.coalesce(1), 5)._jdf.queryExecution().executedPlan().toString()
-    assert "hashpartitioning(product_id" in plan.split("Generate explode")[1]
+    assert "hashpartitioning(accord_set" in plan.split("Generate explode")[1]
+
+
+def test_a_full_list_of_few_brands_leaves_out_worse_rivals(spark):
+    """Two brands list the same accords many times, and others share only some of them."""
+    rivals = spark.range(40).selectExpr("id AS product_id", "concat('b', id % 2) AS brand_key", "id AS rating_count",
+                                        "if(id < 30, 'amber,oud', 'oud') AS accord_set", "if(id < 30, 2, 1) AS n_accords")
+    sets = rivals.where("n_accords = 2").select("accord_set", "n_accords").distinct()
+    found = listed_pairs(sets, rival_lists(rivals, 2)).select("rival.product_id").toPandas().product_id.tolist()
+    assert sorted(found) == [26, 27, 28, 29]
 
 
 def test_alternatives_of_repeated_rows_and_unknown_brands(spark):
